@@ -20,6 +20,7 @@ from creditflow.operators import profiles
 from creditflow.operators.dedupe import latest_per_key
 from creditflow.operators.sampling import FILE_POSITION, sample_rows, with_file_position
 from creditflow.plans import inputs
+from creditflow.plans.sql_text import DECIMAL, number_sql, trim_sql
 from creditflow import schemas
 from creditflow.schemas import HISTORY, LANDING_VALUES
 from creditflow.session import new_run_dir
@@ -29,22 +30,6 @@ from creditflow.sources.topics import FileTopic
 from creditflow.streaming.dedupe import read_deduped, start_dedupe
 from creditflow.streaming.sinks import await_all, parquet_sink
 
-# White space trimmed around numbers and decision texts, and the number shapes.
-_WS = r"[ \t\n\x0B\f\r]"
-_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
-
-
-def _trim_sql(expr: str) -> str:
-    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
-
-
-def _number_sql(expr: str) -> str:
-    t = _trim_sql(expr)
-    return (f"CASE WHEN regexp_full_match({t}, '{_NUMBER}') AND isfinite(TRY_CAST({t} AS DOUBLE)) "
-            f"THEN TRY_CAST({t} AS DOUBLE) END")
-
-
 # Request messages with the payload split and parsed (DuckDB).
 PARSED_REQUESTS_SQL = f"""
 parsed AS (
@@ -54,13 +39,13 @@ parsed AS (
     FROM request_messages),
 numbered AS (
     SELECT *, parts[1] AS region, parts[2] AS job_title,
-           {_number_sql('parts[3]')} AS salary,
-           {_number_sql('parts[4]')} AS loan_amount,
-           {_number_sql('parts[5]')} AS period,
+           {number_sql('parts[3]')} AS salary,
+           {number_sql('parts[4]')} AS loan_amount,
+           {number_sql('parts[5]')} AS period,
            CASE WHEN payload IS NULL THEN 'null_value'
                 WHEN len(parts) < 5 THEN 'too_few_fields'
-                WHEN {_number_sql('parts[3]')} IS NULL OR {_number_sql('parts[4]')} IS NULL
-                     OR {_number_sql('parts[5]')} IS NULL THEN 'bad_number'
+                WHEN {number_sql('parts[3]')} IS NULL OR {number_sql('parts[4]')} IS NULL
+                     OR {number_sql('parts[5]')} IS NULL THEN 'bad_number'
            END AS problem
     FROM parsed)
 """
@@ -173,8 +158,8 @@ def decision_result(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DECISION_RESULT_SQL = f"""
 SELECT target,
-       CASE WHEN regexp_full_match({_trim_sql('target')}, '{_DECIMAL}')
-                 AND TRY_CAST({_trim_sql('target')} AS DECIMAL(38, 18)) = 1
+       CASE WHEN regexp_full_match({trim_sql('target')}, '{DECIMAL}')
+                 AND TRY_CAST({trim_sql('target')} AS DECIMAL(38, 18)) = 1
             THEN 'POS' ELSE 'NEG' END AS res
 FROM (SELECT DISTINCT target FROM landing_rows)
 """
