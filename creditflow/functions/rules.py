@@ -24,7 +24,7 @@ def instalment_ratio(salary: Column | str = "salary", loan_amount: Column | str
                      period: Column | str = "period") -> Column:
     """(loan_amount / period) / salary in double precision; null on a null or zero divisor."""
     s, a, p = (_col(x).cast("double") for x in (salary, loan_amount, period))
-    return F.when((s == 0) | (p == 0), F.lit(None).cast("double")).otherwise((a / p) / s)
+    return F.try_divide(F.try_divide(a, p), s)
 
 
 def affordability_label(salary: Column | str = "salary", loan_amount: Column | str = "loan_amount",

@@ -34,7 +34,7 @@ def rule_target(salary: str = "salary", loan_amount: str = "loan_amount",
                 period: str = "period", threshold: float = AFFORDABILITY_THRESHOLD):
     """1 exactly when amount / period / salary < threshold with salary and period above 0."""
     s, a, p = (F.col(c).cast("double") for c in (salary, loan_amount, period))
-    ok = (s > 0) & (p > 0) & (((a / p) / s) < F.lit(threshold))
+    ok = (s > 0) & (p > 0) & (F.try_divide(F.try_divide(a, p), s) < F.lit(threshold))
     return F.when(F.coalesce(ok, F.lit(False)), 1).otherwise(0).cast("int")
 
 

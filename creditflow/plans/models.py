@@ -184,7 +184,7 @@ def model_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("model") == 1).cast("bigint").alias("model_approvals"),
         F.count_if(F.col("rule") == 1).cast("bigint").alias("rule_approvals"),
     ).select("compared_rows", "agree_rows",
-             (F.col("agree_rows") / F.col("compared_rows")).alias("agreement"),
+             F.try_divide("agree_rows", "compared_rows").alias("agreement"),
              "model_approvals", "rule_approvals")
 
 

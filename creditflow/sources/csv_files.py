@@ -21,10 +21,13 @@ _KEEP_TEXT = {
     "emptyValue": '""',
     "encoding": "UTF-8",
 }
+# On read, the CSV parser hands back ``nullValue`` for an unquoted empty field and
+# ``emptyValue`` for a quoted one; a marker no real field holds keeps them apart.
+_UNQUOTED_EMPTY = "\u0000unquoted-empty\u0000"
 _READ_TEXT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": _UNQUOTED_EMPTY,
     "emptyValue": "",
     "encoding": "UTF-8",
     "mode": "PERMISSIVE",
