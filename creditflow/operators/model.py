@@ -10,6 +10,7 @@ distributed; only metrics and four coefficients reach the driver.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -106,20 +107,35 @@ def class_one_metrics(scored: DataFrame, label: str = LABEL,
         ratio(tp + tn, F.col("rows")).alias("accuracy"))
 
 
-def cross_validate(rows: DataFrame, folds: int = 5) -> list[dict]:
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has cores.
+
+    Every solver iteration is a full pass over the training rows, so a small
+    input stored in a file or two would otherwise keep all but a core or two
+    idle. Inputs that already have enough partitions are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def _fold_result(rows: DataFrame, k: int) -> dict:
+    model = fit_approval_model(rows.where(F.col("fold") != k))
+    m = class_one_metrics(score(model, rows.where(F.col("fold") == k))).first()
+    return {"fold": k, "test_rows": int(m["rows"]), "f1": float(m["f1"])}
+
+
+def cross_validate(rows: DataFrame, folds: int = 5, parallelism: int | None = None) -> list[dict]:
     """Per fold: its test rows and the class-1 F1 of a model fit on the other folds.
 
-    ``rows`` are usable rows with a ``fold`` column in 1 .. ``folds``. The
-    fits run one after another, each distributed over the cluster.
+    ``rows`` are usable rows with a ``fold`` column in 1 .. ``folds``. Up to
+    ``parallelism`` fits (default: all folds) run as concurrent Spark jobs,
+    each distributed over the cluster, as MLlib's CrossValidator does.
     """
-    results = []
-    for k in range(1, folds + 1):
-        train = rows.where(F.col("fold") != k)
-        test = rows.where(F.col("fold") == k)
-        model = fit_approval_model(train)
-        m = class_one_metrics(score(model, test)).first()
-        results.append({"fold": k, "test_rows": int(m["rows"]), "f1": float(m["f1"])})
-    return results
+    with ThreadPoolExecutor(max_workers=parallelism or folds) as pool:
+        results = list(pool.map(lambda k: _fold_result(rows, k), range(1, folds + 1)))
+    return sorted(results, key=lambda r: r["fold"])
 
 
 def passes_gate(mean_f1: float, min_f1: float = MIN_MEAN_F1) -> bool:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import statistics
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -48,17 +49,21 @@ def train_and_gate(history: DataFrame, model_path: str, min_f1: float = M.MIN_ME
     """Fit on the training share, cross-validate over all usable rows, publish if it passes.
 
     The history is read once and kept (memory, then disk) across the six
-    fits. A rejected model leaves whatever was published at ``model_path``.
+    fits, which run as concurrent Spark jobs. A rejected model leaves
+    whatever was published at ``model_path``.
     """
-    usable = M.usable_history(history).persist(StorageLevel.MEMORY_AND_DISK)
+    usable = M.spread(M.usable_history(history)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         parts = split_parts(usable, TEST_SHARE, seed)
         train = parts.where(F.col("part") == "train")
         holdout = parts.where(F.col("part") == "test")
-        train_rows, holdout_rows = train.count(), holdout.count()
-        model = M.fit_approval_model(train, train_rows)
-        holdout_f1 = M.class_one_metrics(M.score(model, holdout)).first()["f1"]
-        cv = M.cross_validate(assign_folds(usable, folds, seed), folds)
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            cv_future = pool.submit(M.cross_validate, assign_folds(usable, folds, seed), folds)
+            counts = holdout.agg(F.count(F.lit(1)).alias("n")).first()["n"], train.count()
+            holdout_rows, train_rows = counts
+            model = M.fit_approval_model(train, train_rows)
+            holdout_f1 = M.class_one_metrics(M.score(model, holdout)).first()["f1"]
+            cv = cv_future.result()
         mean_f1 = statistics.fmean(r["f1"] for r in cv)
         published = M.passes_gate(mean_f1, min_f1)
         if published:
@@ -131,7 +136,7 @@ def fit_approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-1 F1 of each of five folds over all usable history rows."""
-    usable = _usable(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    usable = M.spread(_usable(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         results = M.cross_validate(assign_folds(usable, FOLDS, SPLIT_SEED), FOLDS)
     finally:
