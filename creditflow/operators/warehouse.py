@@ -110,16 +110,31 @@ class Warehouse:
 
     # -- set-up and reads -------------------------------------------------
 
+    def _exists(self, path: str) -> bool:
+        try:
+            self.spark.read.parquet(path).inputFiles()
+        except Exception:  # the folder does not exist yet
+            return False
+        return True
+
     def create(self) -> "Warehouse":
-        """Create empty tables where none exist yet; existing data is kept."""
-        tables = [(self.monthly_path, schemas.MONTHLY_MART),
-                  (self.region_job_path, schemas.REGION_JOB_MART)]
-        if self._own_fact:
-            tables.append((self.fact_path, schemas.FACT))
-        for path, schema in tables:
-            self.spark.createDataFrame([], schema).write.mode("append").parquet(path)
+        """Create an empty fact when none exists yet; existing data is kept.
+
+        The marts come into being with their first refresh.
+        """
+        if self._own_fact and not self._exists(self.fact_path):
+            self.spark.createDataFrame([], schemas.FACT).write.mode("append") \
+                .parquet(self.fact_path)
         return self
 
+    def load_fact(self, rows: DataFrame) -> DataFrame:
+        """Initial load of a warehouse without a fact yet: one sorted write of ``rows``."""
+        if self._exists(self.fact_path):
+            raise ValueError(f"{self.fact_path} already holds a fact; use replace_fact")
+        write_sorted(rows.select(*schemas.FACT.fieldNames()), self.fact_path, ["created"],
+                     mode="errorifexists")
+        return self.fact()
+
     def register(self, prefix: str) -> dict[str, str]:
         """Register the tables in the session catalog as ``<prefix>_fact`` etc."""
         names = {}
@@ -189,14 +204,16 @@ class Warehouse:
 
         fact_ids = self.fact().select("uuid")
         if latest.count() <= self.broadcast_limit:
-            loaded = (fact_ids.join(F.broadcast(latest.select("uuid")), "uuid", "left_semi")
-                      .distinct())
-            flagged = latest.join(F.broadcast(loaded.withColumn("loaded", F.lit(True))),
-                                  "uuid", "left")
+            # The fact's id column is filtered by the broadcast candidate ids, so
+            # the fact is scanned but never shuffled; what survives is at most
+            # the candidates (plus ids the fact repeats) and is broadcast back.
+            loaded = F.broadcast(
+                fact_ids.join(F.broadcast(latest.select("uuid")), "uuid", "left_semi"))
         else:
-            flagged = latest.join(fact_ids.distinct().withColumn("loaded", F.lit(True)),
-                                  "uuid", "left")
-        flagged = (flagged.withColumn("loaded", F.coalesce(F.col("loaded"), F.lit(False)))
+            loaded = fact_ids
+        flagged = (latest.join(loaded, "uuid", "left_semi").withColumn("loaded", F.lit(True))
+                   .unionByName(latest.join(loaded, "uuid", "left_anti")
+                                .withColumn("loaded", F.lit(False)))
                    .withColumn("problem", F.when(~F.col("loaded"), candidate_problem())))
         staged = self._staging("candidates")
         flagged.write.parquet(staged)

@@ -66,10 +66,10 @@ def working_warehouse(spark: SparkSession, data_dir: str, job: str,
     ``with_fact`` the fact starts empty.
     """
     apply_job_settings(spark)
-    wh = Warehouse(spark, new_run_dir(spark, job) + "/warehouse").create()
+    wh = Warehouse(spark, new_run_dir(spark, job) + "/warehouse")
     if with_fact:
-        wh.replace_fact(fact(spark, data_dir))
-    return wh
+        wh.load_fact(fact(spark, data_dir))
+    return wh.create()
 
 
 def mart_warehouse(spark: SparkSession, data_dir: str, job: str) -> Warehouse:
@@ -77,4 +77,4 @@ def mart_warehouse(spark: SparkSession, data_dir: str, job: str) -> Warehouse:
     given table, read as it is."""
     apply_job_settings(spark)
     return Warehouse(spark, new_run_dir(spark, job) + "/warehouse",
-                     fact_path=table_path(data_dir, "application_fact")).create()
+                     fact_path=table_path(data_dir, "application_fact"))

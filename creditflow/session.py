@@ -24,6 +24,7 @@ DEFAULT_CONF = {
     "spark.sql.parquet.aggregatePushdown": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -48,7 +49,9 @@ def apply_job_settings(spark: SparkSession) -> None:
     """Set the runtime SQL settings the jobs depend on on an existing session."""
     for key in ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled",
                 "spark.sql.adaptive.skewJoin.enabled",
-                "spark.sql.parquet.aggregatePushdown"):
+                "spark.sql.parquet.aggregatePushdown",
+                "spark.sql.streaming.stateStore.providerClass",
+                "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"):
         spark.conf.set(key, DEFAULT_CONF[key])
 
 
