@@ -12,13 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.functions.rules import trim_whitespace
-
 SEPARATOR = ","
 MIN_FIELDS = 5
 
-# A finite decimal number: optional sign, digits, optional fraction or exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A decimal number: optional sign, digits, optional fraction or exponent.
+NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+# White space allowed around a number field.
+_WS = r"[ \t\n\x0B\f\r]*"
+# A decodable payload as one pattern: two text fields, three numbers, then
+# anything after a further comma. Splitting on every comma lines up with it,
+# because neither a number nor the white space around it holds a comma.
+PAYLOAD_PATTERN = (f"(?s)^[^,]*,[^,]*,{_WS}{NUMBER}{_WS},{_WS}{NUMBER}{_WS},"
+                   f"{_WS}{NUMBER}{_WS}(,.*)?$")
 
 # Reasons a request payload cannot be decoded, in the order they are tested.
 REASON_NULL_VALUE = "null_value"
@@ -55,12 +60,29 @@ def field(parts: Column, position: int) -> Column:
     return F.get(parts, position)
 
 
-def parse_number(text: Column) -> Column:
-    """The field as a double when, trimmed, it is a finite decimal number; else null."""
-    trimmed = trim_whitespace(text)
-    number = F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
-    finite = ~F.isnan(number) & (F.abs(number) != F.lit(float("inf")))
-    return F.when(finite, number)
+def well_formed(value_text: Column) -> Column:
+    """True when the payload has five fields and fields three to five are numbers."""
+    return F.coalesce(value_text.rlike(PAYLOAD_PATTERN), F.lit(False))
+
+
+def number_field(parts: Column, position: int, is_well_formed: Column) -> Column:
+    """Field ``position`` of a well-formed payload as a double.
+
+    The cast skips the white space around the number. Overflow to infinity
+    (e.g. ``1e999``) gives null like any other non-finite number.
+    """
+    number = F.when(is_well_formed, field(parts, position).try_cast("double"))
+    return F.when(F.abs(number) < F.lit(float("inf")), number)
+
+
+def is_valid(value_text: Column) -> Column:
+    """True exactly for a decodable payload: one pattern test and three casts."""
+    parts = split_payload(value_text)
+    finite = well_formed(value_text)
+    for i in (2, 3, 4):
+        finite = finite & F.coalesce(
+            F.abs(field(parts, i).try_cast("double")) < F.lit(float("inf")), F.lit(False))
+    return finite
 
 
 def payload_problem(value_text: Column, parts: Column, numbers: list[Column]) -> Column:
@@ -95,21 +117,16 @@ def register_score_function(spark: SparkSession, weights: tuple[float, float, fl
     application (so a NaN or infinite number is never approved).
     """
     w_salary, w_amount, w_period = (repr(float(w)) for w in weights)
-    number = NUMBER_PATTERN.replace("\\", "\\\\")
-    ws = r"[ \\t\\n\\x0B\\f\\r]"
+    pattern = PAYLOAD_PATTERN.replace("\\", "\\\\")
 
     def num(i: int) -> str:
-        raw = f"get(split(payload, '{SEPARATOR}', -1), {i})"
-        trimmed = f"regexp_replace({raw}, '^{ws}+|{ws}+$', '')"
-        return (f"CASE WHEN {trimmed} RLIKE '{number}' THEN try_cast({trimmed} AS DOUBLE) END")
-
-    finite = " AND ".join(
-        f"({num(i)}) IS NOT NULL AND NOT isnan({num(i)}) AND abs({num(i)}) != double('inf')"
-        for i in (2, 3, 4))
-    score = (f"{w_salary}D * ({num(2)}) + {w_amount}D * ({num(3)}) + {w_period}D * ({num(4)})"
+        return f"try_cast(get(split(payload, '{SEPARATOR}', -1), {i}) AS DOUBLE)"
+
+    finite = " AND ".join(f"abs({num(i)}) < double('inf')" for i in (2, 3, 4))
+    score = (f"{w_salary}D * {num(2)} + {w_amount}D * {num(3)} + {w_period}D * {num(4)}"
              f" + {float(intercept)!r}D")
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(payload STRING) RETURNS INT RETURN "
-        f"CASE WHEN payload IS NOT NULL AND size(split(payload, '{SEPARATOR}', -1)) >= {MIN_FIELDS} "
-        f"AND {finite} THEN CASE WHEN {score} > 0 THEN 1 ELSE 0 END END")
+        f"CASE WHEN payload RLIKE '{pattern}' AND {finite} "
+        f"THEN CASE WHEN {score} > 0 THEN 1 ELSE 0 END END")
     return name

@@ -18,15 +18,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.operators.messages import parse_requests
+from creditflow.operators.messages import valid_request_fields
 
 DEFAULT_SALT_BUCKETS = 8
 
 
 def valid_requests(messages: DataFrame) -> DataFrame:
     """Decodable request messages with a key, as join input."""
-    return (parse_requests(messages)
-            .where(F.col("problem").isNull() & F.col("key").isNotNull())
+    return (valid_request_fields(messages.where(F.col("key").isNotNull()))
             .select("key", "partition", "offset", F.col("timestamp").alias("created"),
                     "region", "job_title", "salary", "loan_amount", "period"))
 

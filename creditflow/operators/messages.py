@@ -28,9 +28,10 @@ def parse_requests(messages: DataFrame) -> DataFrame:
     columns are kept as they are.
     """
     text = F.col("value").cast("string")
-    parts = P.split_payload(text)
-    parsed = messages.withColumn("_payload", text).withColumn("_parts", parts)
-    numbers = [P.parse_number(P.field(F.col("_parts"), i)) for i in (2, 3, 4)]
+    parsed = messages.withColumn("_payload", text) \
+        .withColumn("_parts", P.split_payload(F.col("_payload"))) \
+        .withColumn("_well_formed", P.well_formed(F.col("_payload")))
+    numbers = [P.number_field(F.col("_parts"), i, F.col("_well_formed")) for i in (2, 3, 4)]
     return parsed.select(
         "*",
         P.field(F.col("_parts"), 0).alias("region"),
@@ -42,6 +43,22 @@ def parse_requests(messages: DataFrame) -> DataFrame:
     )
 
 
+def valid_request_fields(messages: DataFrame) -> DataFrame:
+    """Decodable request messages with their five payload fields typed.
+
+    The filter is one pattern test and three casts per message; the fields
+    are then taken from the payload without further checks.
+    """
+    text = F.col("value").cast("string")
+    parts = P.split_payload(text)
+    return messages.where(P.is_valid(text)).select(
+        "*",
+        P.field(parts, 0).alias("region"),
+        P.field(parts, 1).alias("job_title"),
+        *[P.field(parts, i).try_cast("double").alias(name)
+          for i, name in ((2, "salary"), (3, "loan_amount"), (4, "period"))])
+
+
 def decode_requests(messages: DataFrame) -> DataFrame:
     """Valid request messages as typed applications.
 
@@ -50,18 +67,16 @@ def decode_requests(messages: DataFrame) -> DataFrame:
     doubles. Messages that fail to decode are left out; see
     :func:`quarantine_requests`.
     """
-    return (parse_requests(messages)
-            .where(F.col("problem").isNull())
-            .select("partition", "offset",
-                    F.col("key").cast("string").alias("uuid"),
-                    F.col("timestamp").alias("created"),
-                    "region", "job_title", "salary", "loan_amount", "period"))
+    return valid_request_fields(messages).select(
+        "partition", "offset", F.col("key").cast("string").alias("uuid"),
+        F.col("timestamp").alias("created"),
+        "region", "job_title", "salary", "loan_amount", "period")
 
 
 def quarantine_requests(messages: DataFrame) -> DataFrame:
     """Request messages whose payload cannot be decoded, with the reason."""
-    return (parse_requests(messages)
-            .where(F.col("problem").isNotNull())
+    invalid = messages.where(~P.is_valid(F.col("value").cast("string")))
+    return (parse_requests(invalid)
             .select("partition", "offset", "key",
                     F.col("_payload").alias("payload"),
                     F.col("problem").alias("reason")))

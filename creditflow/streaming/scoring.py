@@ -11,18 +11,18 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from creditflow.operators.messages import encode_decisions, parse_requests, quarantine_requests
+from creditflow.operators.messages import (
+    encode_decisions, quarantine_requests, valid_request_fields,
+)
 from creditflow.operators.model import FEATURES, score
 from creditflow.streaming.sinks import parquet_sink
 
 
 def decide(model: PipelineModel, requests: DataFrame) -> DataFrame:
     """Decision messages (``key``, ``value`` '0'/'1') for the valid request messages."""
-    valid = parse_requests(requests).where(F.col("problem").isNull()) \
-        .select("key", *FEATURES)
+    valid = valid_request_fields(requests).select("key", *FEATURES)
     return encode_decisions(score(model, valid))
 
 
