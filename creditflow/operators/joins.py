@@ -32,7 +32,8 @@ def valid_requests(messages: DataFrame) -> DataFrame:
 
 def join_decisions(request_messages: DataFrame, decision_messages: DataFrame,
                    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-                   max_delay: str | None = None, lateness: str | None = None) -> DataFrame:
+                   max_delay: str | None = None, lateness: str | None = None,
+                   keep_decided: bool = False) -> DataFrame:
     """Every (valid request message, decision message) pair with equal keys.
 
     Keys compare as exact bytes and a null key never matches. An id sent k
@@ -43,7 +44,8 @@ def join_decisions(request_messages: DataFrame, decision_messages: DataFrame,
     With ``max_delay`` (e.g. ``"10 minutes"``) only decisions timed within
     ``[request time, request time + max_delay]`` match. On streams,
     ``lateness`` then sets both watermarks, so join state older than the bound
-    plus the allowed lateness is dropped.
+    plus the allowed lateness is dropped. ``keep_decided`` adds the decision
+    message's time as ``decided``.
     """
     requests = valid_requests(request_messages)
     decisions = (decision_messages.where(F.col("key").isNotNull())
@@ -65,4 +67,5 @@ def join_decisions(request_messages: DataFrame, decision_messages: DataFrame,
             F.col("decided") <= F.col("created") + F.expr(f"INTERVAL {max_delay}"))
     joined = requests.join(decisions, condition, "inner")
     return joined.select(F.col("key").cast("string").alias("uuid"), "created", "region",
-                         "job_title", "salary", "loan_amount", "period", "target")
+                         "job_title", "salary", "loan_amount", "period", "target",
+                         *(["decided"] if keep_decided else []))

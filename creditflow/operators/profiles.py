@@ -8,7 +8,7 @@ a skewed probe partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -58,3 +58,43 @@ def sent_applications_estimate(requests: DataFrame, rsd: float = 0.01) -> DataFr
     return keyed.agg(F.count(F.lit(1)).alias("messages"),
                      F.approx_count_distinct("key", rsd).alias("_estimate")) \
         .select("messages", F.least("_estimate", "messages").cast("bigint").alias("distinct_keys"))
+
+
+# Delay buckets between a request message and a decision for the same id.
+DELAY_BUCKETS = (
+    ("before_request", None, 0),
+    ("under_1s", 0, 1),
+    ("1s_to_1m", 1, 60),
+    ("1m_to_10m", 60, 600),
+    ("10m_to_1h", 600, 3600),
+    ("1h_to_1d", 3600, 86400),
+    ("over_1d", 86400, None),
+)
+
+
+def decision_delay_profile(pairs: DataFrame) -> DataFrame:
+    """Pairs per delay bucket, with the share of all pairs and the running share.
+
+    ``pairs`` hold ``created`` (request time) and ``decided`` (decision time).
+    The share is taken over the seven bucket rows, so it needs no second pass
+    over the pairs.
+    """
+    delay = (F.unix_micros("decided") - F.unix_micros("created")) / F.lit(1_000_000.0)
+    bucket = None
+    order = None
+    for i, (name, low, high) in enumerate(DELAY_BUCKETS):
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (delay >= low)
+        if high is not None:
+            cond = cond & (delay < high)
+        bucket = F.when(cond, F.lit(name)) if bucket is None else bucket.when(cond, F.lit(name))
+        order = F.when(cond, F.lit(i + 1)) if order is None else order.when(cond, F.lit(i + 1))
+    counted = (pairs.groupBy(bucket.alias("bucket"), order.alias("bucket_order"))
+               .agg(F.count(F.lit(1)).alias("pairs")))
+    whole = Window.partitionBy()
+    running = Window.orderBy("bucket_order").rowsBetween(Window.unboundedPreceding, 0)
+    return counted.select(
+        "bucket", "bucket_order", "pairs",
+        (F.col("pairs") / F.sum("pairs").over(whole)).alias("share"),
+        (F.sum("pairs").over(running) / F.sum("pairs").over(whole)).alias("cumulative_share"))

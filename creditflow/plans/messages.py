@@ -11,13 +11,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.functions.payload import register_payload_field_function
+from creditflow.functions.payload import is_valid, register_payload_field_function
 from creditflow.functions.rules import affordability_label as label_rule
 from creditflow.functions.rules import decision_result as result_code
 from creditflow.functions.timeshift import shift_back
 from creditflow.operators import messages as msg
 from creditflow.operators import profiles
 from creditflow.operators.dedupe import latest_per_key
+from creditflow.operators.joins import join_decisions
 from creditflow.operators.sampling import FILE_POSITION, sample_rows, with_file_position
 from creditflow.plans import inputs
 from creditflow.plans.sql_text import DECIMAL, number_sql, trim_sql
@@ -316,3 +317,56 @@ FROM (SELECT *, row_number() OVER (
       FROM request_messages)
 WHERE rn = 1
 """
+
+
+def quarantine_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undecodable request messages per message day (UTC) and reason."""
+    messages = inputs.request_messages(spark, data_dir)
+    invalid = msg.parse_requests(messages.where(~is_valid(F.col("value").cast("string"))))
+    return (invalid.groupBy(F.to_date("timestamp").alias("day"), F.col("problem").alias("reason"))
+            .agg(F.count(F.lit(1)).alias("messages")))
+
+
+QUARANTINE_REASON_SUMMARY_SQL = f"""
+WITH {PARSED_REQUESTS_SQL}
+SELECT CAST(timestamp AT TIME ZONE 'UTC' AS DATE) AS day, problem AS reason,
+       count(*) AS messages
+FROM numbered WHERE problem IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def decision_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after a request message its decisions come, as shares of all pairs.
+
+    Every (valid request, decision) pair with equal keys counts, as the
+    landing join would land it; the running share shows which share a bounded
+    join with a given delay would keep.
+    """
+    pairs = join_decisions(inputs.request_messages(spark, data_dir),
+                           inputs.decision_messages(spark, data_dir), keep_decided=True)
+    return profiles.decision_delay_profile(pairs)
+
+
+DECISION_LATENCY_PROFILE_SQL = f"""
+WITH {PARSED_REQUESTS_SQL},
+pairs AS (
+    SELECT (epoch_us(d.timestamp) - epoch_us(r.timestamp)) / 1000000.0 AS delay
+    FROM numbered r JOIN decision_messages d ON r.key = d.key
+    WHERE r.problem IS NULL),
+bucketed AS (
+    SELECT CASE WHEN delay < 0 THEN 'before_request' WHEN delay < 1 THEN 'under_1s'
+                WHEN delay < 60 THEN '1s_to_1m' WHEN delay < 600 THEN '1m_to_10m'
+                WHEN delay < 3600 THEN '10m_to_1h' WHEN delay < 86400 THEN '1h_to_1d'
+                ELSE 'over_1d' END AS bucket,
+           CASE WHEN delay < 0 THEN 1 WHEN delay < 1 THEN 2 WHEN delay < 60 THEN 3
+                WHEN delay < 600 THEN 4 WHEN delay < 3600 THEN 5 WHEN delay < 86400 THEN 6
+                ELSE 7 END AS bucket_order
+    FROM pairs),
+counted AS (SELECT bucket, bucket_order, count(*) AS pairs FROM bucketed GROUP BY 1, 2)
+SELECT bucket, CAST(bucket_order AS INTEGER) AS bucket_order, pairs,
+       pairs / sum(pairs) OVER () AS share,
+       sum(pairs) OVER (ORDER BY bucket_order ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           / sum(pairs) OVER () AS cumulative_share
+FROM counted
+"""

@@ -152,3 +152,25 @@ FROM (
     FROM application_fact)
 WHERE rn = 1
 """
+
+
+def fact_freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load day (UTC): rows loaded, approvals, and how old the loaded applications were."""
+    fact = inputs.fact(spark, data_dir)
+    age_days = (F.unix_micros("load_dt") - F.unix_micros("created")) / F.lit(86_400_000_000.0)
+    return fact.groupBy(F.to_date("load_dt").alias("load_day")).agg(
+        F.count(F.lit(1)).alias("loaded_rows"),
+        F.count_if(F.col("res") == "POS").cast("bigint").alias("approved"),
+        F.min("created").alias("oldest_created"),
+        F.max("created").alias("newest_created"),
+        F.avg(age_days).alias("mean_age_days"))
+
+
+FACT_FRESHNESS_REPORT_SQL = """
+SELECT CAST(load_dt AT TIME ZONE 'UTC' AS DATE) AS load_day, count(*) AS loaded_rows,
+       count(*) FILTER (WHERE res = 'POS') AS approved,
+       min(created) AS oldest_created, max(created) AS newest_created,
+       avg((epoch_us(load_dt) - epoch_us(created)) / 86400000000.0) AS mean_age_days
+FROM application_fact
+GROUP BY 1
+"""
