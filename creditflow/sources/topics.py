@@ -66,10 +66,19 @@ class FileTopic:
 
     def append_stream(self, messages: DataFrame, checkpoint: str,
                       timestamp: Column | None = None, available_now: bool = True) -> StreamingQuery:
-        """Continuously append key/value rows; each micro-batch is one append."""
+        """Continuously append key/value rows; each micro-batch is one append.
+
+        Delivery is at least once, like a Kafka sink: a batch replayed after a
+        failure between its write and its commit is appended again.
+        """
 
         def write_batch(batch: DataFrame, _epoch: int) -> None:
-            self.append(batch, timestamp)
+            # Numbering offsets reads the batch twice; keep it instead of recomputing it.
+            batch.persist()
+            try:
+                self.append(batch, timestamp)
+            finally:
+                batch.unpersist()
 
         writer = messages.writeStream.option("checkpointLocation", checkpoint) \
             .foreachBatch(write_batch)
