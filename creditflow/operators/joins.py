@@ -5,12 +5,17 @@ stream-stream join; Spark picks the physical join for each.
 
 Key skew: one application may be sent far more often than any other (a third
 of all messages is assumed possible), and an id sent k times with m decisions
-yields k * m rows. The join therefore salts: each request message gets one of
-``salt_buckets`` salts from a hash of its (partition, offset), and each
-decision is repeated once per salt. The join key becomes (key, salt), so a
-hot application's requests, its join state and its k * m output rows spread
-over ``salt_buckets`` tasks instead of one. Decisions are small (an id and a
-one-character value), so repeating them costs far less than one straggler.
+yields k * m rows. The join therefore salts. Each request message gets a salt
+from a hash of its (partition, offset), and each decision is repeated once
+per salt of its key, so the join key becomes (key, salt) and a hot
+application's requests, its join state and its k * m output rows spread over
+many tasks.
+
+Given the hot keys (see :func:`hot_keys`, a bounded top-k profile of the
+topic), only those are salted, over ``hot_buckets`` salts (by default the
+shuffle partition count), and every other key joins unsalted with no
+repeated decisions. Without a hot-key list every key gets ``salt_buckets``
+salts, which needs no profile but repeats every decision.
 """
 
 from __future__ import annotations
@@ -21,6 +26,25 @@ from pyspark.sql import functions as F
 from creditflow.operators.messages import valid_request_fields
 
 DEFAULT_SALT_BUCKETS = 8
+# Keys holding at least this share of the request messages count as hot.
+HOT_KEY_MIN_SHARE = 0.001
+# At most this many hot keys are salted (a proven bound on the broadcast list).
+HOT_KEY_LIMIT = 100
+
+
+def hot_keys(request_messages: DataFrame, min_share: float = HOT_KEY_MIN_SHARE,
+             limit: int = HOT_KEY_LIMIT) -> list[bytes]:
+    """The most frequent request keys holding at least ``min_share`` of all messages.
+
+    A two-stage count per key, then a top-``limit`` selection: at most
+    ``limit`` keys reach the driver, whatever the data size.
+    """
+    keyed = request_messages.where(F.col("key").isNotNull())
+    total = keyed.select(F.count(F.lit(1))).scalar()
+    counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    top = (counts.where(F.col("n") >= F.lit(min_share) * total)
+           .orderBy(F.desc("n"), F.asc("key")).limit(limit))
+    return [bytes(r["key"]) for r in top.collect()]
 
 
 def valid_requests(messages: DataFrame) -> DataFrame:
@@ -33,7 +57,8 @@ def valid_requests(messages: DataFrame) -> DataFrame:
 def join_decisions(request_messages: DataFrame, decision_messages: DataFrame,
                    salt_buckets: int = DEFAULT_SALT_BUCKETS,
                    max_delay: str | None = None, lateness: str | None = None,
-                   keep_decided: bool = False) -> DataFrame:
+                   keep_decided: bool = False, hot: list[bytes] | None = None,
+                   hot_buckets: int | None = None) -> DataFrame:
     """Every (valid request message, decision message) pair with equal keys.
 
     Keys compare as exact bytes and a null key never matches. An id sent k
@@ -45,7 +70,8 @@ def join_decisions(request_messages: DataFrame, decision_messages: DataFrame,
     ``[request time, request time + max_delay]`` match. On streams,
     ``lateness`` then sets both watermarks, so join state older than the bound
     plus the allowed lateness is dropped. ``keep_decided`` adds the decision
-    message's time as ``decided``.
+    message's time as ``decided``. ``hot`` lists keys to salt over
+    ``hot_buckets`` salts; other keys are then not salted.
     """
     requests = valid_requests(request_messages)
     decisions = (decision_messages.where(F.col("key").isNotNull())
@@ -56,10 +82,19 @@ def join_decisions(request_messages: DataFrame, decision_messages: DataFrame,
         requests = requests.withWatermark("created", lateness)
         decisions = decisions.withWatermark("decided", lateness)
 
+    if hot is not None:
+        spread = hot_buckets or int(
+            request_messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        r_salts = (F.when(F.col("key").isin(*hot), F.lit(spread)).otherwise(F.lit(1))
+                   if hot else F.lit(1))
+        d_salts = (F.when(F.col("d_key").isin(*hot), F.lit(spread)).otherwise(F.lit(1))
+                   if hot else F.lit(1))
+    else:
+        r_salts = d_salts = F.lit(salt_buckets)
     requests = requests.withColumn(
-        "r_salt", F.pmod(F.xxhash64("partition", "offset"), F.lit(salt_buckets)).cast("int"))
+        "r_salt", F.pmod(F.xxhash64("partition", "offset"), r_salts.cast("long")).cast("int"))
     decisions = decisions.withColumn(
-        "d_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+        "d_salt", F.explode(F.sequence(F.lit(0), d_salts - F.lit(1))))
 
     condition = (F.col("key") == F.col("d_key")) & (F.col("r_salt") == F.col("d_salt"))
     if max_delay is not None:
@@ -69,3 +104,26 @@ def join_decisions(request_messages: DataFrame, decision_messages: DataFrame,
     return joined.select(F.col("key").cast("string").alias("uuid"), "created", "region",
                          "job_title", "salary", "loan_amount", "period", "target",
                          *(["decided"] if keep_decided else []))
+
+
+def salting_plan(spark, folder: str, hot: list[bytes] | None,
+                 hot_buckets: int | None = None) -> tuple[list[bytes] | None, int | None]:
+    """The hot keys and salt count a stream keeps for the life of its checkpoint.
+
+    The first start stores ``hot`` and ``hot_buckets`` in ``folder``; later
+    starts read them back and ignore new values, because join state already
+    holds requests salted the old way and a decision must meet them under the
+    same salts. With ``hot`` None nothing is stored and every key is salted
+    uniformly.
+    """
+    if hot is None:
+        return None, None
+    try:
+        rows = spark.read.parquet(folder).collect()
+    except Exception:  # first start: nothing stored yet
+        buckets = hot_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spark.createDataFrame([(k, buckets) for k in hot] or [(None, buckets)],
+                              "key binary, buckets int").coalesce(1).write.parquet(folder)
+        return hot, buckets
+    keys = [bytes(r["key"]) for r in rows if r["key"] is not None]
+    return keys, rows[0]["buckets"]

@@ -18,7 +18,7 @@ from creditflow.functions.timeshift import shift_back
 from creditflow.operators import messages as msg
 from creditflow.operators import profiles
 from creditflow.operators.dedupe import latest_per_key
-from creditflow.operators.joins import join_decisions
+from creditflow.operators.joins import hot_keys, join_decisions
 from creditflow.operators.sampling import FILE_POSITION, sample_rows, with_file_position
 from creditflow.plans import inputs
 from creditflow.plans.sql_text import DECIMAL, number_sql, trim_sql
@@ -343,8 +343,9 @@ def decision_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     landing join would land it; the running share shows which share a bounded
     join with a given delay would keep.
     """
-    pairs = join_decisions(inputs.request_messages(spark, data_dir),
-                           inputs.decision_messages(spark, data_dir), keep_decided=True)
+    requests = inputs.request_messages(spark, data_dir)
+    pairs = join_decisions(requests, inputs.decision_messages(spark, data_dir),
+                           keep_decided=True, hot=hot_keys(requests))
     return profiles.decision_delay_profile(pairs)
 
 

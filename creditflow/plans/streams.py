@@ -1,9 +1,11 @@
 """Streaming jobs over the request and decision topics.
 
 Each job takes ``(spark, data_dir)`` and reads the topic tables there as file
-streams from the earliest message. Runs use ``availableNow`` triggers, so a
-job processes everything present and stops with its checkpoint committed;
-the same code runs continuously when started without it.
+streams from the earliest message. Before a join starts, a bounded profile of
+the retained request topic names its hot keys, which the join salts widely.
+Runs use ``availableNow`` triggers, so a job processes everything present and
+stops with its checkpoint committed; the same code runs continuously when
+started without it.
 """
 
 from __future__ import annotations
@@ -12,9 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditflow import schemas
-from creditflow.operators.joins import join_decisions
-from creditflow.operators.marts import monthly_counts
+from creditflow.operators.joins import hot_keys, join_decisions
 from creditflow.operators.messages import quarantine_requests
 from creditflow.plans import inputs
 from creditflow.plans.loads import inserted_sql
@@ -46,7 +46,8 @@ def run_landing_join(spark: SparkSession, data_dir: str, run: str,
     queries = start_landing_join(inputs.request_stream(spark, data_dir),
                                  inputs.decision_stream(spark, data_dir),
                                  f"{run}/landing", f"{run}/quarantine", f"{run}/checkpoints",
-                                 max_delay=max_delay, lateness=lateness)
+                                 max_delay=max_delay, lateness=lateness,
+                                 hot=hot_keys(inputs.request_messages(spark, data_dir)))
     await_all(queries)
     return f"{run}/landing"
 
@@ -80,7 +81,7 @@ def backfill_landing_from_topics(spark: SparkSession, data_dir: str) -> DataFram
     apply_job_settings(spark)
     run = new_run_dir(spark, "backfill")
     requests = inputs.request_messages(spark, data_dir)
-    join_decisions(requests, inputs.decision_messages(spark, data_dir)) \
+    join_decisions(requests, inputs.decision_messages(spark, data_dir), hot=hot_keys(requests)) \
         .write.mode("append").parquet(f"{run}/landing")
     quarantine_requests(requests).write.mode("append").parquet(f"{run}/quarantine")
     return _landed(spark, f"{run}/landing")
@@ -126,7 +127,8 @@ def stream_merge_into_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = inputs.working_warehouse(spark, data_dir, "stream-merge")
     query = start_stream_merge(inputs.request_stream(spark, data_dir),
                                inputs.decision_stream(spark, data_dir), wh,
-                               new_run_dir(spark, "stream-merge") + "/checkpoint")
+                               new_run_dir(spark, "stream-merge") + "/checkpoint",
+                               hot=hot_keys(inputs.request_messages(spark, data_dir)))
     await_all([query])
     return wh.fact()
 
@@ -139,8 +141,3 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     await_all(start_scorer(model, inputs.request_stream(spark, data_dir), topic,
                            f"{run}/quarantine", f"{run}/checkpoints"))
     return topic.read().select("key", "value")
-
-
-def monthly_mart_of(fact: DataFrame) -> DataFrame:
-    """The monthly mart computed directly from ``fact`` rows (no refresh)."""
-    return monthly_counts(fact).select(*schemas.MONTHLY_MART.fieldNames())

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from creditflow.operators.joins import DEFAULT_SALT_BUCKETS, join_decisions
+from creditflow.operators.joins import DEFAULT_SALT_BUCKETS, join_decisions, salting_plan
 from creditflow.operators.messages import quarantine_requests
 from creditflow.streaming.sinks import parquet_sink
 
@@ -22,14 +22,19 @@ def start_landing_join(requests: DataFrame, decisions: DataFrame, landing_dir: s
                        quarantine_dir: str, checkpoint_root: str,
                        salt_buckets: int = DEFAULT_SALT_BUCKETS,
                        max_delay: str | None = None, lateness: str | None = None,
-                       available_now: bool = True) -> list[StreamingQuery]:
+                       available_now: bool = True,
+                       hot: list[bytes] | None = None) -> list[StreamingQuery]:
     """Start the join and the quarantine queries; returns both.
 
     ``requests`` and ``decisions`` are message streams in the topic envelope.
     With ``available_now`` each query processes what is there and stops;
-    otherwise they run until stopped.
+    otherwise they run until stopped. ``hot`` lists keys to salt widely (see
+    :func:`~creditflow.operators.joins.hot_keys`); the list given at the first
+    start is kept with the checkpoint and reused by every restart.
     """
-    joined = join_decisions(requests, decisions, salt_buckets, max_delay, lateness)
+    hot, hot_buckets = salting_plan(requests.sparkSession, f"{checkpoint_root}/salting", hot)
+    joined = join_decisions(requests, decisions, salt_buckets, max_delay, lateness,
+                            hot=hot, hot_buckets=hot_buckets)
     join_query = parquet_sink(joined, landing_dir, f"{checkpoint_root}/join", available_now)
     bad_query = parquet_sink(quarantine_requests(requests), quarantine_dir,
                               f"{checkpoint_root}/quarantine", available_now)

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from creditflow import schemas
-from creditflow.operators.joins import join_decisions
+from creditflow.operators.joins import hot_keys, join_decisions, salting_plan
 from creditflow.session import new_run_dir
 from creditflow.sources.topics import FileTopic
 from creditflow.streaming.dedupe import read_deduped, start_dedupe
@@ -55,7 +55,8 @@ def test_join_spreads_a_hot_key_over_salts(spark):
                                      schemas.ENVELOPE)
     decisions = spark.createDataFrame([_msg("hot", "1", i, i) for i in range(5)],
                                       schemas.ENVELOPE)
-    joined = join_decisions(requests, decisions, salt_buckets=8)
+    assert hot_keys(requests, min_share=0.5) == [b"hot"]
+    joined = join_decisions(requests, decisions, hot=[b"hot"], hot_buckets=8)
     assert joined.count() == 200
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "r_salt" in plan and "d_salt" in plan
@@ -74,3 +75,12 @@ def test_stream_join_equals_batch_join(spark, sf0001):
     await_all([parquet_sink(stream, f"{run}/landing", f"{run}/ckpt")])
     landed = spark.read.schema(schemas.LANDING).parquet(f"{run}/landing")
     assert landed.exceptAll(batch).count() == 0 and batch.exceptAll(landed).count() == 0
+
+
+def test_salting_plan_is_kept_with_the_checkpoint(spark):
+    folder = new_run_dir(spark, "test-salting") + "/salting"
+    assert salting_plan(spark, folder, [b"a", b"b"], 16) == ([b"a", b"b"], 16)
+    assert salting_plan(spark, folder, [b"c"], 4) == ([b"a", b"b"], 16)
+    empty = new_run_dir(spark, "test-salting") + "/salting"
+    assert salting_plan(spark, empty, [], 16) == ([], 16)
+    assert salting_plan(spark, empty, [b"x"], 16) == ([], 16)
