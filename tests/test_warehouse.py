@@ -1,14 +1,17 @@
 """Join, deduplicate, merge and aggregate on small hand-written topics."""
 
 import datetime as dt
+import glob
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from creditflow import schemas
 from creditflow.operators.contract import check_fact
 from creditflow.operators.warehouse import Warehouse
-from creditflow.session import new_run_dir
+from creditflow.plans import reports
+from creditflow.session import new_run_dir, work_root
 from creditflow.sources.landing import read_landing_table, register_landing_table
 from creditflow.sources.topics import FileTopic
 from creditflow.streaming.landing_join import start_landing_join
@@ -128,3 +131,25 @@ def test_fact_contract_counts_each_violation(spark):
     assert got["unique_uuid"] == 1 and got["not_null_region"] == 1
     assert got["max_length_job_title"] == 1 and sum(got.values()) == 3
     assert len(got) == 13
+
+
+def test_landing_table_skips_files_the_sink_never_committed(scenario):
+    spark, run, decisions, wh, land = scenario
+    assert land().count() == 6
+    # A made-up stray file, as a crashed batch would leave behind without a commit.
+    stray = spark.createDataFrame(
+        [("zz", dt.datetime(2020, 1, 1, tzinfo=UTC), "N", "J", 1.0, 2.0, 3.0, "1")],
+        schemas.LANDING)
+    stray.coalesce(1).write.mode("append").parquet(f"{run}/landing")
+    name = register_landing_table(spark, "scenario_landing", f"{run}/landing")
+    assert read_landing_table(spark, name).where(F.col("uuid") == "zz").count() == 0
+
+
+def test_every_stored_fact_file_is_sorted_by_creation_time(spark, sf001):
+    reports.rewrite_fact_sorted(spark, sf001)
+    folders = sorted(glob.glob(f"{work_root(spark)}/runs/rewrite-fact-*/warehouse/fact"))
+    files = glob.glob(f"{folders[-1]}/*.parquet")
+    assert files
+    for path in files:
+        created = pq.read_table(path, columns=["created"]).column("created").to_pylist()
+        assert created == sorted(created)
