@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from creditflow.schemas import RESULT_APPROVED
 
 
+def calendar_parts(ts: str = "created") -> list[F.Column]:
+    """Calendar year and month (1 to 12) of ``ts`` in the session time zone (UTC)."""
+    return [F.year(ts).cast("bigint").alias("c_year"), F.month(ts).cast("bigint").alias("c_month")]
+
+
 def monthly_counts(fact: DataFrame) -> DataFrame:
     """Fact rows counted by calendar year and month (UTC) of ``created`` and ``res``."""
-    return (fact.groupBy(F.year("created").cast("bigint").alias("c_year"),
-                         F.month("created").cast("bigint").alias("c_month"),
-                         F.col("res"))
+    return (fact.groupBy(*calendar_parts("created"), F.col("res"))
             .agg(F.count(F.lit(1)).alias("cnt")))
 
 
@@ -39,8 +42,7 @@ def top_approval_months(monthly_mart: DataFrame, k: int = 10,
 def monthly_approval_rate(fact: DataFrame) -> DataFrame:
     """Per creation month: approved rows, all rows and their ratio."""
     approved = F.sum(F.when(F.col("res") == F.lit(RESULT_APPROVED), 1).otherwise(0))
-    return (fact.groupBy(F.year("created").cast("bigint").alias("c_year"),
-                         F.month("created").cast("bigint").alias("c_month"))
+    return (fact.groupBy(*calendar_parts("created"))
             .agg(approved.cast("bigint").alias("approved"), F.count(F.lit(1)).alias("total"))
             .withColumn("approval_rate", F.col("approved") / F.col("total")))
 

@@ -32,6 +32,7 @@ from creditflow.functions.timeshift import shift_back
 from creditflow.operators.contract import candidate_problem, check_candidates
 from creditflow.operators.dedupe import latest_per_key
 from creditflow.operators.marts import monthly_counts, region_job_counts
+from creditflow.operators.shapes import conform_types, project_applications
 
 # Candidate id sets up to this many rows are broadcast to filter the fact.
 DEFAULT_BROADCAST_LIMIT = 2_000_000
@@ -43,6 +44,12 @@ def write_sorted(df: DataFrame, path: str, sort_by: list[str], mode: str = "appe
      .write.mode(mode).parquet(path))
 
 
+def stamp_load_time(df: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """``df`` plus ``load_dt``: one load time for every row of the run."""
+    now = now or dt.datetime.now(dt.timezone.utc)
+    return df.withColumn("load_dt", F.lit(now).cast("timestamp"))
+
+
 def fact_rows(candidates: DataFrame, load_time: dt.datetime,
               shift_days: int | None = None, seed: int = 0) -> DataFrame:
     """Valid candidates in the fact's shape.
@@ -51,19 +58,10 @@ def fact_rows(candidates: DataFrame, load_time: dt.datetime,
     nearest integer, ``res`` from the decision text. With ``shift_days`` the
     creation time moves back by a repeatable random amount keyed on the id.
     """
-    created = F.col("created")
+    rows = stamp_load_time(candidates, load_time).withColumn("res", decision_result("target"))
     if shift_days is not None:
-        created = shift_back(created, shift_days, seed, F.col("uuid"))
-    return candidates.select(
-        "uuid",
-        F.lit(load_time).cast("timestamp").alias("load_dt"),
-        created.alias("created"),
-        "region", "job_title",
-        F.col("salary").cast("double").alias("salary"),
-        F.col("loan_amount").cast("double").alias("loan_amount"),
-        F.round(F.col("period").cast("double")).cast("int").alias("period"),
-        decision_result("target").alias("res"),
-    )
+        rows = rows.withColumn("created", shift_back("created", shift_days, seed, F.col("uuid")))
+    return conform_types(rows, schemas.FACT)
 
 
 @dataclass
@@ -131,23 +129,35 @@ class Warehouse:
         """Initial load of a warehouse without a fact yet: one sorted write of ``rows``."""
         if self._exists(self.fact_path):
             raise ValueError(f"{self.fact_path} already holds a fact; use replace_fact")
-        write_sorted(rows.select(*schemas.FACT.fieldNames()), self.fact_path, ["created"],
+        write_sorted(project_applications(rows, schemas.FACT), self.fact_path, ["created"],
                      mode="errorifexists")
         return self.fact()
 
-    def register(self, prefix: str) -> dict[str, str]:
-        """Register the tables in the session catalog as ``<prefix>_fact`` etc."""
-        names = {}
-        for suffix, path, schema in (("fact", self.fact_path, schemas.FACT),
-                                     ("monthly_mart", self.monthly_path, schemas.MONTHLY_MART),
-                                     ("region_job_mart", self.region_job_path,
-                                      schemas.REGION_JOB_MART)):
-            name = f"{prefix}_{suffix}"
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.sql(f"CREATE TABLE {name} ({schemas.ddl(schema)}) USING parquet "
-                           f"LOCATION '{path}'")
-            names[suffix] = name
-        return names
+    def register(self, namespace: str, reset: bool = False,
+                 landing_folder: str | None = None) -> dict[str, str]:
+        """Declare the tables in the session catalog as ``<namespace>.fact`` and so on.
+
+        Every table is external (declared over its folder), so ``reset`` drops
+        the declarations and the namespace and declares them afresh without
+        touching data. ``landing_folder`` adds ``<namespace>.landing`` over a
+        stream join's landing folder. Parquet tables do not enforce the
+        declared contract; loads check it themselves.
+        """
+        tables = {"fact": (self.fact_path, schemas.FACT),
+                  "monthly_mart": (self.monthly_path, schemas.MONTHLY_MART),
+                  "region_job_mart": (self.region_job_path, schemas.REGION_JOB_MART)}
+        if landing_folder:
+            tables["landing"] = (landing_folder, schemas.LANDING)
+        if reset:
+            for name in tables:
+                self.spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
+            self.spark.sql(f"DROP NAMESPACE IF EXISTS {namespace}")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} "
+                       f"LOCATION '{self.root}/_catalog/{namespace}'")
+        for name, (path, schema) in tables.items():
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{name} "
+                           f"({schemas.ddl(schema)}) USING parquet LOCATION '{path}'")
+        return {name: f"{namespace}.{name}" for name in tables}
 
     def fact(self) -> DataFrame:
         return self.spark.read.schema(schemas.FACT).parquet(self.fact_path)
@@ -173,7 +183,7 @@ class Warehouse:
 
     def replace_fact(self, rows: DataFrame) -> DataFrame:
         """Replace the fact's contents with ``rows``, stored sorted by ``created``."""
-        self._replace(rows.select(*schemas.FACT.fieldNames()), self.fact_path,
+        self._replace(project_applications(rows, schemas.FACT), self.fact_path,
                       schemas.FACT, ["created"])
         return self.fact()
 

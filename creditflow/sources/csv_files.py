@@ -9,9 +9,9 @@ and empty text a quoted one, so a round trip loses nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creditflow.operators.shapes import conform_types
 from creditflow.schemas import HISTORY, REQUEST
 
 _KEEP_TEXT = {
@@ -59,4 +59,4 @@ def read_csv_inferred(spark: SparkSession, path: str,
     df = spark.read.options(header="true", inferSchema="true", **_READ_TEXT).csv(path)
     if conform_to is None:
         return df
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in conform_to.fields])
+    return conform_types(df, conform_to)

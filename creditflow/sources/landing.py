@@ -9,8 +9,8 @@ a catalog table caches its file list, so every read refreshes it first.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from creditflow.operators.shapes import conform_types
 from creditflow.schemas import LANDING, LANDING_STORED, ddl
 
 
@@ -33,5 +33,4 @@ def register_landing_table(spark: SparkSession, name: str, folder: str,
 def read_landing_table(spark: SparkSession, name: str) -> DataFrame:
     """Refresh, then read every committed landed row with numbers as doubles."""
     spark.sql(f"REFRESH TABLE {name}")
-    table = spark.table(name)
-    return table.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LANDING.fields])
+    return conform_types(spark.table(name), LANDING)

@@ -153,3 +153,16 @@ def test_every_stored_fact_file_is_sorted_by_creation_time(spark, sf001):
     for path in files:
         created = pq.read_table(path, columns=["created"]).column("created").to_pylist()
         assert created == sorted(created)
+
+
+def test_register_declares_external_tables_and_resets(spark, sf001):
+    from creditflow.plans import inputs
+
+    wh = inputs.working_warehouse(spark, sf001, "test-register")
+    wh.refresh_monthly_mart()
+    wh.refresh_region_job_mart()
+    names = wh.register("credit_test", reset=True)
+    assert spark.table(names["fact"]).count() == wh.fact().count()
+    again = wh.register("credit_test", reset=True)
+    assert spark.table(again["monthly_mart"]).count() == wh.monthly_mart().count()
+    assert wh.fact().count() > 0
