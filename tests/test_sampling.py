@@ -50,3 +50,59 @@ def test_synthesized_rows_stay_in_domain(spark, sf001):
     rule = F.coalesce(((ratio < 0.3) & (F.col("salary") > 0) & (F.col("period") > 0))
                       .cast("int"), F.lit(0))
     assert rows.where(rule != F.col("target")).count() == 0
+
+
+def test_shift_job_spreads_evenly_over_the_range(spark, sf001):
+    from creditflow.plans import messages
+
+    shifted = messages.shift_created_dates(spark, sf001)
+    days = (F.unix_micros("created") - F.unix_micros("shifted")) / F.lit(86_400_000_000.0)
+    stats = shifted.select(days.alias("d")).agg(
+        F.count("*").alias("n"), F.avg("d").alias("mean"), F.min("d").alias("lo"),
+        F.max("d").alias("hi")).first()
+    assert stats["lo"] >= 0 and stats["hi"] < 1000
+    assert abs(stats["mean"] - 500) < 10
+    deciles = shifted.select(F.floor(days / 100).alias("tenth")).groupBy("tenth").count()
+    for row in deciles.collect():
+        assert 0.08 <= row["count"] / stats["n"] <= 0.12
+
+
+def test_shifted_merge_moves_each_row_back_less_than_the_range(spark, sf001):
+    from creditflow.plans import inputs, loads
+
+    shifted = loads.merge_landing_with_date_shift(spark, sf001).select("uuid", "created")
+    plain = loads.merge_landing_into_fact(spark, sf001).select(
+        "uuid", F.col("created").alias("landed"))
+    both = shifted.join(plain, "uuid")
+    assert both.count() == plain.count() == shifted.count()
+    days = (F.unix_micros("landed") - F.unix_micros("created")) / F.lit(86_400_000_000.0)
+    stats = both.select(days.alias("d")).agg(F.min("d"), F.max("d"), F.avg("d")).first()
+    assert stats[0] >= 0 and stats[1] < 1000 and abs(stats[2] - 500) < 25
+    assert inputs.fact(spark, sf001).count() > 0
+
+
+def test_folds_are_balanced_in_size_and_approval_rate(spark, sf001):
+    from creditflow.operators.model import usable_history
+    from creditflow.operators.sampling import assign_folds
+
+    rows = usable_history(inputs.history(spark, sf001))
+    n = rows.count()
+    rate = rows.agg(F.avg("label")).first()[0]
+    folds = assign_folds(rows, 5, 42).groupBy("fold").agg(
+        F.count("*").alias("n"), F.avg("label").alias("rate")).collect()
+    assert sorted(r["fold"] for r in folds) == [1, 2, 3, 4, 5]
+    for r in folds:
+        assert abs(r["n"] - n / 5) <= 4 * (n * 0.2 * 0.8) ** 0.5
+        assert abs(r["rate"] - rate) <= 4 * (rate * (1 - rate) / r["n"]) ** 0.5
+
+
+def test_published_sample_encodes_request_rows(spark, sf001):
+    from creditflow.operators.messages import encode_requests
+    from creditflow.plans import messages
+
+    sent = messages.publish_request_sample(spark, sf001, fraction=0.05, seed=3)
+    n = inputs.requests(spark, sf001).count()
+    sd = (n * 0.05 * 0.95) ** 0.5
+    assert abs(sent.count() - n * 0.05) <= 4 * sd
+    encoded = encode_requests(inputs.requests(spark, sf001))
+    assert sent.exceptAll(encoded).count() == 0
