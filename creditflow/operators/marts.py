@@ -23,6 +23,40 @@ def monthly_counts(fact: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("cnt")))
 
 
+# White space collapsed inside and trimmed around region and job title spellings.
+_SPACES = r"[ \t\n\x0B\f\r]+"
+
+
+def tidy_spelling(c: str) -> F.Column:
+    """``c`` with white space runs collapsed to one space and trimmed."""
+    return F.trim(F.regexp_replace(F.col(c), _SPACES, " "))
+
+
+def spelling_key(c: str) -> F.Column:
+    """A grouping key under which case and Unicode normal-form variants of ``c`` meet.
+
+    The ICU ``UNICODE_CI`` collation compares canonically equivalent text
+    (composed or decomposed accents) and upper or lower case as equal, in the
+    JVM; white space differences are tidied first.
+    """
+    return F.collate(tidy_spelling(c), "UNICODE_CI")
+
+
+def region_job_counts_merged(fact: DataFrame) -> DataFrame:
+    """Counts by region, job title and result with spelling variants merged.
+
+    Each merged group shows its most frequent tidied spelling (ties to the
+    smallest) and how many raw (region, job title) spellings it merged.
+    """
+    return (fact.groupBy(spelling_key("region").alias("_region_key"),
+                         spelling_key("job_title").alias("_job_key"), "res")
+            .agg(F.mode(tidy_spelling("region"), deterministic=True).alias("region"),
+                 F.mode(tidy_spelling("job_title"), deterministic=True).alias("job_title"),
+                 F.count(F.lit(1)).alias("cnt"),
+                 F.count_distinct("region", "job_title").alias("spellings"))
+            .select("region", "job_title", "res", "cnt", "spellings"))
+
+
 def region_job_counts(fact: DataFrame) -> DataFrame:
     """Fact rows counted by region, job title and ``res``, spellings kept apart."""
     return fact.groupBy("region", "job_title", "res").agg(F.count(F.lit(1)).alias("cnt"))

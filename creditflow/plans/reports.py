@@ -174,3 +174,44 @@ SELECT CAST(load_dt AT TIME ZONE 'UTC' AS DATE) AS load_day, count(*) AS loaded_
 FROM application_fact
 GROUP BY 1
 """
+
+
+def report_region_job_spellings_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approvals and rejections by region and job title with spelling variants merged.
+
+    The region/job mart keeps every spelling apart, as stored; this report
+    merges case, white space and Unicode normal-form variants, so 'NORTHMERE',
+    ' Northmere ' and 'Northmere' count as one region.
+    """
+    return marts.region_job_counts_merged(inputs.fact(spark, data_dir))
+
+
+REGION_JOB_SPELLINGS_MERGED_SQL = """
+WITH tidy AS (
+    SELECT trim(regexp_replace(region, '[ \t\n\x0B\f\r]+', ' ', 'g')) AS region,
+           trim(regexp_replace(job_title, '[ \t\n\x0B\f\r]+', ' ', 'g')) AS job_title,
+           region AS raw_region, job_title AS raw_job, res
+    FROM application_fact),
+keyed AS (
+    SELECT *, lower(nfc_normalize(region)) AS region_key,
+           lower(nfc_normalize(job_title)) AS job_key
+    FROM tidy),
+region_names AS (
+    SELECT region_key, job_key, res, region, row_number() OVER (
+               PARTITION BY region_key, job_key, res ORDER BY count(*) DESC, region) AS rn
+    FROM keyed GROUP BY region_key, job_key, res, region),
+job_names AS (
+    SELECT region_key, job_key, res, job_title, row_number() OVER (
+               PARTITION BY region_key, job_key, res ORDER BY count(*) DESC, job_title) AS rn
+    FROM keyed GROUP BY region_key, job_key, res, job_title),
+counted AS (
+    SELECT region_key, job_key, res, count(*) AS cnt,
+           count(DISTINCT (raw_region, raw_job)) AS spellings
+    FROM keyed GROUP BY region_key, job_key, res)
+SELECT r.region, j.job_title, c.res, c.cnt, c.spellings
+FROM counted c
+JOIN region_names r ON r.region_key = c.region_key AND r.job_key = c.job_key
+    AND r.res = c.res AND r.rn = 1
+JOIN job_names j ON j.region_key = c.region_key AND j.job_key = c.job_key
+    AND j.res = c.res AND j.rn = 1
+"""
