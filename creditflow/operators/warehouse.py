@@ -21,6 +21,7 @@ Scale notes:
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -199,6 +200,13 @@ class Warehouse:
                       schemas.REGION_JOB_MART, ["region", "job_title"])
         return self.region_job_mart()
 
+    def refresh_marts(self) -> tuple[DataFrame, DataFrame]:
+        """Rebuild both marts from the fact, as two concurrent Spark jobs."""
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            monthly = pool.submit(self.refresh_monthly_mart)
+            region_job = pool.submit(self.refresh_region_job_mart)
+            return monthly.result(), region_job.result()
+
     # -- the insert-only merge --------------------------------------------
 
     def stage_candidates(self, landing: DataFrame) -> DataFrame:
@@ -249,9 +257,13 @@ class Warehouse:
             return MergeOutcome(load_time, candidates, nothing, invalid, checks, written=False)
 
         quarantine_run = f"{self.quarantine_path}/load_dt={load_time.strftime('%Y%m%dT%H%M%S%f')}"
-        invalid.select(*schemas.LANDING.fieldNames(), "problem").write.mode("append") \
-            .parquet(quarantine_run)
-        write_sorted(fact_rows(valid, load_time, shift_days, seed), self.fact_path, ["created"])
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            quarantining = pool.submit(
+                lambda: invalid.select(*schemas.LANDING.fieldNames(), "problem")
+                .write.mode("append").parquet(quarantine_run))
+            write_sorted(fact_rows(valid, load_time, shift_days, seed), self.fact_path,
+                         ["created"])
+            quarantining.result()
         stamp = F.lit(load_time).cast("timestamp")
         inserted = self.fact().where(F.col("load_dt") == stamp)
         quarantined = self.spark.read.parquet(quarantine_run)

@@ -81,8 +81,7 @@ GROUP BY 1, 2
 def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a refresh of both marts, check each mart's counts add up to the fact."""
     wh = inputs.mart_warehouse(spark, data_dir, "reconcile")
-    monthly = wh.refresh_monthly_mart()
-    region_job = wh.refresh_region_job_mart()
+    monthly, region_job = wh.refresh_marts()
     fact_rows = wh.fact().select(F.count(F.lit(1))).scalar()
     return (marts.mart_balance("monthly", monthly, fact_rows)
             .unionByName(marts.mart_balance("region_job", region_job, fact_rows)))

@@ -107,8 +107,8 @@ def load_stream_results_to_marts(spark: SparkSession, data_dir: str) -> DataFram
     landing = run_landing_join(spark, data_dir, run)
     wh = inputs.working_warehouse(spark, data_dir, "stream-to-marts")
     wh.merge(_landed(spark, landing))
-    wh.refresh_region_job_mart()
-    return wh.refresh_monthly_mart()
+    monthly, _ = wh.refresh_marts()
+    return monthly
 
 
 LOAD_STREAM_RESULTS_TO_MARTS_SQL = f"""

@@ -84,3 +84,31 @@ def test_salting_plan_is_kept_with_the_checkpoint(spark):
     empty = new_run_dir(spark, "test-salting") + "/salting"
     assert salting_plan(spark, empty, [], 16) == ([], 16)
     assert salting_plan(spark, empty, [b"x"], 16) == ([], 16)
+
+
+def test_bounded_join_over_several_batches_matches_one_batch(spark):
+    run = new_run_dir(spark, "test-bounded")
+    requests = FileTopic(spark, f"{run}/requests", "loan-requests")
+    decisions = FileTopic(spark, f"{run}/decisions", "loan-decisions")
+    # Made-up arrivals: the second files hold a request two days older than the
+    # first files' messages and a decision arriving a batch after its request.
+    batches = [
+        ([_msg("a", "N,J,1,2,3", 0, 0), _msg("b", "N,J,1,2,3", 1, 5000)],
+         [_msg("a", "1", 0, 5)]),
+        ([_msg("c", "N,J,1,2,3", 2, 5000 - 2 * 1440)],
+         [_msg("b", "0", 1, 5004), _msg("c", "1", 2, 5000 - 2 * 1440 + 9),
+          _msg("a", "1", 3, 30)]),
+    ]
+    for i, (reqs, decs) in enumerate(batches):
+        spark.createDataFrame(reqs, schemas.ENVELOPE).coalesce(1).write.mode("append") \
+            .parquet(requests.path)
+        spark.createDataFrame(decs, schemas.ENVELOPE).coalesce(1).write.mode("append") \
+            .parquet(decisions.path)
+        stream = join_decisions(requests.read_stream(max_files_per_trigger=1),
+                                decisions.read_stream(max_files_per_trigger=1),
+                                max_delay="10 minutes", lateness="5 days")
+        await_all([parquet_sink(stream, f"{run}/landing", f"{run}/ckpt")])
+    landed = spark.read.schema(schemas.LANDING).parquet(f"{run}/landing")
+    batch = join_decisions(requests.read(), decisions.read(), max_delay="10 minutes")
+    assert landed.exceptAll(batch).count() == 0 and batch.exceptAll(landed).count() == 0
+    assert sorted(r["uuid"] for r in batch.collect()) == ["a", "b", "c"]
