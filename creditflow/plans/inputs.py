@@ -13,32 +13,43 @@ from creditflow.sources.landing import read_landing_table, register_landing_tabl
 from creditflow.sources.tables import read_table, stream_table, table_path
 
 
+def _read(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    # Calendar parts and days are defined in UTC, whatever the caller's session says.
+    apply_job_settings(spark)
+    return read_table(spark, data_dir, name, schema)
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    apply_job_settings(spark)
+    return stream_table(spark, data_dir, name, schemas.ENVELOPE)
+
+
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "loan_history", schemas.HISTORY)
+    return _read(spark, data_dir, "loan_history", schemas.HISTORY)
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "loan_requests", schemas.REQUEST)
+    return _read(spark, data_dir, "loan_requests", schemas.REQUEST)
 
 
 def request_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "request_messages", schemas.ENVELOPE)
+    return _read(spark, data_dir, "request_messages", schemas.ENVELOPE)
 
 
 def decision_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "decision_messages", schemas.ENVELOPE)
+    return _read(spark, data_dir, "decision_messages", schemas.ENVELOPE)
 
 
 def request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "request_messages", schemas.ENVELOPE)
+    return _stream(spark, data_dir, "request_messages")
 
 
 def decision_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "decision_messages", schemas.ENVELOPE)
+    return _stream(spark, data_dir, "decision_messages")
 
 
 def fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "application_fact", schemas.FACT)
+    return _read(spark, data_dir, "application_fact", schemas.FACT)
 
 
 def landing_table_name(data_dir: str) -> str:
@@ -47,6 +58,7 @@ def landing_table_name(data_dir: str) -> str:
 
 def landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed rows through the external landing table, refreshed, numbers as doubles."""
+    apply_job_settings(spark)
     name = register_landing_table(spark, landing_table_name(data_dir), data_dir,
                                   file_glob="landing_rows.parquet", stored_as_float=True)
     return read_landing_table(spark, name)
@@ -54,7 +66,7 @@ def landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed rows with the types they were stored with (32-bit float numbers)."""
-    return read_table(spark, data_dir, "landing_rows", schemas.LANDING_STORED)
+    return _read(spark, data_dir, "landing_rows", schemas.LANDING_STORED)
 
 
 def working_warehouse(spark: SparkSession, data_dir: str, job: str,
