@@ -17,9 +17,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditflow.sources.versions import VersionedFolder
+
 FEATURES = ("salary", "loan_amount", "period")
 LABEL = "label"
 MIN_MEAN_F1 = 0.94
@@ -143,13 +145,15 @@ def passes_gate(mean_f1: float, min_f1: float = MIN_MEAN_F1) -> bool:
     return not math.isnan(mean_f1) and mean_f1 >= min_f1
 
 
-def publish(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+def publish(model: PipelineModel, path: str) -> str:
+    """Save ``model`` as the newest version under ``path``; earlier versions stay."""
+    versions = VersionedFolder(SparkSession.getActiveSession(), path)
+    folder = versions.new_version()
+    model.write().save(folder)
+    return versions.commit(folder)
 
 
 def load_published(path: str) -> PipelineModel | None:
-    """The model saved at ``path``, or None when none has been published there."""
-    try:
-        return PipelineModel.load(path)
-    except Exception:  # nothing published at this path yet
-        return None
+    """The newest model published under ``path``, or None when there is none."""
+    current = VersionedFolder(SparkSession.getActiveSession(), path).current()
+    return None if current is None else PipelineModel.load(current)

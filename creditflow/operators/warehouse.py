@@ -14,8 +14,9 @@ Scale notes:
   broadcast of the candidate ids instead. Above the limit the join shuffles.
 * Writes are ranged and sorted on ``created`` so each file covers a narrow
   time span and Parquet statistics prune reads by time.
-* Replacing a table's contents goes through a staged copy, so a failure while
-  computing the new contents never leaves the table empty.
+* Replacing a table's contents writes a new version folder and then switches
+  to it, so a failure while computing the new contents never leaves the table
+  empty, and no file is deleted.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from creditflow.operators.contract import candidate_problem, check_candidates
 from creditflow.operators.dedupe import latest_per_key
 from creditflow.operators.marts import monthly_counts, region_job_counts
 from creditflow.operators.shapes import conform_types, project_applications
+from creditflow.sources.landing import declare_external_table
+from creditflow.sources.versions import VersionedFolder
 
 # Candidate id sets up to this many rows are broadcast to filter the fact.
 DEFAULT_BROADCAST_LIMIT = 2_000_000
@@ -90,84 +93,94 @@ class MergeOutcome:
 
 
 class Warehouse:
-    """Folders of the fact, the two marts and the quarantine under ``root``."""
+    """The fact, the two marts and the quarantine under ``root``.
+
+    The fact and each mart are versioned folders (see
+    :class:`~creditflow.sources.versions.VersionedFolder`): loads append to
+    the current fact version, and replacing a table's contents writes a new
+    version and then switches to it, so a failed rebuild never leaves a table
+    empty and nothing is deleted.
+    """
 
     def __init__(self, spark: SparkSession, root: str,
                  broadcast_limit: int = DEFAULT_BROADCAST_LIMIT, fact_path: str | None = None):
-        """``fact_path`` points the fact elsewhere, e.g. at a read-only snapshot
-        that only feeds mart refreshes; by default it lives under ``root``."""
+        """``fact_path`` reads the fact from a fixed folder instead, e.g. a read-only
+        snapshot that only feeds mart refreshes."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.broadcast_limit = broadcast_limit
-        self.fact_path = fact_path or f"{self.root}/fact"
-        self._own_fact = fact_path is None
-        self.monthly_path = f"{self.root}/monthly_mart"
-        self.region_job_path = f"{self.root}/region_job_mart"
+        self._fixed_fact = fact_path
+        self._fact = VersionedFolder(spark, f"{self.root}/fact")
+        self._monthly = VersionedFolder(spark, f"{self.root}/monthly_mart")
+        self._region_job = VersionedFolder(spark, f"{self.root}/region_job_mart")
         self.quarantine_path = f"{self.root}/quarantine"
         self.staging_root = f"{self.root}/_staging"
         self._runs = 0
 
     # -- set-up and reads -------------------------------------------------
 
-    def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.parquet(path).inputFiles()
-        except Exception:  # the folder does not exist yet
-            return False
-        return True
+    @property
+    def fact_path(self) -> str | None:
+        """The folder the fact is read from and appended to (its current version)."""
+        return self._fixed_fact or self._fact.current()
 
     def create(self) -> "Warehouse":
-        """Create an empty fact when none exists yet; existing data is kept.
+        """Start an empty fact when none exists yet; existing data is kept.
 
         The marts come into being with their first refresh.
         """
-        if self._own_fact and not self._exists(self.fact_path):
-            self.spark.createDataFrame([], schemas.FACT).write.mode("append") \
-                .parquet(self.fact_path)
+        if self._fixed_fact is None and self._fact.current() is None:
+            folder = self._fact.new_version()
+            self.spark.createDataFrame([], schemas.FACT).write.parquet(folder)
+            self._fact.commit(folder)
         return self
 
     def load_fact(self, rows: DataFrame) -> DataFrame:
         """Initial load of a warehouse without a fact yet: one sorted write of ``rows``."""
-        if self._exists(self.fact_path):
+        if self.fact_path is not None:
             raise ValueError(f"{self.fact_path} already holds a fact; use replace_fact")
-        write_sorted(project_applications(rows, schemas.FACT), self.fact_path, ["created"],
-                     mode="errorifexists")
-        return self.fact()
+        return self.replace_fact(rows)
 
     def register(self, namespace: str, reset: bool = False,
                  landing_folder: str | None = None) -> dict[str, str]:
         """Declare the tables in the session catalog as ``<namespace>.fact`` and so on.
 
-        Every table is external (declared over its folder), so ``reset`` drops
-        the declarations and the namespace and declares them afresh without
-        touching data. ``landing_folder`` adds ``<namespace>.landing`` over a
-        stream join's landing folder. Parquet tables do not enforce the
-        declared contract; loads check it themselves.
+        Every table is external, declared over its current version folder, so
+        ``reset`` replaces the declarations without touching data; register
+        with ``reset`` again after a replacement.
+        ``landing_folder`` adds ``<namespace>.landing`` over a stream join's
+        landing folder. Parquet tables do not enforce the declared contract;
+        loads check it themselves. Marts not yet built are left out.
         """
         tables = {"fact": (self.fact_path, schemas.FACT),
-                  "monthly_mart": (self.monthly_path, schemas.MONTHLY_MART),
-                  "region_job_mart": (self.region_job_path, schemas.REGION_JOB_MART)}
+                  "monthly_mart": (self._monthly.current(), schemas.MONTHLY_MART),
+                  "region_job_mart": (self._region_job.current(), schemas.REGION_JOB_MART)}
         if landing_folder:
             tables["landing"] = (landing_folder, schemas.LANDING)
-        if reset:
-            for name in tables:
-                self.spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
-            self.spark.sql(f"DROP NAMESPACE IF EXISTS {namespace}")
+        tables = {name: spec for name, spec in tables.items() if spec[0]}
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} "
                        f"LOCATION '{self.root}/_catalog/{namespace}'")
         for name, (path, schema) in tables.items():
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{name} "
-                           f"({schemas.ddl(schema)}) USING parquet LOCATION '{path}'")
+            definition = f"({schemas.ddl(schema)}) USING parquet LOCATION '{path}'"
+            if reset:
+                declare_external_table(self.spark, f"{namespace}.{name}", definition)
+            else:
+                self.spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{name} {definition}")
         return {name: f"{namespace}.{name}" for name in tables}
 
+    def _read(self, folder: str | None, schema) -> DataFrame:
+        if folder is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(folder)
+
     def fact(self) -> DataFrame:
-        return self.spark.read.schema(schemas.FACT).parquet(self.fact_path)
+        return self._read(self.fact_path, schemas.FACT)
 
     def monthly_mart(self) -> DataFrame:
-        return self.spark.read.schema(schemas.MONTHLY_MART).parquet(self.monthly_path)
+        return self._read(self._monthly.current(), schemas.MONTHLY_MART)
 
     def region_job_mart(self) -> DataFrame:
-        return self.spark.read.schema(schemas.REGION_JOB_MART).parquet(self.region_job_path)
+        return self._read(self._region_job.current(), schemas.REGION_JOB_MART)
 
     def _staging(self, name: str) -> str:
         self._runs += 1
@@ -176,28 +189,27 @@ class Warehouse:
 
     # -- replacing contents ----------------------------------------------
 
-    def _replace(self, df: DataFrame, path: str, schema, sort_by: list[str]) -> None:
-        staged = self._staging("replace")
-        df.write.parquet(staged)
-        write_sorted(self.spark.read.schema(schema).parquet(staged), path, sort_by,
-                     mode="overwrite")
+    @staticmethod
+    def _replace(df: DataFrame, versions: VersionedFolder, sort_by: list[str]) -> str:
+        folder = versions.new_version()
+        write_sorted(df, folder, sort_by, mode="errorifexists")
+        return versions.commit(folder)
 
     def replace_fact(self, rows: DataFrame) -> DataFrame:
         """Replace the fact's contents with ``rows``, stored sorted by ``created``."""
-        self._replace(project_applications(rows, schemas.FACT), self.fact_path,
-                      schemas.FACT, ["created"])
+        if self._fixed_fact is not None:
+            raise ValueError("this warehouse reads a fixed fact and cannot replace it")
+        self._replace(project_applications(rows, schemas.FACT), self._fact, ["created"])
         return self.fact()
 
     def refresh_monthly_mart(self) -> DataFrame:
         """Rebuild the monthly mart from the whole fact, stored by year and month."""
-        self._replace(monthly_counts(self.fact()), self.monthly_path, schemas.MONTHLY_MART,
-                      ["c_year", "c_month"])
+        self._replace(monthly_counts(self.fact()), self._monthly, ["c_year", "c_month"])
         return self.monthly_mart()
 
     def refresh_region_job_mart(self) -> DataFrame:
         """Rebuild the region/job mart from the whole fact, stored by region and job."""
-        self._replace(region_job_counts(self.fact()), self.region_job_path,
-                      schemas.REGION_JOB_MART, ["region", "job_title"])
+        self._replace(region_job_counts(self.fact()), self._region_job, ["region", "job_title"])
         return self.region_job_mart()
 
     def refresh_marts(self) -> tuple[DataFrame, DataFrame]:
@@ -256,6 +268,9 @@ class Warehouse:
             nothing = fact_rows(valid, load_time).limit(0)
             return MergeOutcome(load_time, candidates, nothing, invalid, checks, written=False)
 
+        if self._fixed_fact is not None:
+            raise ValueError("this warehouse reads a fixed fact and cannot load into it")
+        self.create()
         quarantine_run = f"{self.quarantine_path}/load_dt={load_time.strftime('%Y%m%dT%H%M%S%f')}"
         with ThreadPoolExecutor(max_workers=2) as pool:
             quarantining = pool.submit(

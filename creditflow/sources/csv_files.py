@@ -34,9 +34,14 @@ _READ_TEXT = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a headed CSV folder of ``df``."""
-    df.write.mode("overwrite").options(header="true", **_KEEP_TEXT).csv(path)
+def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write a headed CSV folder of ``df`` at ``path``.
+
+    An existing folder is an error unless ``replace`` is set; set it only for
+    a folder the caller made itself.
+    """
+    mode = "overwrite" if replace else "errorifexists"
+    df.write.mode(mode).options(header="true", **_KEEP_TEXT).csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType = REQUEST) -> DataFrame:

@@ -24,12 +24,25 @@ def register_landing_table(spark: SparkSession, name: str, folder: str,
     """
     schema = LANDING_STORED if stored_as_float else LANDING
     options = f"OPTIONS (pathGlobFilter '{file_glob}') " if file_glob else ""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({ddl(schema)}) USING parquet {options}"
-              f"LOCATION '{folder.rstrip('/')}'")
+    declare_external_table(spark, name, f"({ddl(schema)}) USING parquet {options}"
+                                        f"LOCATION '{folder.rstrip('/')}'")
     return name
 
 
+def declare_external_table(spark: SparkSession, name: str, definition: str) -> None:
+    """``CREATE TABLE name definition``, replacing an earlier external declaration.
+
+    Dropping an external table removes only its catalog entry. A managed
+    table of that name (whose drop would delete data) is left alone and is
+    an error.
+    """
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table; not replacing it")
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} {definition}")
+
+
 def read_landing_table(spark: SparkSession, name: str) -> DataFrame:
     """Refresh, then read every committed landed row with numbers as doubles."""
     spark.sql(f"REFRESH TABLE {name}")

@@ -48,12 +48,23 @@ def start_dedupe(messages: DataFrame, out_dir: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     """Append the de-duplicated stream to ``out_dir``, one folder per micro-batch.
 
-    A replayed batch overwrites its own folder with the same rows, so the
-    output never holds a message twice.
+    A batch replayed after its folder was committed (it holds the writer's
+    ``_SUCCESS`` marker) is not written again, so the output never holds a
+    message twice; nothing is overwritten or deleted.
     """
+    spark = messages.sparkSession
+
+    def committed(folder: str) -> bool:
+        try:
+            spark.read.text(f"{folder}/_SUCCESS")
+        except Exception:  # no marker: this batch has not been written yet
+            return False
+        return True
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        first_seen(batch).write.mode("overwrite").parquet(f"{out_dir}/batch={epoch}")
+        folder = f"{out_dir}/batch={epoch}"
+        if not committed(folder):
+            first_seen(batch).write.mode("append").parquet(folder)
 
     writer = (copy_groups(messages).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(write_batch))

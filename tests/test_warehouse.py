@@ -147,7 +147,7 @@ def test_landing_table_skips_files_the_sink_never_committed(scenario):
 
 def test_every_stored_fact_file_is_sorted_by_creation_time(spark, sf001):
     reports.rewrite_fact_sorted(spark, sf001)
-    folders = sorted(glob.glob(f"{work_root(spark)}/runs/rewrite-fact-*/warehouse/fact"))
+    folders = sorted(glob.glob(f"{work_root(spark)}/runs/rewrite-fact-*/warehouse/fact/v*"))
     files = glob.glob(f"{folders[-1]}/*.parquet")
     assert files
     for path in files:
