@@ -7,12 +7,15 @@
     python -m creditflow.streaming dedupe      --requests T --output PATH --checkpoint PATH
     python -m creditflow.streaming merge       --requests T --decisions T --warehouse PATH
                                                --checkpoint PATH
+    python -m creditflow.streaming publish     --requests T --request-file CSV
+                                               [--fraction 0.001] [--seed N]
 
 A topic ``T`` is ``kafka://HOST:PORT/TOPIC`` (needs Spark's Kafka connector
 package) or the path of a Parquet topic folder. The landing and merge jobs
 profile the request topic for hot ids before their first start and keep the
 result with the checkpoint. Restarting with the same checkpoint resumes from
-the last committed batch.
+the last committed batch. ``publish`` is one producer round: it samples the
+request file and appends the sampled applications to the request topic.
 """
 
 from __future__ import annotations
@@ -20,9 +23,12 @@ from __future__ import annotations
 import argparse
 
 from creditflow.operators.joins import hot_keys
+from creditflow.operators.messages import encode_requests
 from creditflow.operators.model import load_published
+from creditflow.operators.sampling import sample_rows
 from creditflow.operators.warehouse import Warehouse
 from creditflow.session import build_session
+from creditflow.sources.csv_files import read_csv_typed
 from creditflow.sources.topics import FileTopic, KafkaTopic
 from creditflow.streaming.dedupe import start_dedupe
 from creditflow.streaming.landing_join import start_landing_join
@@ -42,7 +48,7 @@ def topic(spark, spec: str, name: str):
 def main() -> None:
     parser = argparse.ArgumentParser(prog="python -m creditflow.streaming", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", choices=["scorer", "landing", "dedupe", "merge"])
+    parser.add_argument("job", choices=["scorer", "landing", "dedupe", "merge", "publish"])
     parser.add_argument("--requests", required=True)
     parser.add_argument("--decisions")
     parser.add_argument("--model")
@@ -50,7 +56,10 @@ def main() -> None:
     parser.add_argument("--quarantine")
     parser.add_argument("--output")
     parser.add_argument("--warehouse")
-    parser.add_argument("--checkpoint", required=True)
+    parser.add_argument("--checkpoint")
+    parser.add_argument("--request-file", help="headed CSV request file to publish from")
+    parser.add_argument("--fraction", type=float, default=0.001)
+    parser.add_argument("--seed", type=int, default=0)
     parser.add_argument("--once", action="store_true", help="process what is there, then stop")
     parser.add_argument("--master")
     parser.add_argument("--conf", action="append", default=[], help="KEY=VALUE Spark setting")
@@ -60,6 +69,12 @@ def main() -> None:
                           dict(item.split("=", 1) for item in args.conf))
     requests = topic(spark, args.requests, "loan-requests")
     once = args.once
+    if args.job == "publish":
+        rows = sample_rows(read_csv_typed(spark, args.request_file), args.fraction, args.seed)
+        requests.append(encode_requests(rows))
+        return
+    if not args.checkpoint:
+        parser.error("--checkpoint is required for streaming jobs")
     if args.job == "scorer":
         model = load_published(args.model)
         if model is None:
