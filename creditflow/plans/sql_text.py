@@ -1,4 +1,4 @@
-"""Text pieces shared by the DuckDB reference queries beside the jobs."""
+"""Text pieces shared by the DuckDB expected-result queries beside the jobs."""
 
 from __future__ import annotations
 

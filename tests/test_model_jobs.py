@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked by their laws and against brute force."""
+"""Jobs without expected-result SQL, checked by their laws and against brute force."""
 
 from pyspark.sql import functions as F
 
