@@ -219,6 +219,30 @@ class Warehouse:
             region_job = pool.submit(self.refresh_region_job_mart)
             return monthly.result(), region_job.result()
 
+    def add_to_marts(self, inserted: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Bring both marts up to date with newly inserted fact rows.
+
+        The fact is insert-only, so each mart's new contents are its current
+        counts plus the counts of ``inserted``: work in proportion to the load,
+        not to the fact. A mart never built before is rebuilt from the fact
+        (which already holds ``inserted``).
+        """
+        results = []
+        for versions, counts, keys, rebuild in (
+                (self._monthly, monthly_counts, ["c_year", "c_month", "res"],
+                 self.refresh_monthly_mart),
+                (self._region_job, region_job_counts, ["region", "job_title", "res"],
+                 self.refresh_region_job_mart)):
+            if versions.current() is None:
+                results.append(rebuild())
+                continue
+            current = self.spark.read.parquet(versions.current())
+            combined = (current.unionByName(counts(inserted))
+                        .groupBy(*keys).agg(F.sum("cnt").cast("bigint").alias("cnt")))
+            self._replace(combined, versions, keys[:2])
+            results.append(self.spark.read.parquet(versions.current()))
+        return results[0], results[1]
+
     # -- the insert-only merge --------------------------------------------
 
     def stage_candidates(self, landing: DataFrame) -> DataFrame:

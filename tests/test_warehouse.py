@@ -166,3 +166,18 @@ def test_register_declares_external_tables_and_resets(spark, sf001):
     again = wh.register("credit_test", reset=True)
     assert spark.table(again["monthly_mart"]).count() == wh.monthly_mart().count()
     assert wh.fact().count() > 0
+
+
+def test_marts_kept_current_by_loads_equal_a_full_rebuild(spark, sf001):
+    from creditflow.plans import inputs
+
+    wh = inputs.working_warehouse(spark, sf001, "test-incremental")
+    wh.refresh_marts()
+    landing = inputs.landing(spark, sf001)
+    outcome = wh.merge(landing)
+    monthly, region_job = wh.add_to_marts(outcome.inserted)
+    kept = {tuple(r) for r in monthly.collect()}, {tuple(r) for r in region_job.collect()}
+    rebuilt_monthly, rebuilt_region_job = wh.refresh_marts()
+    assert kept[0] == {tuple(r) for r in rebuilt_monthly.collect()}
+    assert kept[1] == {tuple(r) for r in rebuilt_region_job.collect()}
+    assert outcome.inserted.count() > 0
