@@ -177,7 +177,7 @@ EXPORT_HISTORY_CSV_SQL = "SELECT * FROM loan_history"
 
 
 def publish_request_sample(spark: SparkSession, data_dir: str, fraction: float = 0.001,
-                           seed: int = 7) -> DataFrame:
+                           seed: int = 42) -> DataFrame:
     """One producer round: sample the request file, encode, append to the request topic."""
     rows = with_file_position(spark.read.schema(schemas.REQUEST)
                               .parquet(table_path(data_dir, "loan_requests")))
