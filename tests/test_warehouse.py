@@ -181,3 +181,31 @@ def test_marts_kept_current_by_loads_equal_a_full_rebuild(spark, sf001):
     assert kept[0] == {tuple(r) for r in rebuilt_monthly.collect()}
     assert kept[1] == {tuple(r) for r in rebuilt_region_job.collect()}
     assert outcome.inserted.count() > 0
+
+
+def test_incremental_landing_merge_reads_only_new_files(spark):
+    from creditflow.streaming.merge import start_landing_merge
+
+    run = new_run_dir(spark, "test-incremental-merge")
+    wh = Warehouse(spark, f"{run}/warehouse").create()
+    early = dt.datetime(2020, 1, 1, tzinfo=UTC)
+    late = dt.datetime(2020, 3, 1, tzinfo=UTC)
+    first = [("a", early, "North", "Engineer", 1.0, 2.0, 12.0, "1"),
+             ("b", early, "South", "Analyst", 1.0, 2.0, 12.0, "0")]
+    second = [("a", late, "West", "Engineer", 1.0, 2.0, 12.0, "0"),
+              ("c", late, "East", "Analyst", 1.0, 2.0, 24.0, "1")]
+
+    def land_and_merge(rows):
+        spark.createDataFrame(rows, schemas.LANDING).coalesce(1).write.mode("append") \
+            .parquet(f"{run}/landing")
+        landed = spark.readStream.schema(schemas.LANDING).parquet(f"{run}/landing")
+        await_all([start_landing_merge(landed, wh, f"{run}/checkpoint")])
+
+    land_and_merge(first)
+    assert sorted(r["uuid"] for r in wh.fact().collect()) == ["a", "b"]
+    land_and_merge(second)
+    fact = {r["uuid"]: r for r in wh.fact().collect()}
+    assert sorted(fact) == ["a", "b", "c"]
+    assert fact["a"]["region"] == "North" and fact["a"]["res"] == "POS"
+    months = {tuple(r) for r in wh.monthly_mart().collect()}
+    assert months == {(2020, 1, "POS", 1), (2020, 1, "NEG", 1), (2020, 3, "POS", 1)}
