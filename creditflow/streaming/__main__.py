@@ -7,6 +7,7 @@
     python -m creditflow.streaming dedupe      --requests T --output PATH --checkpoint PATH
     python -m creditflow.streaming merge       --requests T --decisions T --warehouse PATH
                                                --checkpoint PATH
+    python -m creditflow.streaming load        --landing PATH --warehouse PATH --checkpoint PATH
     python -m creditflow.streaming publish     --requests T --request-file CSV
                                                [--fraction 0.001] [--seed N]
 
@@ -14,7 +15,8 @@ A topic ``T`` is ``kafka://HOST:PORT/TOPIC`` (needs Spark's Kafka connector
 package) or the path of a Parquet topic folder. The landing and merge jobs
 profile the request topic for hot ids before their first start and keep the
 result with the checkpoint. Restarting with the same checkpoint resumes from
-the last committed batch. ``publish`` is one producer round: it samples the
+the last committed batch. ``load`` merges newly committed landing files into
+the warehouse's fact and keeps its marts current. ``publish`` is one producer round: it samples the
 request file and appends the sampled applications to the request topic.
 """
 
@@ -27,12 +29,13 @@ from creditflow.operators.messages import encode_requests
 from creditflow.operators.model import load_published
 from creditflow.operators.sampling import sample_rows
 from creditflow.operators.warehouse import Warehouse
+from creditflow.schemas import LANDING
 from creditflow.session import build_session
 from creditflow.sources.csv_files import read_csv_typed
 from creditflow.sources.topics import FileTopic, KafkaTopic
 from creditflow.streaming.dedupe import start_dedupe
 from creditflow.streaming.landing_join import start_landing_join
-from creditflow.streaming.merge import start_stream_merge
+from creditflow.streaming.merge import start_landing_merge, start_stream_merge
 from creditflow.streaming.scoring import start_scorer
 from creditflow.streaming.sinks import await_all
 
@@ -48,8 +51,9 @@ def topic(spark, spec: str, name: str):
 def main() -> None:
     parser = argparse.ArgumentParser(prog="python -m creditflow.streaming", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", choices=["scorer", "landing", "dedupe", "merge", "publish"])
-    parser.add_argument("--requests", required=True)
+    parser.add_argument("job", choices=["scorer", "landing", "dedupe", "merge", "load",
+                                        "publish"])
+    parser.add_argument("--requests")
     parser.add_argument("--decisions")
     parser.add_argument("--model")
     parser.add_argument("--landing")
@@ -67,8 +71,17 @@ def main() -> None:
 
     spark = build_session(args.master, "creditflow-stream",
                           dict(item.split("=", 1) for item in args.conf))
-    requests = topic(spark, args.requests, "loan-requests")
     once = args.once
+    if args.job == "load":
+        if not (args.landing and args.warehouse and args.checkpoint):
+            parser.error("load needs --landing, --warehouse and --checkpoint")
+        landed = spark.readStream.schema(LANDING).parquet(args.landing)
+        warehouse = Warehouse(spark, args.warehouse).create()
+        await_all([start_landing_merge(landed, warehouse, args.checkpoint, available_now=once)])
+        return
+    if not args.requests:
+        parser.error("--requests is required")
+    requests = topic(spark, args.requests, "loan-requests")
     if args.job == "publish":
         rows = sample_rows(read_csv_typed(spark, args.request_file), args.fraction, args.seed)
         requests.append(encode_requests(rows))
