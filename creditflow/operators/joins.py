@@ -12,8 +12,8 @@ application's requests, its join state and its k * m output rows spread over
 many tasks.
 
 Given the hot keys (see :func:`hot_keys`, a bounded top-k profile of the
-topic), only those are salted, over ``hot_buckets`` salts (by default the
-shuffle partition count), and every other key joins unsalted with no
+topic), only those are salted, over ``hot_buckets`` salts (by default one per
+core of the cluster), and every other key joins unsalted with no
 repeated decisions. Without a hot-key list every key gets ``salt_buckets``
 salts, which needs no profile but repeats every decision.
 """
@@ -83,8 +83,7 @@ def join_decisions(request_messages: DataFrame, decision_messages: DataFrame,
         decisions = decisions.withWatermark("decided", lateness)
 
     if hot is not None:
-        spread = hot_buckets or int(
-            request_messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = hot_buckets or request_messages.sparkSession.sparkContext.defaultParallelism
         r_salts = (F.when(F.col("key").isin(*hot), F.lit(spread)).otherwise(F.lit(1))
                    if hot else F.lit(1))
         d_salts = (F.when(F.col("d_key").isin(*hot), F.lit(spread)).otherwise(F.lit(1))
@@ -121,7 +120,7 @@ def salting_plan(spark, folder: str, hot: list[bytes] | None,
     try:
         rows = spark.read.parquet(folder).collect()
     except Exception:  # first start: nothing stored yet
-        buckets = hot_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = hot_buckets or spark.sparkContext.defaultParallelism
         spark.createDataFrame([(k, buckets) for k in hot] or [(None, buckets)],
                               "key binary, buckets int").coalesce(1).write.parquet(folder)
         return hot, buckets

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditflow.operators.indexing import with_row_index
 from creditflow.schemas import ENVELOPE
+from creditflow.streaming.sinks import start_query
 
 
 class FileTopic:
@@ -84,7 +85,7 @@ class FileTopic:
             .foreachBatch(write_batch)
         if available_now:
             writer = writer.trigger(availableNow=True)
-        return writer.start()
+        return start_query(writer, messages.sparkSession)
 
 
 class KafkaTopic:
@@ -119,4 +120,4 @@ class KafkaTopic:
                   .option("checkpointLocation", checkpoint))
         if available_now:
             writer = writer.trigger(availableNow=True)
-        return writer.start()
+        return start_query(writer, messages.sparkSession)

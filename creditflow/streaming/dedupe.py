@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditflow.schemas import ENVELOPE
+from creditflow.streaming.sinks import start_query
 
 COPY_KEY = ["key", "value", "timestamp"]
 
@@ -70,7 +71,7 @@ def start_dedupe(messages: DataFrame, out_dir: str, checkpoint: str,
               .option("checkpointLocation", checkpoint).foreachBatch(write_batch))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_query(writer, spark)
 
 
 def read_deduped(spark, out_dir: str) -> DataFrame:
