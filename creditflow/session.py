@@ -42,7 +42,11 @@ def build_session(master: str | None = None, app_name: str = "creditflow",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    settings = {**DEFAULT_CONF, **(conf or {})}
+    if _CHECKPOINT_KEY in settings and "spark.sql.warehouse.dir" not in settings:
+        # Keep the catalog's own folder in the shared work folder, not the launch directory.
+        settings["spark.sql.warehouse.dir"] = settings[_CHECKPOINT_KEY].rstrip("/") + "/catalog"
+    for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_job_settings(spark)
