@@ -8,7 +8,7 @@ four operations: batch read, stream read, batch append and stream append.
 
 A file topic has a single writer. Each appended batch gets partitions from a
 hash of the key (so one key always goes to one partition) and offsets that
-continue after the largest offset already stored, found from Parquet footers.
+continue where the previous append stopped, as recorded in a small log.
 """
 
 from __future__ import annotations
@@ -41,7 +41,19 @@ class FileTopic:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return reader.load(self.path)
 
+    @property
+    def _offset_log(self) -> str:
+        # A hidden folder: topic reads and file streams skip names starting with "_".
+        return f"{self.path}/_offsets"
+
     def _next_offset(self) -> int:
+        """The first offset of the next batch, from the small log each append keeps."""
+        try:
+            logged = self.spark.read.parquet(self._offset_log).agg(F.max("next_offset")).first()[0]
+        except Exception:  # no append has logged yet
+            logged = None
+        if logged is not None:
+            return int(logged)
         try:
             latest = self.read().agg(F.max("offset")).first()[0]
         except Exception:  # no file yet: the topic starts at offset 0
@@ -61,9 +73,16 @@ class FileTopic:
             F.col("timestamp").cast("timestamp").alias("timestamp"))
 
     def append(self, messages: DataFrame, timestamp: Column | None = None) -> None:
-        """Append key/value rows as one batch of messages."""
-        self.envelope(messages, timestamp, self._next_offset()).write.mode("append") \
-            .parquet(self.path)
+        """Append key/value rows as one batch of messages.
+
+        The next free offset is read from a one-row-per-append log rather than
+        from every stored message, so an append costs in proportion to its batch.
+        """
+        first = self._next_offset()
+        count = messages.count()
+        self.envelope(messages, timestamp, first).write.mode("append").parquet(self.path)
+        (self.spark.createDataFrame([(first + count,)], "next_offset bigint")
+         .coalesce(1).write.mode("append").parquet(self._offset_log))
 
     def append_stream(self, messages: DataFrame, checkpoint: str,
                       timestamp: Column | None = None, available_now: bool = True) -> StreamingQuery:

@@ -209,3 +209,18 @@ def test_incremental_landing_merge_reads_only_new_files(spark):
     assert fact["a"]["region"] == "North" and fact["a"]["res"] == "POS"
     months = {tuple(r) for r in wh.monthly_mart().collect()}
     assert months == {(2020, 1, "POS", 1), (2020, 1, "NEG", 1), (2020, 3, "POS", 1)}
+
+
+def test_replacements_keep_earlier_versions(spark, sf0001):
+    from creditflow.plans import inputs
+
+    wh = inputs.working_warehouse(spark, sf0001, "test-versions")
+    first = wh.fact_path
+    first_rows = spark.read.parquet(first).count()
+    wh.replace_fact(wh.fact().limit(5))
+    assert wh.fact_path != first and wh.fact().count() == 5
+    assert spark.read.parquet(first).count() == first_rows
+    wh.refresh_monthly_mart()
+    wh.refresh_monthly_mart()
+    marts = glob.glob(f"{wh.root}/monthly_mart/v*")
+    assert len(marts) == 2 and all(glob.glob(f"{m}/*.parquet") for m in marts)
