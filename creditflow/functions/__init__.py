@@ -1,0 +1,2 @@
+"""Column expressions: the affordability rule, result codes, the payload codec,
+seeded hashing and the creation-time shift."""
