@@ -227,6 +227,8 @@ class Warehouse:
         not to the fact. A mart never built before is rebuilt from the fact
         (which already holds ``inserted``).
         """
+        if inserted.isEmpty():
+            return self.monthly_mart(), self.region_job_mart()
         results = []
         for versions, counts, keys, rebuild in (
                 (self._monthly, monthly_counts, ["c_year", "c_month", "res"],

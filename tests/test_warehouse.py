@@ -224,3 +224,5 @@ def test_replacements_keep_earlier_versions(spark, sf0001):
     wh.refresh_monthly_mart()
     marts = glob.glob(f"{wh.root}/monthly_mart/v*")
     assert len(marts) == 2 and all(glob.glob(f"{m}/*.parquet") for m in marts)
+    wh.add_to_marts(wh.fact().limit(0))
+    assert len(glob.glob(f"{wh.root}/monthly_mart/v*")) == 2
