@@ -112,3 +112,12 @@ def test_bounded_join_over_several_batches_matches_one_batch(spark):
     batch = join_decisions(requests.read(), decisions.read(), max_delay="10 minutes")
     assert landed.exceptAll(batch).count() == 0 and batch.exceptAll(landed).count() == 0
     assert sorted(r["uuid"] for r in batch.collect()) == ["a", "b", "c"]
+
+
+def test_hot_key_profile_is_bounded(spark):
+    # Made-up topic: 300 keys with equal shares, all above the hot threshold.
+    rows = [_msg(f"k{i % 300}", "N,J,1,2,3", i, 0) for i in range(3000)]
+    requests = spark.createDataFrame(rows, schemas.ENVELOPE)
+    hot = hot_keys(requests, min_share=0.001, limit=100)
+    assert len(hot) == 100 and len(set(hot)) == 100
+    assert hot == sorted(hot)
