@@ -79,8 +79,13 @@ class FileTopic:
         from every stored message, so an append costs in proportion to its batch.
         """
         first = self._next_offset()
-        count = messages.count()
-        self.envelope(messages, timestamp, first).write.mode("append").parquet(self.path)
+        # Counting, numbering and writing read the batch three times; keep it once.
+        messages.persist()
+        try:
+            count = messages.count()
+            self.envelope(messages, timestamp, first).write.mode("append").parquet(self.path)
+        finally:
+            messages.unpersist()
         (self.spark.createDataFrame([(first + count,)], "next_offset bigint")
          .coalesce(1).write.mode("append").parquet(self._offset_log))
 
@@ -93,12 +98,7 @@ class FileTopic:
         """
 
         def write_batch(batch: DataFrame, _epoch: int) -> None:
-            # Numbering offsets reads the batch twice; keep it instead of recomputing it.
-            batch.persist()
-            try:
-                self.append(batch, timestamp)
-            finally:
-                batch.unpersist()
+            self.append(batch, timestamp)
 
         writer = messages.writeStream.option("checkpointLocation", checkpoint) \
             .foreachBatch(write_batch)
