@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.llm import exact_dedup, packing, sharding
+from creditflow.llm import byte_bpe, exact_dedup, language_id, packing, sharding
+from creditflow.llm import token_counts as unigram
+from creditflow.llm.staging import prepare
 from creditflow.sources.tables import read_table
 
 
@@ -39,3 +41,30 @@ def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     shards = sharding.assign_shards(docs, size, 24, [F.col("doc_id"), _unsigned_crc32(F.col("text")).alias("text_crc32")])
     return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def byte_level_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text encoded to byte-level tokens and decoded again, as digests."""
+    docs = read_table(spark, data_dir, "documents")
+    prepare(docs)
+    coded = byte_bpe.round_trip(F.col("text"), _tokenizer("byte_bpe_50k.tiktoken"))
+    return docs.select("doc_id", coded.alias("coded")).select("doc_id", "coded.*")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    docs = read_table(spark, data_dir, "documents")
+    prepare(docs)
+    counts = unigram.count_tokens(F.col("text"), _tokenizer("piece_bpe_32k.model"))
+    return docs.select("doc_id", counts.alias("counts")).select("doc_id", "counts.*")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    model = language_id.train(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.identify(F.col("text"), model).alias("found"))
+    spans = F.transform("found.spans", lambda s: F.concat_ws(":", s["lang"], s["first"], s["end"]))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score",
+                        F.array_join(spans, ",").alias("word_spans"))
