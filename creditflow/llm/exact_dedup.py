@@ -15,15 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.llm.staging import prepare, staged
+from creditflow.llm.staging import PLACE, prepare, staged, with_place
 from creditflow.session import new_run_dir
 
 WHITE_SPACE = "\t\n\x0b\f\r "
-_PLACE = ["file", "row"]
 
 
 def without_white_space(text: Column) -> Column:
@@ -38,23 +36,6 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def with_place(docs: DataFrame) -> DataFrame:
-    """``docs`` as struct ``doc`` with the file and row that hold each document.
-
-    Documents that don't come straight from files are written to the shared work
-    area first, which gives them a place.
-    """
-    def placed(df: DataFrame) -> DataFrame:
-        return df.select(F.struct(*[df[c] for c in df.columns]).alias("doc"),
-                         F.col("_metadata.file_path").alias("file"),
-                         F.col("_metadata.row_index").alias("row"))
-
-    try:
-        return placed(docs)
-    except AnalysisException:
-        return placed(staged(docs, "documents"))
-
-
 def register(fingerprints: DataFrame) -> DataFrame:
     """The keyed state after streaming every fingerprint through it.
 
@@ -78,7 +59,7 @@ def register(fingerprints: DataFrame) -> DataFrame:
 def _keeper() -> Column:
     """Of equal texts the longest original stays, then the smallest id, then the first row."""
     return F.min(F.struct((-F.col("n_points")).alias("size_order"),
-                          F.col("doc_id").isNull().alias("no_id"), "doc_id", *_PLACE)).alias("keeper")
+                          F.col("doc_id").isNull().alias("no_id"), "doc_id", *PLACE)).alias("keeper")
 
 
 def find_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
@@ -95,20 +76,20 @@ def find_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     original = F.coalesce(F.col("doc")[text].cast("string"), F.lit(""))
     squeezed = without_white_space(F.col("doc")[text])
     fingerprints = placed.select(F.col("doc")[doc_id].alias("doc_id"), digest(squeezed).alias("digest"),
-                                 F.length(original).alias("n_points"), *_PLACE)
+                                 F.length(original).alias("n_points"), *PLACE)
     fingerprints = staged(fingerprints, "fingerprints")
     registry = staged(register(fingerprints), "dedup-registry")
 
     repeated = registry.where("copies > 1").select("digest", "keeper")
-    texts = placed.select(squeezed.alias("bytes"), *_PLACE).withColumn("digest", digest(F.col("bytes")))
+    texts = placed.select(squeezed.alias("bytes"), *PLACE).withColumn("digest", digest(F.col("bytes")))
     hits = staged(texts.join(repeated, "digest"), "dedup-hits")
     is_keeper = (F.col("file") == F.col("keeper.file")) & (F.col("row") == F.col("keeper.row"))
     contents = hits.where(is_keeper).select("digest", F.col("bytes").alias("kept_bytes"))
     differing = staged(hits.where(~is_keeper).join(contents, "digest")
-                       .where("bytes <> kept_bytes").select("digest", "bytes", *_PLACE), "dedup-differing")
+                       .where("bytes <> kept_bytes").select("digest", "bytes", *PLACE), "dedup-differing")
 
     columns = ["doc_id", F.col("keeper.doc_id").alias("keep_id"), F.col("copies").alias("group_size"),
-               is_keeper.alias("kept"), "digest", *_PLACE]
+               is_keeper.alias("kept"), "digest", *PLACE]
     if differing.isEmpty():
         return fingerprints.join(registry, "digest").select(*columns)
     return _regroup(fingerprints, registry, differing).select(*columns)
@@ -116,17 +97,17 @@ def find_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
 def _regroup(fingerprints: DataFrame, registry: DataFrame, differing: DataFrame) -> DataFrame:
     """Groups when some texts share a digest with a different text."""
-    strays = fingerprints.join(differing.drop("digest"), _PLACE)
+    strays = fingerprints.join(differing.drop("digest"), PLACE)
     groups = strays.groupBy("digest", "bytes").agg(_keeper(), F.count("*").alias("copies"))
     strays = strays.join(groups, ["digest", "bytes"]).drop("bytes")
     fewer = differing.groupBy("digest").agg(F.count("*").alias("strayed"))
     registry = (registry.join(fewer, "digest", "left")
                 .withColumn("copies", F.col("copies") - F.coalesce("strayed", F.lit(0))).drop("strayed"))
-    same = fingerprints.join(differing.select(*_PLACE), _PLACE, "left_anti").join(registry, "digest")
+    same = fingerprints.join(differing.select(*PLACE), PLACE, "left_anti").join(registry, "digest")
     return same.unionByName(strays)
 
 
 def drop_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``docs`` without the copies that ``find_duplicates`` marks."""
-    copies = staged(find_duplicates(docs, text, doc_id).where("not kept").select(*_PLACE), "copies")
-    return with_place(docs).join(copies, _PLACE, "left_anti").select("doc.*")
+    copies = staged(find_duplicates(docs, text, doc_id).where("not kept").select(*PLACE), "copies")
+    return with_place(docs).join(copies, PLACE, "left_anti").select("doc.*")

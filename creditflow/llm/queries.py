@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.llm import byte_bpe, exact_dedup, language_id, packing, sharding
+from creditflow.llm import byte_bpe, exact_dedup, language_id, packing, quality, secret_scan, sharding, url_rules
 from creditflow.llm import token_counts as unigram
 from creditflow.llm.staging import prepare
 from creditflow.sources.tables import read_table
@@ -68,3 +68,45 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     spans = F.transform("found.spans", lambda s: F.concat_ws(":", s["lang"], s["first"], s["end"]))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score",
                         F.array_join(spans, ",").alias("word_spans"))
+
+
+# Host with its subdomains, and the start of the path.
+SITE_RULES = [
+    url_rules.site_rule("org/", "allow"), url_rules.site_rule("example.org/es/", "block"),
+    url_rules.site_rule("example.org/en/1", "block"), url_rules.site_rule("com/fr/", "allow"),
+    url_rules.site_rule("com/de/", "block"),
+]
+# Words that name unwanted sites where no site rule decides.
+WORD_RULES = [url_rules.word_rule(word, "block") for word in
+              ["spam", "adult", "casino", "porn", "xxx", "warez", "torrent", "phishing", "malware"]]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    rules = url_rules.rule_table(spark, SITE_RULES + WORD_RULES)
+    return url_rules.judge(read_table(spark, data_dir, "pages"), rules, ["page_id"])
+
+
+def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of secrets in every document, with counts and digests of those found by form alone."""
+    kinds = [part.kind for part in secret_scan.PARTS]
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"), ["doc_id"])
+    names = F.array(*map(F.lit, kinds))
+    by_form = F.filter("spans", lambda s: s["kind"] < 3)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    def number(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kinds[kind]}")
+
+    return found.select("doc_id", number(0), number(1), number(2), F.sha2(listed(by_form), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, quality and verdict of every document."""
+    found = quality.assess(read_table(spark, data_dir, "documents"), ["doc_id"])
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        failed.alias("base_failed"), (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditflow.session import apply_job_settings, new_run_dir
 
 # Rows per Arrow batch handed to Python: documents can be long, so a batch of the
 # default size could fill a worker's memory.
 ARROW_ROWS = "500"
+# Columns that tell where a document lies.
+PLACE = ["file", "row"]
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -27,3 +31,20 @@ def prepare(df: DataFrame) -> None:
     spark = df.sparkSession
     apply_job_settings(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_ROWS)
+
+
+def with_place(docs: DataFrame) -> DataFrame:
+    """``docs`` as struct ``doc`` with the file and row that hold each document.
+
+    Documents that don't come straight from files are written to the shared work
+    area first, which gives them a place.
+    """
+    def placed(df: DataFrame) -> DataFrame:
+        return df.select(F.struct(*[df[c] for c in df.columns]).alias("doc"),
+                         F.col("_metadata.file_path").alias("file"),
+                         F.col("_metadata.row_index").alias("row"))
+
+    try:
+        return placed(docs)
+    except AnalysisException:
+        return placed(staged(docs, "documents"))
