@@ -2,7 +2,7 @@
 
 Simple rules on a document's counts each vote good or bad, or abstain. No single
 rule decides. Expectation-maximisation over the votes of the whole corpus
-estimates how often each rule is right, without labels, and a document is kept by
+estimates how accurate each rule's votes are, without labels, and a document is kept by
 its posterior probability of being good.
 
 Documents with the same votes are alike to the model, so it is fitted on the
@@ -37,6 +37,7 @@ RULES = [
     Rule("word_length", "word_chars between 3 * n_words and 9 * n_words",
          "word_chars < 2 * n_words or word_chars > 12 * n_words"),
     Rule("symbols", "100 * n_symbols <= 2 * n_words", "10 * n_symbols > n_words"),
+    Rule("marks", "4 * n_marks <= n_words", "10 * n_marks > 4 * n_words"),
     Rule("lines", "10 * n_dup_lines <= n_lines", "10 * n_dup_lines > 3 * n_lines"),
     Rule("repetition", "10 * n_repeat_words <= n_words", "10 * n_repeat_words > 3 * n_words"),
     Rule("capitals", "10 * n_capitals <= word_chars", "10 * n_capitals > 3 * word_chars"),
@@ -45,10 +46,31 @@ RULES = [
 
 
 class VoteModel(NamedTuple):
-    """Share of good documents, and for each rule how often its vote is right."""
+    """Share of good documents, and for each rule the shares of its votes (bad, none, good).
+
+    A rule's accuracy differs between good and bad documents: most rules pass many
+    bad documents, but hardly ever vote against a good one.
+    """
 
     prior: float
-    accuracy: dict[str, float]
+    on_good: dict[str, tuple[float, ...]]
+    on_bad: dict[str, tuple[float, ...]]
+
+    def weight(self, rule: str, vote: int) -> float:
+        """What a vote adds to the log odds of being good."""
+        return math.log(self.on_good[rule][vote + 1] / self.on_bad[rule][vote + 1])
+
+    def posterior(self, votes: dict[str, int]) -> float:
+        logit = log_odds(self.prior) + sum(self.weight(rule, vote) for rule, vote in votes.items())
+        return 1 / (1 + math.exp(-logit))
+
+
+# Where the estimation starts, and what it keeps to where a vote is too rare to tell.
+START_ON_GOOD, START_ON_BAD = (0.01, 0.09, 0.9), (0.3, 0.1, 0.6)
+
+
+def log_odds(share: float) -> float:
+    return math.log(share / (1 - share))
 
 
 def with_counts(docs: DataFrame, columns: list[str], text: str = "text") -> DataFrame:
@@ -72,6 +94,7 @@ def with_counts(docs: DataFrame, columns: list[str], text: str = "text") -> Data
         F.when(F.size(F.array_distinct("windows")) == F.size("windows"), F.lit(0))
         .otherwise(_repeated_words(F.col("windows"))).cast("long").alias("n_repeat_words"),
         F.size("lines").cast("long").alias("n_lines"),
+        F.regexp_count("body", F.lit(r"[^\p{L}\x20\x09-\x0D]+")).cast("long").alias("n_marks"),
         F.regexp_count("body", F.lit("[A-Z]")).cast("long").alias("n_capitals"),
         F.regexp_count("body", F.lit("[.!?]")).cast("long").alias("n_stops"))
 
@@ -106,46 +129,52 @@ def votes(rules: list[Rule]) -> list[Column]:
 
 
 def fit(counted: DataFrame, rules: list[Rule], rounds: int = 50) -> VoteModel:
-    """Estimate the rules' accuracies from the votes of all documents.
+    """Estimate from the votes of all documents how far each rule's votes can be trusted.
 
-    Rules are taken to be right more often than wrong, which tells good from bad.
+    A vote against a document never counts for it, which tells good from bad.
     """
     names = [r.name for r in rules]
-    patterns = [(tuple(row[n] for n in names), row["n"]) for row in  # at most 3 ** len(rules) rows
+    patterns = [({name: row[name] for name in names}, row["n"]) for row in  # at most 3 ** len(rules) rows
                 counted.select(*votes(rules)).groupBy(*names).agg(F.count("*").alias("n")).collect()]
-    model = VoteModel(0.8, dict.fromkeys(names, 0.8))
     total = sum(n for _, n in patterns)
+    model = VoteModel(0.9, dict.fromkeys(names, START_ON_GOOD), dict.fromkeys(names, START_ON_BAD))
     for _ in range(rounds if total else 0):
-        good = [n * posterior(model, pattern) for pattern, n in patterns]
-        accuracy = {}
-        for k, name in enumerate(names):
-            cast = sum(n for pattern, n in patterns if pattern[k])
-            right = sum(g if pattern[k] > 0 else n - g for (pattern, n), g in zip(patterns, good) if pattern[k])
-            accuracy[name] = min(0.99, max(0.55, (right + 8) / (cast + 10)))
-        model = VoteModel(min(0.99, max(0.5, sum(good) / total)), accuracy)
+        good = [(pattern, n * model.posterior(pattern)) for pattern, n in patterns]
+        bad = [(pattern, n - g) for (pattern, n), (_, g) in zip(patterns, good)]
+        on_good = {name: _shares(name, good, START_ON_GOOD) for name in names}
+        on_bad = {name: _shares(name, bad, START_ON_BAD) for name in names}
+        for name in names:
+            if on_bad[name][0] < on_good[name][0]:
+                on_bad[name] = on_good[name]
+        model = VoteModel(min(0.99, max(0.5, sum(g for _, g in good) / total)), on_good, on_bad)
     return model
 
 
-def weight(share: float) -> float:
-    return math.log(share / (1 - share))
-
-
-def posterior(model: VoteModel, pattern: tuple[int, ...]) -> float:
-    logit = weight(model.prior) + sum(v * weight(a) for v, a in zip(pattern, model.accuracy.values()))
-    return 1 / (1 + math.exp(-logit))
+def _shares(rule: str, weighted: list[tuple[dict[str, int], float]], start: tuple[float, ...]) -> tuple[float, ...]:
+    """Shares of a rule's votes, where ``start`` weighs as much as ten documents."""
+    cast = [10 * share for share in start]
+    for pattern, weight in weighted:
+        cast[pattern[rule] + 1] += weight
+    return tuple(n / sum(cast) for n in cast)
 
 
 def quality(model: VoteModel, rules: list[Rule]) -> Column:
     """Posterior probability that a document is good, from its counts."""
-    logit = F.lit(weight(model.prior))
+    logit = F.lit(log_odds(model.prior))
     for vote, rule in zip(votes(rules), rules):
-        logit = logit + vote * F.lit(weight(model.accuracy[rule.name]))
+        weights = F.array(*[F.lit(model.weight(rule.name, v)) for v in (-1, 0, 1)])
+        logit = logit + F.get(weights, vote + 1)
     return 1 / (1 + F.exp(-logit))
 
 
-def assess(docs: DataFrame, columns: list[str], rules: list[Rule] = RULES, text: str = "text") -> DataFrame:
-    """``columns`` of every row with its counts and ``quality``, the probability of being good."""
+def assess(docs: DataFrame, columns: list[str], rules: list[Rule] = RULES, text: str = "text",
+           hopeless: str = "false") -> DataFrame:
+    """``columns`` of every row with its counts and ``quality``, the probability of being good.
+
+    Documents that meet the condition ``hopeless`` get their quality like all others,
+    but the model doesn't learn from them: it would only learn to find them again.
+    """
     prepare(docs)
     counted = staged(with_counts(docs, columns, text), "quality-counts")
-    model = fit(counted, rules)
+    model = fit(counted.where(~F.expr(hopeless)), rules)
     return counted.withColumn("quality", quality(model, rules)).select("given.*", *counted.columns[1:], "quality")

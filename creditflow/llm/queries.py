@@ -104,9 +104,13 @@ def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                         listed(F.col("spans")).alias("spans"))
 
 
+# Too short, or mostly repeated: such documents go whatever their quality is.
+HOPELESS = "n_words < 50 or 100 * n_repeat_words > 50 * n_words"
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, quality and verdict of every document."""
-    found = quality.assess(read_table(spark, data_dir, "documents"), ["doc_id"])
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    found = quality.assess(read_table(spark, data_dir, "documents"), ["doc_id"], hopeless=HOPELESS)
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                        failed.alias("base_failed"), (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality")
+                        F.expr(HOPELESS).alias("base_failed"),
+                        (~F.expr(HOPELESS) & (F.col("quality") >= 0.5)).alias("kept"), "quality")
