@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.llm import byte_bpe, exact_dedup, language_id, packing, quality, secret_scan, sharding, url_rules
+from creditflow.llm import (byte_bpe, exact_dedup, language_id, ngram_join, packing, quality, secret_scan, sharding,
+                             url_rules)
 from creditflow.llm import token_counts as unigram
 from creditflow.llm.staging import prepare
 from creditflow.sources.tables import read_table
@@ -114,3 +115,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         F.expr(HOPELESS).alias("base_failed"),
                         (~F.expr(HOPELESS) & (F.col("quality") >= 0.5)).alias("kept"), "quality")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the component of those that share 85 % of their four-word shingles."""
+    found = ngram_join.find_similar(read_table(spark, data_dir, "documents"), words=4, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id")
