@@ -6,11 +6,12 @@ the groups in whose union it lies. A document looks its shingles up there, which
 bounds its overlap with every member of a group at once, and only groups that may
 hold a partner are opened and compared exactly.
 
-Only the rarest shingles of a set take part: two sets of the asked similarity share
-at least ``SHARED`` of their first ones in any common order. Shingles that many
-documents hold come last in that order, so shared passages bring few groups
-together. An opened group reports a spanning tree of the links found in it, which
-connects the same documents as all links do.
+Only the leading shingles of a set take part: two sets of the asked similarity share
+at least ``SHARED`` of their first ones in any common order. The order starts with
+the rarest, so a passage that many documents share brings few of them together. The
+larger set of a pair asks and the smaller one is asked, which needs about half as
+many shingles in the matrix. An opened group reports a spanning tree of the links
+found in it, which connects the same documents as all links do.
 """
 
 from __future__ import annotations
@@ -31,9 +32,9 @@ from creditflow.llm.staging import PLACE, prepare, staged, with_place
 SHARED = 2
 # Expected members of a large group, and queries that one task compares with it.
 GROUP_SIZE = 256
-# Shingles in more than this share of the documents come last. There are at most
-# (mean set size / COMMON_SHARE) of them, whatever the number of documents.
-COMMON_SHARE = 0.0005
+# The most frequent shingles, at most this many, are ordered by frequency behind all
+# others; they travel to every task at 16 bytes each.
+LISTED_SHINGLES = 1_000_000
 # Shingles counted together before the rare ones are dropped.
 COUNTED_AT_ONCE = 2_000_000
 
@@ -44,14 +45,14 @@ def needed_overlap(size: int, percent: int) -> int:
 
 
 def common_shingles(bodies: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles in many of ``bodies`` (column ``body``, UTF-8), sorted, and their counts.
+    """The most frequent shingles of ``bodies`` (column ``body``, UTF-8), sorted, and their counts.
 
-    Every document is counted. Each batch drops what is rare in it, so a count can be
-    too low by ``COMMON_SHARE`` of the documents; that changes only the order.
+    Every document is counted, but a batch drops shingles that it holds only once, so
+    counts of rare ones are too low. That changes the order, not the result.
     """
     def frequent(held: list[np.ndarray]) -> pa.RecordBatch:
         shingles, counts = np.unique(np.concatenate(held), return_counts=True)
-        often = counts >= max(2, COMMON_SHARE * len(held))
+        often = counts > 1
         return pa.record_batch([pa.array(shingles[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,16 +67,24 @@ def common_shingles(bodies: DataFrame, words: int) -> tuple[np.ndarray, np.ndarr
         if held:
             yield frequent(held)
 
-    least = max(2.0, COMMON_SHARE * bodies.count())
-    found = (bodies.mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= least).toArrow())
+    counted = staged(bodies.mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n")),
+                     "repeated-shingles")
+    # Shingles for each frequency up to the limit: far fewer rows than shingles.
+    frequencies = counted.groupBy(F.least("n", F.lit(LISTED_SHINGLES)).alias("n")).agg(F.count("*").alias("shingles"))
+    listed, least = 0, None
+    for row in frequencies.orderBy(F.desc("n")).collect():
+        listed += row["shingles"]
+        if listed > LISTED_SHINGLES:
+            break
+        least = row["n"]
+    found = counted.where(F.col("n") >= least if least else F.lit(False)).toArrow()
     shingles = found["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(shingles)
     return shingles[order], found["n"].to_numpy()[order]
 
 
 def describe(body: Column, words: int, percent: int, common: tuple[np.ndarray, np.ndarray]) -> Column:
-    """Struct of set size, digest, signature (similar sets often share it) and leading shingles."""
+    """Struct of set size, digest, signature (its most frequent shingle) and leading shingles."""
     shingles, counts = common
     fields = [("size", pa.int64()), ("digest", pa.binary()), ("signature", pa.int64()),
               ("leading", pa.list_(pa.int64()))]
@@ -91,7 +100,7 @@ def describe(body: Column, words: int, percent: int, common: tuple[np.ndarray, n
         overlap = needed_overlap(len(own), percent)
         leading = own[np.argsort(how_common, kind="stable")[:len(own) - overlap + min(SHARED, overlap)]]
         return {"size": len(own), "digest": xxhash.xxh3_128_digest(own.tobytes()),
-                "signature": int(own[0].view(np.int64)), "leading": leading.view(np.int64)}
+                "signature": int(own[how_common.argmax()].view(np.int64)), "leading": leading.view(np.int64)}
 
     @F.arrow_udf("struct<size: bigint, digest: binary, signature: bigint, leading: array<bigint>>")
     def described(texts: pa.Array) -> pa.Array:
@@ -100,17 +109,32 @@ def describe(body: Column, words: int, percent: int, common: tuple[np.ndarray, n
     return described(body)
 
 
-def candidate_groups(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a ``digest`` and a ``group_id`` other than its own that may hold a partner."""
-    tokens = classes.select("digest", "group_id", "size", F.explode("leading").alias("token")).repartition("token")
-    matrix = (tokens.groupBy("token", "group_id").agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
-              .withColumnRenamed("group_id", "other"))
-    bounded = (F.col("other") < F.col("group_id")) \
-        & (F.col("smallest") * percent <= F.col("size") * 100) & (F.col("largest") * 100 >= F.col("size") * percent)
-    shared = tokens.join(matrix, "token").where(bounded).groupBy("digest", "other").agg(
+def shared_tokens(classes: DataFrame, percent: int) -> DataFrame:
+    """Leading shingles that several classes hold, of the classes that hold enough of them for a partner."""
+    tokens = classes.select("number", "group_id", "size", F.posexplode("leading").alias("position", "token"))
+    held = tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
+    tokens = staged(tokens.join(held, "token").drop("holders"), "shared-shingles")
+    enough = tokens.groupBy("number").agg(F.count("*").alias("n"), F.first("size").alias("size"))
+    enough = enough.where(F.col("n") >= _least_shared(percent)).select("number")
+    return staged(tokens.join(enough, "number"), "matching-shingles")
+
+
+def _least_shared(percent: int) -> Column:
+    return F.expr(f"least({SHARED}, ceil(size * {percent} / 100))")
+
+
+def candidate_groups(tokens: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a ``number`` and a ``group_id`` that may hold a partner of at most its size."""
+    # Of a partner that isn't larger, the overlap is a larger share.
+    asked = tokens.where(F.expr(f"position < size - ceil(size * {2 * percent} / {100 + percent}) + {SHARED}"))
+    matrix = (asked.groupBy("token", F.col("group_id").alias("other"))
+              .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"), F.min("number").alias("holder"), F.max("number").alias("last_holder")))
+    # A class in its own group needs another holder than itself.
+    may_match = (((F.col("holder") != F.col("number")) | (F.col("last_holder") != F.col("number")))
+                 & (F.col("smallest") <= F.col("size")) & (F.col("largest") * 100 >= F.col("size") * percent))
+    shared = tokens.join(matrix, "token").where(may_match).groupBy("number", "other").agg(
         F.count("*").alias("shared"), F.first("size").alias("size"))
-    least = F.expr(f"least({SHARED}, ceil(ceil(size * {percent} / 100) * {percent} / 100))")
-    return shared.where(F.col("shared") >= least).select("digest", F.col("other").alias("group_id"))
+    return shared.where(F.col("shared") >= _least_shared(percent)).select("number", F.col("other").alias("group_id"))
 
 
 def spanning_links(members: list[np.ndarray], others: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -150,23 +174,22 @@ def spanning_links(members: list[np.ndarray], others: list[np.ndarray], percent:
 
 def similar_links(placed: DataFrame, classes: DataFrame, text: str, words: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between digests that connect all similar classes."""
-    asking = staged(candidate_groups(classes, percent), "candidate-groups")
-    sizes = classes.groupBy("group_id").agg(F.count("*").alias("members"))
-    askers = asking.groupBy("group_id").agg(F.count("*").alias("asking"))
+    tokens = shared_tokens(classes, percent)
+    asking = staged(candidate_groups(tokens, percent), "candidate-groups")
     # A group is compared in parts: each has all its members and a share of those that ask.
-    opened = (sizes.join(askers, "group_id", "left").where("members > 1 or asking > 0")
-              .select("group_id", F.expr(f"greatest(1, ceil(coalesce(asking, 0) / {GROUP_SIZE}))").alias("parts")))
-    opened = staged(opened, "opened-groups")
-    members = (classes.join(opened, "group_id")
+    opened = staged(asking.groupBy("group_id").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("parts")), "opened-groups")
+    members = (tokens.select("number", "group_id").distinct().join(opened, "group_id")
                .select("group_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
-                       "digest", F.lit(True).alias("is_member")))
+                       "number", F.lit(True).alias("is_member")))
     others = asking.join(opened, "group_id").select(
-        "group_id", F.pmod(F.xxhash64("digest"), "parts").alias("part"), "digest", F.lit(False).alias("is_member"))
-    compared = staged(members.union(others), "compared")
+        "group_id", F.pmod(F.xxhash64("number"), "parts").alias("part"), "number", F.lit(False).alias("is_member"))
+    compared = staged(members.union(others).groupBy("group_id", "part", "number")
+                      .agg(F.max("is_member").alias("is_member")), "compared")
 
-    where = staged(classes.join(compared.select("digest").distinct(), "digest").select("digest", *PLACE), "compared-places")
+    where = staged(classes.join(compared.select("number").distinct(), "number").select("number", "digest", *PLACE),
+                   "compared-places")
     body = F.coalesce(F.col("doc")[text].cast("binary"), F.lit(b""))
-    bodies = staged(placed.join(where, PLACE).select("digest", body.alias("body")), "compared-texts")
+    bodies = staged(placed.join(where, PLACE).select("number", "digest", body.alias("body")), "compared-texts")
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.sort_by([("is_member", "descending"), ("digest", "ascending")])
@@ -176,7 +199,7 @@ def similar_links(placed: DataFrame, classes: DataFrame, text: str, words: int,
         return pa.table([pa.array([digests[i] for i, _ in links], pa.binary()),
                          pa.array([digests[j] for _, j in links], pa.binary())], ["a", "b"])
 
-    return compared.join(bodies, "digest").groupBy("group_id", "part").applyInArrow(compare, "a binary, b binary")
+    return compared.join(bodies, "number").groupBy("group_id", "part").applyInArrow(compare, "a binary, b binary")
 
 
 def find_similar(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text",
@@ -200,7 +223,7 @@ def find_similar(docs: DataFrame, words: int = 5, percent: int = 80, text: str =
 
     classes = (sets.where("size > 0").groupBy("digest")
                .agg(F.min(F.struct(*PLACE, "size", "signature", "leading")).alias("first")).select("digest", "first.*"))
-    classes = staged(classes, "shingle-classes")
+    classes = staged(classes.withColumn("number", F.monotonically_increasing_id()), "shingle-classes")
     large = staged(classes.groupBy("signature").agg(F.count("*").alias("n")).where(F.col("n") > GROUP_SIZE), "large-groups")
     part = F.pmod(F.xxhash64("digest"), F.ceil(F.coalesce("n", F.lit(1)) / GROUP_SIZE))
     classes = classes.join(large, "signature", "left").withColumn("group_id", F.xxhash64("signature", part)).drop("n")
