@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 # Splits text before encoding; pieces are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces and pairs whose results a worker remembers, at about 200 bytes each.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 # Above every rank: a merge that doesn't happen.
 NEVER = 1 << 62
 # In place of a token: none fits, and the text's end.

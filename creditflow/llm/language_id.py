@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -38,7 +39,7 @@ SCRIPT_SHARE = 0.01
 # Score of a word for a language that isn't written in the word's script.
 OUT_OF_SCRIPT = -50.0
 # Words whose scores a worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 
 _scorers: dict[str, WordScorer] = {}
 
@@ -119,30 +120,38 @@ class WordScorer(dict):
 
     def __init__(self, model: LanguageModel):
         self.model = model
+        self.grams = {gram: i for i, gram in enumerate(model.gram_scores, 1)}
+        self.gram_scores = np.array([model.unseen, *model.gram_scores.values()])
+        # A row for each script, and a first one for scripts that no language is written in.
+        self.scripts = {name: i for i, name in enumerate(model.scripts, 1)}
+        self.written_in = np.array([[False] * len(model.languages), *model.scripts.values()])
         self.reset()
 
     def reset(self) -> None:
         self.clear()
-        self.scores = np.zeros((1024, len(self.model.languages)))
-        self.letters = np.zeros(1024)
-
-    def __missing__(self, word: str) -> int:
-        row = len(self)
-        if row == len(self.scores):
-            self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-            self.letters = np.concatenate([self.letters, np.zeros_like(self.letters)])
-        grams = trigrams(word)
-        if len(grams[0]) == 3:  # else the word has no letter
-            known, unseen = self.model.gram_scores, self.model.unseen
-            score = [sum(column) for column in zip(*[known.get(gram, unseen) for gram in grams])]
-            script = "Latin" if word.isascii() else script_of(next(filter(str.isalpha, word)))
-            candidates = self.model.scripts.get(script, ())
-            if any(candidates):
-                top = max(s for s, possible in zip(score, candidates) if possible)
-                self.scores[row] = [s - top if possible else OUT_OF_SCRIPT for s, possible in zip(score, candidates)]
-            self.letters[row] = len(grams)
-        self[word] = row
-        return row
+        self.scores = np.zeros((0, len(self.model.languages)))
+        self.letters = np.zeros(0)
+
+    def learn(self, words: list[str]) -> None:
+        """Score new ``words`` together."""
+        self.update(zip(words, range(len(self), len(self) + len(words))))
+        grams = [trigrams(word) for word in words]
+        counts = np.fromiter(map(len, grams), np.int64, len(words))
+        ids = np.fromiter(map(self.grams.get, chain.from_iterable(grams), repeat(0)), np.int64)
+        scores = np.add.reduceat(self.gram_scores[ids], np.cumsum(counts) - counts)
+        written = self.written_in[[self.scripts.get(_script(word), 0) for word in words]]
+        known = written.any(axis=1)
+        top = np.max(scores, axis=1, where=written, initial=-np.inf)
+        top[~known] = 0
+        scores = np.where(written, scores - top[:, None], OUT_OF_SCRIPT)
+        has_letters = np.fromiter((len(g[0]) == 3 for g in grams), bool, len(words))
+        scores[~(known & has_letters)] = 0
+        self.scores = np.concatenate([self.scores, scores])
+        self.letters = np.concatenate([self.letters, np.where(has_letters, counts, 0)])
+
+
+def _script(word: str) -> str:
+    return "Latin" if word.isascii() else script_of(next(filter(str.isalpha, word), " "))
 
 
 def label_words(scores: np.ndarray, penalty: float) -> np.ndarray:
@@ -166,13 +175,13 @@ def label_words(scores: np.ndarray, penalty: float) -> np.ndarray:
     return np.array(path[::-1])
 
 
-def identify_text(text: str, scorer: WordScorer, penalty: float) -> dict:
-    """Language, score and spans (first word, word after the last, language) of one text."""
-    if len(scorer) > REMEMBERED_WORDS:
-        scorer.reset()
-    rows = np.fromiter(map(scorer.__getitem__, text.split()), np.int64)
+def identify_text(words: list[str], scorer: WordScorer, penalty: float) -> dict:
+    """Language, score and spans (first word, word after the last, language) of a text's words."""
+    if not scorer.model.languages:
+        return {"lang": UNDETERMINED, "score": 0.0, "spans": []}
+    rows = np.fromiter(map(scorer.__getitem__, words), np.int64, len(words))
     letters = scorer.letters[rows]
-    if not letters.any() or not scorer.model.languages:
+    if not letters.any():
         return {"lang": UNDETERMINED, "score": 0.0, "spans": []}
     labels = label_words(scorer.scores[rows], penalty)
     cuts = [0, *(np.flatnonzero(np.diff(labels)) + 1).tolist(), len(labels)]
@@ -198,6 +207,12 @@ def identify(text: Column, model: LanguageModel, penalty: float = 25.0) -> Colum
             _scorers.clear()  # one model at a time
             _scorers[model.version] = WordScorer(model)
         scorer = _scorers[model.version]
-        return pa.array([identify_text(t or "", scorer, penalty) for t in texts.to_pylist()], result)
+        split = [(text or "").split() for text in texts.to_pylist()]
+        if len(scorer) > REMEMBERED_WORDS:
+            scorer.reset()
+        new = list({word for words in split for word in words if word not in scorer})
+        if new and model.languages:
+            scorer.learn(new)
+        return pa.array([identify_text(words, scorer, penalty) for words in split], result)
 
     return languages(text.cast("string"))

@@ -12,9 +12,11 @@ then number the pieces of each length and look their places up in the plan.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections import defaultdict
 from typing import NamedTuple
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,12 @@ from pyspark.sql import functions as F
 from creditflow.llm.staging import prepare, staged
 
 # Words whose ids a worker remembers; at about 200 bytes each.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 350_000
+
+# Byte-level vocabularies write each byte as a character: printable ones as they are in
+# Latin-1, the others as the characters from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 _tokenizers: dict[str, WordIds] = {}
 
@@ -41,6 +48,7 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         split = [text.split() for text in texts]
@@ -51,23 +59,49 @@ class WordIds(dict):
 
     def learn(self, words: set[bytes]) -> None:
         """Encode ``words``; those that differ in ASCII case or a final dot or comma share the work."""
-        stems = {word: self._stem(word) for word in words}
-        new = list({stem for stem in stems.values() if stem not in self} | {b".", b","})
-        for start in range(0, len(new), 20_000):
-            part = new[start:start + 20_000]
+        others = {b".", b","}
+        ended = []
+        for word in words:
+            stem = self._stem(word)
+            if stem not in self and stem not in others:
+                ids = self._merge_only(stem)
+                if ids is None:
+                    others.add(stem)
+                else:
+                    self[stem] = ids
+            if stem is not word:
+                ended.append((word, stem))
+        rest = list(others)
+        for start in range(0, len(rest), 20_000):
+            part = rest[start:start + 20_000]
             encoded = self.tokenizer.encode_batch_fast([stem.decode("utf-8", "replace") for stem in part],
                                                        add_special_tokens=False)
-            self.update((stem, np.array(e.ids, "<u4").tobytes()) for stem, e in zip(part, encoded))
-        for word, stem in stems.items():
-            ended = len(stem) < len(word)
-            self[word] = self[stem] + self[word[-1:]] if ended else self[stem]
+            self.update((stem, _packed(e.ids)) for stem, e in zip(part, encoded))
+        for word, stem in ended:
+            self[word] = self[stem] + self[word[-1:]] if len(stem) < len(word) else self[stem]
+
+    def _merge_only(self, stem: bytes) -> bytes | None:
+        """Ids of a word with nothing to normalise or split, where only the merges are left to do."""
+        if stem.isalpha():  # ASCII letters, which ``_stem`` has put in lower case
+            return _packed([token.id for token in self.model.tokenize(stem.decode())])
+        letters = stem.decode("utf-8", "replace")
+        if letters.isalpha() and letters == letters.lower() and is_normalized("NFC", letters):
+            as_characters = stem.decode("latin-1").translate(BYTE_CHARACTERS)
+            return _packed([token.id for token in self.model.tokenize(as_characters)])
+        return None
 
     @staticmethod
     def _stem(word: bytes) -> bytes:
         if word[-1:] in (b".", b",") and word[-2:-1].isalpha():
             word = word[:-1]
         # Special tokens are case-sensitive, so what could become one stays as it is.
-        return word.lower() if word.isascii() and b"<|" not in word else word
+        if word.isascii() and not word.islower() and b"<|" not in word:
+            word = word.lower()
+        return word
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def word_ids(path: str) -> WordIds:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 # Stands for the white space before a word, as in the vocabulary's pieces.
 WORD_START = "▁"
 # Words whose counts a worker remembers, at about 150 bytes each.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 
 _counters: dict[str, WordCounts] = {}
 
