@@ -18,7 +18,9 @@ NUMBER_COLUMNS = ("salary", "loan_amount", "period")
 
 def _finite(c: str) -> Column:
     value = F.col(c).cast("double")
-    return ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+    # The fact stores the period as an integer; a larger one has no finite value there.
+    return finite & (F.abs(value) < F.lit(2.0 ** 31 - 0.5)) if c == "period" else finite
 
 
 def candidate_rules() -> dict[str, Column]:

@@ -20,10 +20,13 @@ salts, which needs no profile but repeats every decision.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.operators.messages import valid_request_fields
+from creditflow.sources.presence import if_present
 
 DEFAULT_SALT_BUCKETS = 8
 # Keys holding at least this share of the request messages count as hot.
@@ -33,14 +36,17 @@ HOT_KEY_LIMIT = 100
 
 
 def hot_keys(request_messages: DataFrame, min_share: float = HOT_KEY_MIN_SHARE,
-             limit: int = HOT_KEY_LIMIT) -> list[bytes]:
+             limit: int = HOT_KEY_LIMIT) -> list[bytes] | None:
     """The most frequent request keys holding at least ``min_share`` of all messages.
 
     A two-stage count per key, then a top-``limit`` selection: at most
-    ``limit`` keys reach the driver, whatever the data size.
+    ``limit`` keys reach the driver, whatever the data size. An empty topic tells
+    nothing about its keys and gives None, so that all keys are salted evenly.
     """
     keyed = request_messages.where(F.col("key").isNotNull())
     total = keyed.select(F.count(F.lit(1))).scalar()
+    if keyed.isEmpty():
+        return None
     counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     top = (counts.where(F.col("n") >= F.lit(min_share) * total)
            .orderBy(F.desc("n"), F.asc("key")).limit(limit))
@@ -105,24 +111,24 @@ def join_decisions(request_messages: DataFrame, decision_messages: DataFrame,
                          *(["decided"] if keep_decided else []))
 
 
-def salting_plan(spark, folder: str, hot: list[bytes] | None,
+def salting_plan(spark, folder: str, hot: Callable[[], list[bytes] | None] | list[bytes] | None,
                  hot_buckets: int | None = None) -> tuple[list[bytes] | None, int | None]:
     """The hot keys and salt count a stream keeps for the life of its checkpoint.
 
     The first start stores ``hot`` and ``hot_buckets`` in ``folder``; later
     starts read them back and ignore new values, because join state already
     holds requests salted the old way and a decision must meet them under the
-    same salts. With ``hot`` None nothing is stored and every key is salted
-    uniformly.
+    same salts. ``hot`` may be a function, which then runs at the first start only.
+    With ``hot`` None every key is salted uniformly, for good.
     """
-    if hot is None:
-        return None, None
-    try:
-        rows = spark.read.parquet(folder).collect()
-    except Exception:  # first start: nothing stored yet
-        buckets = hot_buckets or spark.sparkContext.defaultParallelism
-        spark.createDataFrame([(k, buckets) for k in hot] or [(None, buckets)],
-                              "key binary, buckets int").coalesce(1).write.parquet(folder)
+    stored = if_present(lambda: spark.read.schema("key binary, buckets int").parquet(folder))
+    rows = stored.collect() if stored is not None else []
+    if not rows:  # first start
+        hot = hot() if callable(hot) else hot
+        buckets = None if hot is None else hot_buckets or spark.sparkContext.defaultParallelism
+        spark.createDataFrame([(k, buckets) for k in hot or []] or [(None, buckets)],
+                              "key binary, buckets int").coalesce(1).write.mode("append").parquet(folder)
         return hot, buckets
-    keys = [bytes(r["key"]) for r in rows if r["key"] is not None]
-    return keys, rows[0]["buckets"]
+    if rows[0]["buckets"] is None:
+        return None, None
+    return [bytes(r["key"]) for r in rows if r["key"] is not None], rows[0]["buckets"]

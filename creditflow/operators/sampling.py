@@ -3,8 +3,7 @@
 Each row's draw is a hash of a salt, a seed and columns that identify the
 row, so the same seed and rows give the same result on any cluster and in any
 task layout, with no shuffle. Rows that should draw separately even when
-their values repeat pass an identity such as the file name and row index of
-a Parquet scan (see :func:`with_file_position`).
+their values repeat get a copy number first (see :func:`with_copy_number`).
 """
 
 from __future__ import annotations
@@ -14,13 +13,21 @@ from pyspark.sql import functions as F
 
 from creditflow.functions.randomness import bucket, uniform
 
-FILE_POSITION = ("_file_name", "_row_index")
+# Copies of a row that are written out at once.
+_PORTION = 10_000
 
 
-def with_file_position(df: DataFrame) -> DataFrame:
-    """A Parquet scan plus the file name and row index of every row."""
-    return df.select("*", F.col("_metadata.file_name").alias("_file_name"),
-                     F.col("_metadata.row_index").alias("_row_index"))
+def with_copy_number(df: DataFrame, name: str = "copy") -> DataFrame:
+    """``df`` plus ``name``, which counts equal rows from 1.
+
+    With it a row's values identify it however the table is stored. Copies are
+    counted before the shuffle, so a row repeated any number of times is one entry,
+    and written out again in portions.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    portions = counted.withColumn("_from", F.explode(F.expr(f"sequence(1L, _copies, {_PORTION}L)")))
+    last = F.least(F.col("_copies"), F.col("_from") + F.lit(_PORTION - 1))
+    return portions.select(*df.columns, F.explode(F.sequence("_from", last)).alias(name))
 
 
 def sample_rows(df: DataFrame, fraction: float, seed: int,

@@ -22,6 +22,7 @@ Scale notes:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -190,10 +191,11 @@ class Warehouse:
     # -- replacing contents ----------------------------------------------
 
     @staticmethod
-    def _replace(df: DataFrame, versions: VersionedFolder, sort_by: list[str]) -> str:
+    def _replace(df: DataFrame, versions: VersionedFolder, sort_by: list[str],
+                 included: dt.datetime | None = None) -> str:
         folder = versions.new_version()
         write_sorted(df, folder, sort_by, mode="errorifexists")
-        return versions.commit(folder)
+        return versions.commit(folder, included)
 
     def replace_fact(self, rows: DataFrame) -> DataFrame:
         """Replace the fact's contents with ``rows``, stored sorted by ``created``."""
@@ -202,14 +204,19 @@ class Warehouse:
         self._replace(project_applications(rows, schemas.FACT), self._fact, ["created"])
         return self.fact()
 
+    def _rebuild(self, versions: VersionedFolder, counts: Callable[[DataFrame], DataFrame],
+                 sort_by: list[str]) -> None:
+        fact = self.fact()
+        self._replace(counts(fact), versions, sort_by, included=fact.agg(F.max("load_dt")).first()[0])
+
     def refresh_monthly_mart(self) -> DataFrame:
         """Rebuild the monthly mart from the whole fact, stored by year and month."""
-        self._replace(monthly_counts(self.fact()), self._monthly, ["c_year", "c_month"])
+        self._rebuild(self._monthly, monthly_counts, ["c_year", "c_month"])
         return self.monthly_mart()
 
     def refresh_region_job_mart(self) -> DataFrame:
         """Rebuild the region/job mart from the whole fact, stored by region and job."""
-        self._replace(region_job_counts(self.fact()), self._region_job, ["region", "job_title"])
+        self._rebuild(self._region_job, region_job_counts, ["region", "job_title"])
         return self.region_job_mart()
 
     def refresh_marts(self) -> tuple[DataFrame, DataFrame]:
@@ -219,31 +226,31 @@ class Warehouse:
             region_job = pool.submit(self.refresh_region_job_mart)
             return monthly.result(), region_job.result()
 
-    def add_to_marts(self, inserted: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Bring both marts up to date with newly inserted fact rows.
+    def update_marts(self) -> tuple[DataFrame, DataFrame]:
+        """Bring both marts up to date with the fact rows loaded since their last version.
 
-        The fact is insert-only, so each mart's new contents are its current
-        counts plus the counts of ``inserted``: work in proportion to the load,
-        not to the fact. A mart never built before is rebuilt from the fact
-        (which already holds ``inserted``).
+        The fact is insert-only and each mart version knows the last load it
+        includes, so the work is in proportion to the loads that are missing. That
+        holds after a failure too: whatever a mart missed is added at the next call.
+        A mart that was never built is built from the whole fact.
         """
-        if inserted.isEmpty():
-            return self.monthly_mart(), self.region_job_mart()
-        results = []
-        for versions, counts, keys, rebuild in (
-                (self._monthly, monthly_counts, ["c_year", "c_month", "res"],
-                 self.refresh_monthly_mart),
-                (self._region_job, region_job_counts, ["region", "job_title", "res"],
-                 self.refresh_region_job_mart)):
-            if versions.current() is None:
-                results.append(rebuild())
+        for versions, counts, keys in (
+                (self._monthly, monthly_counts, ["c_year", "c_month", "res"]),
+                (self._region_job, region_job_counts, ["region", "job_title", "res"])):
+            versions.refresh()
+            included = versions.included()
+            if included is None:
+                self._rebuild(versions, counts, keys[:2])
+                continue
+            missing = self.fact().where(F.col("load_dt") > F.lit(included))
+            latest = missing.agg(F.max("load_dt")).first()[0]
+            if latest is None:
                 continue
             current = self.spark.read.parquet(versions.current())
-            combined = (current.unionByName(counts(inserted))
+            combined = (current.unionByName(counts(missing))
                         .groupBy(*keys).agg(F.sum("cnt").cast("bigint").alias("cnt")))
-            self._replace(combined, versions, keys[:2])
-            results.append(self.spark.read.parquet(versions.current()))
-        return results[0], results[1]
+            self._replace(combined, versions, keys[:2], included=latest)
+        return self.monthly_mart(), self.region_job_mart()
 
     # -- the insert-only merge --------------------------------------------
 
@@ -262,9 +269,9 @@ class Warehouse:
         if latest.count() <= self.broadcast_limit:
             # The fact's id column is filtered by the broadcast candidate ids, so
             # the fact is scanned but never shuffled; what survives is at most
-            # the candidates (plus ids the fact repeats) and is broadcast back.
+            # the candidates and is broadcast back.
             loaded = F.broadcast(
-                fact_ids.join(F.broadcast(latest.select("uuid")), "uuid", "left_semi"))
+                fact_ids.join(F.broadcast(latest.select("uuid")), "uuid", "left_semi").distinct())
         else:
             loaded = fact_ids
         flagged = (latest.join(loaded, "uuid", "left_semi").withColumn("loaded", F.lit(True))
@@ -285,6 +292,7 @@ class Warehouse:
         turns on the demo spread of creation times.
         """
         load_time = load_time or dt.datetime.now(dt.timezone.utc)
+        self._fact.refresh()
         candidates = self.stage_candidates(landing)
         fresh = candidates.where(~F.col("loaded"))
         checks = check_candidates(fresh)

@@ -10,6 +10,7 @@ from creditflow import schemas
 from creditflow.operators.warehouse import Warehouse
 from creditflow.session import apply_job_settings, new_run_dir
 from creditflow.sources.landing import read_landing_table, register_landing_table
+from creditflow.sources.presence import is_folder
 from creditflow.sources.tables import read_table, stream_table, table_path
 
 
@@ -59,8 +60,10 @@ def landing_table_name(data_dir: str) -> str:
 def landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed rows through the external landing table, refreshed, numbers as doubles."""
     apply_job_settings(spark)
-    name = register_landing_table(spark, landing_table_name(data_dir), data_dir,
-                                  file_glob="landing_rows.parquet", stored_as_float=True)
+    table = table_path(data_dir, "landing_rows")
+    as_folder = is_folder(spark, table)
+    name = register_landing_table(spark, landing_table_name(data_dir), table if as_folder else data_dir,
+                                  file_glob=None if as_folder else "landing_rows.parquet", stored_as_float=True)
     return read_landing_table(spark, name)
 
 

@@ -19,14 +19,13 @@ from creditflow.operators import messages as msg
 from creditflow.operators import profiles
 from creditflow.operators.dedupe import latest_per_key
 from creditflow.operators.joins import hot_keys, join_decisions
-from creditflow.operators.sampling import FILE_POSITION, sample_rows, with_file_position
+from creditflow.operators.sampling import sample_rows, with_copy_number
 from creditflow.plans import inputs
 from creditflow.plans.sql_text import DECIMAL, number_sql, trim_sql
 from creditflow import schemas
 from creditflow.schemas import HISTORY, LANDING_VALUES
 from creditflow.session import new_run_dir
 from creditflow.sources.csv_files import read_csv_inferred, write_csv
-from creditflow.sources.tables import table_path
 from creditflow.sources.topics import FileTopic
 from creditflow.streaming.dedupe import read_deduped, start_dedupe
 from creditflow.streaming.sinks import await_all, parquet_sink
@@ -179,9 +178,8 @@ EXPORT_HISTORY_CSV_SQL = "SELECT * FROM loan_history"
 def publish_request_sample(spark: SparkSession, data_dir: str, fraction: float = 0.001,
                            seed: int = 42) -> DataFrame:
     """One producer round: sample the request file, encode, append to the request topic."""
-    rows = with_file_position(spark.read.schema(schemas.REQUEST)
-                              .parquet(table_path(data_dir, "loan_requests")))
-    kept = sample_rows(rows, fraction, seed, row_id=FILE_POSITION)
+    rows = with_copy_number(inputs.requests(spark, data_dir))
+    kept = sample_rows(rows, fraction, seed, row_id=tuple(rows.columns))
     topic = FileTopic(spark, new_run_dir(spark, "request-topic") + "/topic", "loan-requests")
     topic.append(msg.encode_requests(kept))
     return topic.read().select("key", "value")
@@ -232,10 +230,9 @@ WHERE rn = 1
 def shift_created_dates(spark: SparkSession, data_dir: str, days: int = 1000,
                         seed: int = 11) -> DataFrame:
     """Every landed row's creation time moved back by a repeatable random amount."""
-    rows = with_file_position(spark.read.schema(schemas.LANDING_STORED)
-                              .parquet(table_path(data_dir, "landing_rows")))
+    rows = with_copy_number(inputs.landing_as_stored(spark, data_dir))
     return rows.select("uuid", "created",
-                       shift_back("created", days, seed, *FILE_POSITION).alias("shifted"))
+                       shift_back("created", days, seed, *rows.columns).alias("shifted"))
 
 
 def request_resend_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ and empty text a quoted one, so a round trip loses nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from creditflow.operators.shapes import conform_types
 from creditflow.schemas import HISTORY, REQUEST
@@ -31,7 +31,11 @@ _READ_TEXT = {
     "emptyValue": "",
     "encoding": "UTF-8",
     "mode": "PERMISSIVE",
+    # Quoted text may hold line breaks. Such files can't be split, so the writer keeps them small.
+    "multiLine": "true",
+    "lineSep": "\n",
 }
+_ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
@@ -41,7 +45,7 @@ def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
     a folder the caller made itself.
     """
     mode = "overwrite" if replace else "errorifexists"
-    df.write.mode(mode).options(header="true", **_KEEP_TEXT).csv(path)
+    df.write.mode(mode).options(header="true", lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE, **_KEEP_TEXT).csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType = REQUEST) -> DataFrame:
@@ -59,9 +63,12 @@ def read_csv_inferred(spark: SparkSession, path: str,
 
     Inference gives the narrowest type that fits the data (an int column
     where the values happen to be small); conforming casts each column, by
-    name, to the declared type so downstream code sees stable types.
+    name, to the declared type so downstream code sees stable types. Declared text
+    is read as text: inference would turn ``007`` into a number.
     """
     df = spark.read.options(header="true", inferSchema="true", **_READ_TEXT).csv(path)
     if conform_to is None:
         return df
-    return conform_types(df, conform_to)
+    text = {field.name for field in conform_to if isinstance(field.dataType, StringType)}
+    schema = StructType([StructField(f.name, StringType() if f.name in text else f.dataType) for f in df.schema])
+    return conform_types(spark.read.options(header="true", **_READ_TEXT).schema(schema).csv(path), conform_to)

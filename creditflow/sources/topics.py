@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditflow.operators.indexing import with_row_index
 from creditflow.schemas import ENVELOPE
+from creditflow.sources.presence import if_present
 from creditflow.streaming.sinks import start_query
 
 
@@ -48,16 +49,12 @@ class FileTopic:
 
     def _next_offset(self) -> int:
         """The first offset of the next batch, from the small log each append keeps."""
-        try:
-            logged = self.spark.read.parquet(self._offset_log).agg(F.max("next_offset")).first()[0]
-        except Exception:  # no append has logged yet
-            logged = None
+        log = if_present(lambda: self.spark.read.schema("next_offset bigint").parquet(self._offset_log))
+        logged = None if log is None else log.agg(F.max("next_offset")).first()[0]
         if logged is not None:
             return int(logged)
-        try:
-            latest = self.read().agg(F.max("offset")).first()[0]
-        except Exception:  # no file yet: the topic starts at offset 0
-            return 0
+        messages = if_present(self.read)
+        latest = None if messages is None else messages.agg(F.max("offset")).first()[0]
         return 0 if latest is None else int(latest) + 1
 
     def envelope(self, messages: DataFrame, timestamp: Column | None = None,
@@ -76,18 +73,19 @@ class FileTopic:
         """Append key/value rows as one batch of messages.
 
         The next free offset is read from a one-row-per-append log rather than
-        from every stored message, so an append costs in proportion to its batch.
+        from every stored message, so an append costs in proportion to its batch. The
+        batch's offsets are taken in that log before any message is written: an append
+        that fails leaves a gap, and no offset is ever given twice.
         """
         first = self._next_offset()
         # Counting, numbering and writing read the batch three times; keep it once.
         messages.persist()
         try:
-            count = messages.count()
+            taken = self.spark.createDataFrame([(first + messages.count(),)], "next_offset bigint")
+            taken.coalesce(1).write.mode("append").parquet(self._offset_log)
             self.envelope(messages, timestamp, first).write.mode("append").parquet(self.path)
         finally:
             messages.unpersist()
-        (self.spark.createDataFrame([(first + count,)], "next_offset bigint")
-         .coalesce(1).write.mode("append").parquet(self._offset_log))
 
     def append_stream(self, messages: DataFrame, checkpoint: str,
                       timestamp: Column | None = None, available_now: bool = True) -> StreamingQuery:

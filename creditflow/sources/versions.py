@@ -13,9 +13,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
+from creditflow.sources.presence import if_present
+
+_LOG = "version string, committed_at timestamp, included timestamp"
+
 
 class VersionedFolder:
     """The versions of one table or model under ``root``."""
@@ -24,29 +28,38 @@ class VersionedFolder:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log = f"{self.root}/_versions"
-        self._current: str | None = None
+        self._latest: Row | None = None
+
+    def refresh(self) -> None:
+        """Look the current version up again at its next use: another job may have replaced it."""
+        self._latest = None
+
+    def _newest(self) -> Row | None:
+        if self._latest is None:
+            log = if_present(lambda: self.spark.read.schema(_LOG).parquet(self._log))
+            if log is not None:
+                self._latest = log.orderBy(F.desc("version")).first()
+        return self._latest
 
     def current(self) -> str | None:
         """The folder of the newest committed version, or None before the first."""
-        if self._current is None:
-            try:
-                latest = self.spark.read.parquet(self._log).agg(F.max("version")).first()[0]
-            except Exception:  # nothing committed yet
-                return None
-            if latest is not None:
-                self._current = f"{self.root}/{latest}"
-        return self._current
+        newest = self._newest()
+        return f"{self.root}/{newest['version']}" if newest else None
+
+    def included(self) -> dt.datetime | None:
+        """The last load time that the current version includes, if it was committed with one."""
+        newest = self._newest()
+        return newest["included"] if newest else None
 
     def new_version(self) -> str:
         """A fresh, unused folder for the next version (not yet current)."""
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         return f"{self.root}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
-    def commit(self, folder: str) -> str:
+    def commit(self, folder: str, included: dt.datetime | None = None) -> str:
         """Make the fully written ``folder`` the current version."""
         name = folder.rstrip("/").rsplit("/", 1)[-1]
-        (self.spark.createDataFrame([(name, dt.datetime.now(dt.timezone.utc))],
-                                    "version string, committed_at timestamp")
-         .coalesce(1).write.mode("append").parquet(self._log))
-        self._current = f"{self.root}/{name}"
-        return self._current
+        entry = self.spark.createDataFrame([(name, dt.datetime.now(dt.timezone.utc), included)], _LOG)
+        entry.coalesce(1).write.mode("append").parquet(self._log)
+        self._latest = entry.first()
+        return f"{self.root}/{name}"

@@ -23,6 +23,7 @@ request file and appends the sampled applications to the request topic.
 from __future__ import annotations
 
 import argparse
+import secrets
 
 from creditflow.operators.joins import hot_keys
 from creditflow.operators.messages import encode_requests
@@ -63,7 +64,7 @@ def main() -> None:
     parser.add_argument("--checkpoint")
     parser.add_argument("--request-file", help="headed CSV request file to publish from")
     parser.add_argument("--fraction", type=float, default=0.001)
-    parser.add_argument("--seed", type=int, default=0)
+    parser.add_argument("--seed", type=int, help="repeats a round; by default each round draws anew")
     parser.add_argument("--once", action="store_true", help="process what is there, then stop")
     parser.add_argument("--master")
     parser.add_argument("--conf", action="append", default=[], help="KEY=VALUE Spark setting")
@@ -83,7 +84,8 @@ def main() -> None:
         parser.error("--requests is required")
     requests = topic(spark, args.requests, "loan-requests")
     if args.job == "publish":
-        rows = sample_rows(read_csv_typed(spark, args.request_file), args.fraction, args.seed)
+        seed = secrets.randbits(31) if args.seed is None else args.seed
+        rows = sample_rows(read_csv_typed(spark, args.request_file), args.fraction, seed)
         requests.append(encode_requests(rows))
         return
     if not args.checkpoint:
@@ -99,7 +101,7 @@ def main() -> None:
         decisions = topic(spark, args.decisions, "loan-decisions")
         queries = start_landing_join(requests.read_stream(), decisions.read_stream(),
                                      args.landing, args.quarantine, args.checkpoint,
-                                     available_now=once, hot=hot_keys(requests.read()))
+                                     available_now=once, hot=lambda: hot_keys(requests.read()))
     elif args.job == "dedupe":
         queries = [start_dedupe(requests.read_stream(), args.output, args.checkpoint,
                                 available_now=once)]
@@ -108,7 +110,7 @@ def main() -> None:
         warehouse = Warehouse(spark, args.warehouse).create()
         queries = [start_stream_merge(requests.read_stream(), decisions.read_stream(),
                                       warehouse, args.checkpoint, available_now=once,
-                                      hot=hot_keys(requests.read()))]
+                                      hot=lambda: hot_keys(requests.read()))]
     await_all(queries)
 
 

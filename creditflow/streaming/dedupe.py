@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditflow.schemas import ENVELOPE
+from creditflow.sources.presence import if_present
 from creditflow.streaming.sinks import start_query
 
 COPY_KEY = ["key", "value", "timestamp"]
@@ -56,11 +57,7 @@ def start_dedupe(messages: DataFrame, out_dir: str, checkpoint: str,
     spark = messages.sparkSession
 
     def committed(folder: str) -> bool:
-        try:
-            spark.read.text(f"{folder}/_SUCCESS")
-        except Exception:  # no marker: this batch has not been written yet
-            return False
-        return True
+        return if_present(lambda: spark.read.text(f"{folder}/_SUCCESS")) is not None
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
         folder = f"{out_dir}/batch={epoch}"

@@ -81,9 +81,14 @@ def test_salting_plan_is_kept_with_the_checkpoint(spark):
     folder = new_run_dir(spark, "test-salting") + "/salting"
     assert salting_plan(spark, folder, [b"a", b"b"], 16) == ([b"a", b"b"], 16)
     assert salting_plan(spark, folder, [b"c"], 4) == ([b"a", b"b"], 16)
+    even = new_run_dir(spark, "test-salting") + "/salting"
+    assert salting_plan(spark, even, [], 16) == ([], 16)
+    assert salting_plan(spark, even, [b"x"], 16) == ([], 16)
+    # An empty topic tells nothing about its keys: all are salted, for good.
     empty = new_run_dir(spark, "test-salting") + "/salting"
-    assert salting_plan(spark, empty, [], 16) == ([], 16)
-    assert salting_plan(spark, empty, [b"x"], 16) == ([], 16)
+    no_messages = spark.createDataFrame([], schemas.ENVELOPE)
+    assert salting_plan(spark, empty, lambda: hot_keys(no_messages), 16) == (None, None)
+    assert salting_plan(spark, empty, [b"x"], 16) == (None, None)
 
 
 def test_bounded_join_over_several_batches_matches_one_batch(spark):

@@ -175,7 +175,7 @@ def test_marts_kept_current_by_loads_equal_a_full_rebuild(spark, sf001):
     wh.refresh_marts()
     landing = inputs.landing(spark, sf001)
     outcome = wh.merge(landing)
-    monthly, region_job = wh.add_to_marts(outcome.inserted)
+    monthly, region_job = wh.update_marts()
     kept = {tuple(r) for r in monthly.collect()}, {tuple(r) for r in region_job.collect()}
     rebuilt_monthly, rebuilt_region_job = wh.refresh_marts()
     assert kept[0] == {tuple(r) for r in rebuilt_monthly.collect()}
@@ -224,5 +224,5 @@ def test_replacements_keep_earlier_versions(spark, sf0001):
     wh.refresh_monthly_mart()
     marts = glob.glob(f"{wh.root}/monthly_mart/v*")
     assert len(marts) == 2 and all(glob.glob(f"{m}/*.parquet") for m in marts)
-    wh.add_to_marts(wh.fact().limit(0))
+    wh.update_marts()
     assert len(glob.glob(f"{wh.root}/monthly_mart/v*")) == 2
