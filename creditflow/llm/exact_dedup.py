@@ -45,6 +45,8 @@ def register(fingerprints: DataFrame) -> DataFrame:
     spark = fingerprints.sparkSession
     checkpoint = new_run_dir(spark, "dedup-state")
     source = new_run_dir(spark, "dedup-fingerprints")
+    # Entries are small: reserving 4 MB of disk ahead for each partition would mostly be waste.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     fingerprints.write.parquet(source)
     arriving = spark.readStream.schema(fingerprints.schema).parquet(source)
     state = arriving.groupBy("digest").agg(_keeper(), F.count("*").alias("copies"))
