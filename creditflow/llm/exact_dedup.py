@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.llm.staging import PLACE, prepare, staged, with_place
+from creditflow.llm.staging import PLACE, in_files, prepare, staged, with_place
 from creditflow.session import new_run_dir
 
 WHITE_SPACE = "\t\n\x0b\f\r "
@@ -111,5 +111,6 @@ def _regroup(fingerprints: DataFrame, registry: DataFrame, differing: DataFrame)
 
 def drop_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``docs`` without the copies that ``find_duplicates`` marks."""
+    docs = in_files(docs)
     copies = staged(find_duplicates(docs, text, doc_id).where("not kept").select(*PLACE), "copies")
     return with_place(docs).join(copies, PLACE, "left_anti").select("doc.*")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from creditflow.llm.components import connected_components
 from creditflow.llm.shingles import shingle_set
-from creditflow.llm.staging import PLACE, prepare, staged, with_place
+from creditflow.llm.staging import PLACE, in_files, prepare, staged, with_place
 
 # Leading shingles that two similar sets must share.
 SHARED = 2
@@ -244,6 +244,7 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80, text: s
 
     Of repeated ids in a component one row stays, and null ids go first.
     """
+    docs = in_files(docs)
     found = staged(find_similar(docs, words, percent, text, doc_id)
                    .where("component is not null").select("component", "doc_id", *PLACE), "components")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *PLACE)

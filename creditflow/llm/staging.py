@@ -33,18 +33,21 @@ def prepare(df: DataFrame) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_ROWS)
 
 
+def in_files(docs: DataFrame) -> DataFrame:
+    """``docs`` read straight from files; others are written to the shared work area first."""
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        return staged(docs, "documents")
+    return docs
+
+
 def with_place(docs: DataFrame) -> DataFrame:
     """``docs`` as struct ``doc`` with the file and row that hold each document.
 
-    Documents that don't come straight from files are written to the shared work
-    area first, which gives them a place.
+    To match the places of two calls, pass what ``in_files`` returned to both.
     """
-    def placed(df: DataFrame) -> DataFrame:
-        return df.select(F.struct(*[df[c] for c in df.columns]).alias("doc"),
-                         F.col("_metadata.file_path").alias("file"),
-                         F.col("_metadata.row_index").alias("row"))
-
-    try:
-        return placed(docs)
-    except AnalysisException:
-        return placed(staged(docs, "documents"))
+    docs = in_files(docs)
+    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"),
+                       F.col("_metadata.file_path").alias("file"),
+                       F.col("_metadata.row_index").alias("row"))
