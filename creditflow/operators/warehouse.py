@@ -28,6 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from creditflow import schemas
 from creditflow.functions.rules import decision_result
@@ -131,9 +132,21 @@ class Warehouse:
         The marts come into being with their first refresh.
         """
         if self._fixed_fact is None and self._fact.current() is None:
-            folder = self._fact.new_version()
-            self.spark.createDataFrame([], schemas.FACT).write.parquet(folder)
-            self._fact.commit(folder)
+            self._start_empty(self._fact, schemas.FACT)
+        return self
+
+    def _start_empty(self, versions: VersionedFolder, schema: StructType) -> None:
+        folder = versions.new_version()
+        self.spark.createDataFrame([], schema).write.parquet(folder)
+        versions.commit(folder)
+
+    def reset(self) -> "Warehouse":
+        """Go on with an empty fact and empty marts; their earlier versions stay on disk."""
+        if self._fixed_fact is not None:
+            raise ValueError("this warehouse reads a fixed fact and cannot reset it")
+        self._start_empty(self._monthly, schemas.MONTHLY_MART)
+        self._start_empty(self._region_job, schemas.REGION_JOB_MART)
+        self._start_empty(self._fact, schemas.FACT)
         return self
 
     def load_fact(self, rows: DataFrame) -> DataFrame:

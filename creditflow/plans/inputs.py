@@ -10,7 +10,7 @@ from creditflow import schemas
 from creditflow.operators.warehouse import Warehouse
 from creditflow.session import apply_job_settings, new_run_dir
 from creditflow.sources.landing import read_landing_table, register_landing_table
-from creditflow.sources.presence import is_folder
+from creditflow.sources.presence import if_present, is_folder
 from creditflow.sources.tables import read_table, stream_table, table_path
 
 
@@ -72,24 +72,27 @@ def landing_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "landing_rows", schemas.LANDING_STORED)
 
 
-def working_warehouse(spark: SparkSession, data_dir: str, job: str,
-                      with_fact: bool = True) -> Warehouse:
-    """A warehouse in a fresh run folder, its fact loaded from ``data_dir``.
+def working_warehouse(spark: SparkSession, data_dir: str, job: str, with_fact: bool = True,
+                      warehouse: str | None = None) -> Warehouse:
+    """The lasting warehouse at ``warehouse``, or else a new one in a run folder.
 
-    The given tables are read-only, so jobs that change the fact work on a
-    copy; in deployment the warehouse root is the live one. Without
-    ``with_fact`` the fact starts empty.
+    A warehouse without a fact starts with the one in ``data_dir``, if there is one; an
+    existing fact is left in place. Without ``with_fact`` a new fact starts empty.
     """
     apply_job_settings(spark)
-    wh = Warehouse(spark, new_run_dir(spark, job) + "/warehouse")
-    if with_fact:
-        wh.load_fact(fact(spark, data_dir))
+    wh = Warehouse(spark, warehouse or new_run_dir(spark, job) + "/warehouse")
+    if with_fact and wh.fact_path is None:
+        given = if_present(lambda: fact(spark, data_dir))
+        if given is not None:
+            wh.load_fact(given)
     return wh.create()
 
 
-def mart_warehouse(spark: SparkSession, data_dir: str, job: str) -> Warehouse:
-    """A warehouse whose marts live in a fresh run folder and whose fact is the
-    given table, read as it is."""
+def mart_warehouse(spark: SparkSession, data_dir: str, job: str, warehouse: str | None = None) -> Warehouse:
+    """The lasting warehouse at ``warehouse``, or else one whose marts live in a new run
+    folder and whose fact is the given table, read as it is."""
+    if warehouse:
+        return working_warehouse(spark, data_dir, job, warehouse=warehouse)
     apply_job_settings(spark)
     return Warehouse(spark, new_run_dir(spark, job) + "/warehouse",
                      fact_path=table_path(data_dir, "application_fact"))

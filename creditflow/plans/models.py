@@ -23,7 +23,7 @@ from creditflow.operators.sampling import assign_folds, split_parts
 from creditflow.operators.synth import synthesize
 from creditflow.plans import inputs
 from creditflow.session import new_run_dir, work_root
-from creditflow.sources.csv_files import write_csv
+from creditflow.sources.csv_files import read_csv_inferred, write_csv
 from creditflow.sources.tables import table_path
 
 SPLIT_SEED = 42
@@ -101,6 +101,26 @@ def train_approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([outcome], TRAINING_SCHEMA)
 
 
+def train_from_csv(spark: SparkSession, csv_path: str, model_path: str) -> dict:
+    """Train on a headed CSV of labelled history and publish to ``model_path`` if the gate passes."""
+    return train_and_gate(read_csv_inferred(spark, csv_path), model_path)
+
+
+def publish_model_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train from the history as CSV, publish to a path, load the model from there and decide.
+
+    Returns the stored target and the model's decision for every usable history row.
+    """
+    run = new_run_dir(spark, "model-from-csv")
+    write_csv(inputs.history(spark, data_dir), f"{run}/history")
+    outcome = train_from_csv(spark, f"{run}/history", f"{run}/model")
+    if not outcome["published"]:
+        raise RuntimeError(f"model rejected by the gate: mean F1 {outcome['mean_f1']:.4f}")
+    decided = M.score(M.load_published(f"{run}/model"), _usable(spark, data_dir))
+    return decided.select("uuid", F.col(M.LABEL).cast("int").alias("target"),
+                          F.col("prediction").cast("int").alias("decision"))
+
+
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's input rows: three unscaled features and a numeric label."""
     return M.assemble_features(inputs.history(spark, data_dir))

@@ -16,9 +16,9 @@ from creditflow.operators.dedupe import first_loaded_per_key
 from creditflow.plans import inputs
 
 
-def refresh_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_monthly_mart(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild the monthly mart (year, month, result counts) from the fact."""
-    wh = inputs.mart_warehouse(spark, data_dir, "monthly-mart")
+    wh = inputs.mart_warehouse(spark, data_dir, "monthly-mart", warehouse)
     return wh.refresh_monthly_mart()
 
 
@@ -31,9 +31,9 @@ GROUP BY 1, 2, 3
 """
 
 
-def refresh_region_job_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_region_job_mart(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild the region/job mart (region, job title, result counts) from the fact."""
-    wh = inputs.mart_warehouse(spark, data_dir, "region-job-mart")
+    wh = inputs.mart_warehouse(spark, data_dir, "region-job-mart", warehouse)
     return wh.refresh_region_job_mart()
 
 
@@ -44,9 +44,9 @@ GROUP BY 1, 2, 3
 """
 
 
-def report_top_approval_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_top_approval_months(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The ten months with the most approvals, read from the rebuilt monthly mart."""
-    return marts.top_approval_months(refresh_monthly_mart(spark, data_dir))
+    return marts.top_approval_months(refresh_monthly_mart(spark, data_dir, warehouse))
 
 
 TOP_APPROVAL_MONTHS_SQL = f"""
@@ -57,9 +57,9 @@ LIMIT 10
 """
 
 
-def report_region_job_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_region_job_counts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The whole region/job mart as rebuilt from the fact, unordered."""
-    return refresh_region_job_mart(spark, data_dir)
+    return refresh_region_job_mart(spark, data_dir, warehouse)
 
 
 def monthly_approval_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +78,9 @@ GROUP BY 1, 2
 """
 
 
-def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_marts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """After a refresh of both marts, check each mart's counts add up to the fact."""
-    wh = inputs.mart_warehouse(spark, data_dir, "reconcile")
+    wh = inputs.mart_warehouse(spark, data_dir, "reconcile", warehouse)
     monthly, region_job = wh.refresh_marts()
     fact_rows = wh.fact().select(F.count(F.lit(1))).scalar()
     return (marts.mart_balance("monthly", monthly, fact_rows)
@@ -135,10 +135,11 @@ def rewrite_fact_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
 REWRITE_FACT_SORTED_SQL = "SELECT * FROM application_fact"
 
 
-def repair_duplicate_fact_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_duplicate_fact_ids(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Keep the first-loaded row of every id stored more than once; replace the fact."""
-    wh = inputs.working_warehouse(spark, data_dir, "repair-fact", with_fact=False)
-    return wh.replace_fact(first_loaded_per_key(inputs.fact(spark, data_dir)))
+    wh = inputs.working_warehouse(spark, data_dir, "repair-fact", with_fact=warehouse is not None, warehouse=warehouse)
+    stored = wh.fact() if warehouse else inputs.fact(spark, data_dir)
+    return wh.replace_fact(first_loaded_per_key(stored))
 
 
 REPAIR_DUPLICATE_FACT_IDS_SQL = """

@@ -10,6 +10,7 @@
     python -m creditflow.streaming load        --landing PATH --warehouse PATH --checkpoint PATH
     python -m creditflow.streaming publish     --requests T --request-file CSV
                                                [--fraction 0.001] [--seed N]
+    python -m creditflow.streaming train       --history CSV --model PATH
 
 A topic ``T`` is ``kafka://HOST:PORT/TOPIC`` (needs Spark's Kafka connector
 package) or the path of a Parquet topic folder. The landing and merge jobs
@@ -17,7 +18,8 @@ profile the request topic for hot ids before their first start and keep the
 result with the checkpoint. Restarting with the same checkpoint resumes from
 the last committed batch. ``load`` merges newly committed landing files into
 the warehouse's fact and keeps its marts current. ``publish`` is one producer round: it samples the
-request file and appends the sampled applications to the request topic.
+request file and appends the sampled applications to the request topic. ``train`` fits the
+scorer's model on a labelled history and publishes it to the path if it is good enough.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from creditflow.operators.messages import encode_requests
 from creditflow.operators.model import load_published
 from creditflow.operators.sampling import sample_rows
 from creditflow.operators.warehouse import Warehouse
+from creditflow.plans.models import train_from_csv
 from creditflow.schemas import LANDING
 from creditflow.session import build_session
 from creditflow.sources.csv_files import read_csv_typed
@@ -53,7 +56,7 @@ def main() -> None:
     parser = argparse.ArgumentParser(prog="python -m creditflow.streaming", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=["scorer", "landing", "dedupe", "merge", "load",
-                                        "publish"])
+                                        "publish", "train"])
     parser.add_argument("--requests")
     parser.add_argument("--decisions")
     parser.add_argument("--model")
@@ -63,6 +66,7 @@ def main() -> None:
     parser.add_argument("--warehouse")
     parser.add_argument("--checkpoint")
     parser.add_argument("--request-file", help="headed CSV request file to publish from")
+    parser.add_argument("--history", help="headed CSV of labelled history to train on")
     parser.add_argument("--fraction", type=float, default=0.001)
     parser.add_argument("--seed", type=int, help="repeats a round; by default each round draws anew")
     parser.add_argument("--once", action="store_true", help="process what is there, then stop")
@@ -80,6 +84,14 @@ def main() -> None:
         warehouse = Warehouse(spark, args.warehouse).create()
         await_all([start_landing_merge(landed, warehouse, args.checkpoint, available_now=once)])
         return
+    if args.job == "train":
+        if not (args.history and args.model):
+            parser.error("train needs --history and --model")
+        outcome = train_from_csv(spark, args.history, args.model)
+        print(outcome)
+        if not outcome["published"]:
+            raise SystemExit("the model is not good enough; nothing was published")
+        return
     if not args.requests:
         parser.error("--requests is required")
     requests = topic(spark, args.requests, "loan-requests")
