@@ -110,12 +110,19 @@ def describe(body: Column, words: int, percent: int, common: tuple[np.ndarray, n
 
 
 def shared_tokens(classes: DataFrame, percent: int) -> DataFrame:
-    """Leading shingles that several classes hold, of the classes that hold enough of them for a partner."""
-    tokens = classes.select("number", "group_id", "size", F.posexplode("leading").alias("position", "token"))
-    held = tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-    tokens = staged(tokens.join(held, "token").drop("holders"), "shared-shingles")
-    enough = tokens.groupBy("number").agg(F.count("*").alias("n"), F.first("size").alias("size"))
-    enough = enough.where(F.col("n") >= _least_shared(percent)).select("number")
+    """Leading shingles that several classes hold, of the classes that hold enough of them for a partner.
+
+    Few are shared, so only what finds them is shuffled with all of them. ``asked`` marks
+    those that a larger partner, of which the overlap is a larger share, can rely on.
+    """
+    asked = F.expr(f"position < size - ceil(size * {2 * percent} / {100 + percent}) + {SHARED}")
+    tokens = (classes.select("number", "size", F.posexplode("leading").alias("position", "token"))
+              .select("token", "number", asked.alias("asked")))
+    held = tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1").select("token")
+    tokens = staged(tokens.join(held, "token"), "shared-shingles")
+    enough = (tokens.groupBy("number").agg(F.count("*").alias("n"))
+              .join(classes.select("number", "group_id", "size"), "number")
+              .where(F.col("n") >= _least_shared(percent)).drop("n"))
     return staged(tokens.join(enough, "number"), "matching-shingles")
 
 
@@ -125,9 +132,7 @@ def _least_shared(percent: int) -> Column:
 
 def candidate_groups(tokens: DataFrame, percent: int) -> DataFrame:
     """Pairs of a ``number`` and a ``group_id`` that may hold a partner of at most its size."""
-    # Of a partner that isn't larger, the overlap is a larger share.
-    asked = tokens.where(F.expr(f"position < size - ceil(size * {2 * percent} / {100 + percent}) + {SHARED}"))
-    matrix = (asked.groupBy("token", F.col("group_id").alias("other"))
+    matrix = (tokens.where("asked").groupBy("token", F.col("group_id").alias("other"))
               .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"), F.min("number").alias("holder"), F.max("number").alias("last_holder")))
     # A class in its own group needs another holder than itself.
     may_match = (((F.col("holder") != F.col("number")) | (F.col("last_holder") != F.col("number")))
@@ -183,13 +188,11 @@ def similar_links(placed: DataFrame, classes: DataFrame, text: str, words: int,
                        "number", F.lit(True).alias("is_member")))
     others = asking.join(opened, "group_id").select(
         "group_id", F.pmod(F.xxhash64("number"), "parts").alias("part"), "number", F.lit(False).alias("is_member"))
-    compared = staged(members.union(others).groupBy("group_id", "part", "number")
-                      .agg(F.max("is_member").alias("is_member")), "compared")
-
-    where = staged(classes.join(compared.select("number").distinct(), "number").select("number", "digest", *PLACE),
-                   "compared-places")
+    compared = members.union(others).groupBy("group_id", "part", "number").agg(F.max("is_member").alias("is_member"))
+    where = staged(compared.join(classes.select("number", "digest", *PLACE), "number").drop("number"), "compared-places")
+    # Texts go from the documents' files straight to the groups that compare them.
     body = F.coalesce(F.col("doc")[text].cast("binary"), F.lit(b""))
-    bodies = staged(placed.join(where, PLACE).select("number", "digest", body.alias("body")), "compared-texts")
+    texts = placed.join(where, PLACE).select("group_id", "part", "is_member", "digest", body.alias("body"))
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.sort_by([("is_member", "descending"), ("digest", "ascending")])
@@ -199,7 +202,7 @@ def similar_links(placed: DataFrame, classes: DataFrame, text: str, words: int,
         return pa.table([pa.array([digests[i] for i, _ in links], pa.binary()),
                          pa.array([digests[j] for _, j in links], pa.binary())], ["a", "b"])
 
-    return compared.join(bodies, "number").groupBy("group_id", "part").applyInArrow(compare, "a binary, b binary")
+    return texts.groupBy("group_id", "part").applyInArrow(compare, "a binary, b binary")
 
 
 def find_similar(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text",
