@@ -16,34 +16,39 @@ from pyspark.sql import functions as F
 from creditflow.schemas import LANDING_VALUES
 
 
-def pick_per_key(df: DataFrame, key: str, order: list[Column],
+def pick_per_key(df: DataFrame, key: str, order: tuple[str, ...], newest: str | None = None,
                  extra_aggs: list[Column] | None = None) -> DataFrame:
     """For each ``key``, the row smallest by ``order`` then by its remaining columns.
 
-    ``order`` expressions compare ascending with nulls first; negate a number
-    or a time's microseconds to prefer the largest. ``extra_aggs`` are further
-    aggregates over each key's rows, added as columns.
+    Columns compare ascending with nulls first. With ``newest``, the row with the
+    greatest time in that column comes before all that; a null time comes first. Every
+    column goes through the shuffle once: the time as its negated microseconds, from
+    which it is read back. ``extra_aggs`` are further aggregates over each key's rows,
+    added as columns.
     """
-    others = [c for c in df.columns if c != key]
-    ranked = F.struct(*[o.alias(f"_order{i}") for i, o in enumerate(order)],
-                      *[F.col(c) for c in others])
-    aggs = [F.min(ranked).alias("_best")] + list(extra_aggs or [])
-    grouped = df.groupBy(key).agg(*aggs)
-    extra_names = [c for c in grouped.columns if c not in (key, "_best")]
-    return grouped.select(key, *[F.col(f"_best.{c}").alias(c) for c in others], *extra_names)
+    first = [(-F.unix_micros(newest)).alias(newest)] if newest else []
+    rest = [c for c in df.columns if c not in (key, newest, *order)]
+    grouped = df.groupBy(key).agg(F.min(F.struct(*first, *order, *rest)).alias("_best"), *(extra_aggs or []))
+
+    def value(column: str) -> Column:
+        if column == key:
+            return F.col(key)
+        best = F.col(f"_best.{column}")
+        return (F.timestamp_micros(-best) if column == newest else best).alias(column)
+
+    return grouped.select(*map(value, [key, *[c for c in df.columns if c != key]]),
+                          *[c for c in grouped.columns if c not in (key, "_best")])
 
 
 def latest_per_key(df: DataFrame, key: str = "uuid", newest: str = "created",
                    tie_break: tuple[str, ...] = LANDING_VALUES,
                    extra_aggs: list[Column] | None = None) -> DataFrame:
     """Each key's row with the greatest ``newest``; ties to the smallest ``tie_break``."""
-    order = [-F.unix_micros(F.col(newest))] + [F.col(c) for c in tie_break]
-    return pick_per_key(df, key, order, extra_aggs)
+    return pick_per_key(df, key, tie_break, newest, extra_aggs)
 
 
 def first_loaded_per_key(df: DataFrame, key: str = "uuid", loaded: str = "load_dt",
                          tie_break: tuple[str, ...] = ("created", "region", "job_title", "salary",
                                                        "loan_amount", "period", "res")) -> DataFrame:
     """Each key's row with the earliest ``loaded`` time; ties to the smallest ``tie_break``."""
-    order = [F.col(loaded)] + [F.col(c) for c in tie_break]
-    return pick_per_key(df, key, order)
+    return pick_per_key(df, key, (loaded, *tie_break))

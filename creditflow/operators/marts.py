@@ -45,16 +45,21 @@ def spelling_key(c: str) -> F.Column:
 def region_job_counts_merged(fact: DataFrame) -> DataFrame:
     """Counts by region, job title and result with spelling variants merged.
 
-    Each merged group shows its most frequent tidied spelling (ties to the
-    smallest) and how many raw (region, job title) spellings it merged.
+    A region and a job title are shown in their most frequent tidied spelling (ties to
+    the smallest) of the whole fact, so each has one name in all rows. ``spellings``
+    tells how many raw (region, job title) spellings a row merged. Rows are counted
+    first, so all further steps handle one row per spelling.
     """
-    return (fact.groupBy(spelling_key("region").alias("_region_key"),
-                         spelling_key("job_title").alias("_job_key"), "res")
-            .agg(F.mode(tidy_spelling("region"), deterministic=True).alias("region"),
-                 F.mode(tidy_spelling("job_title"), deterministic=True).alias("job_title"),
-                 F.count(F.lit(1)).alias("cnt"),
-                 F.count_distinct("region", "job_title").alias("spellings"))
-            .select("region", "job_title", "res", "cnt", "spellings"))
+    spelled = region_job_counts(fact)
+    merged = (spelled.groupBy(spelling_key("region").alias("region_key"),
+                              spelling_key("job_title").alias("job_title_key"), "res")
+              .agg(F.sum("cnt").alias("cnt"), F.count(F.lit(1)).alias("spellings")))
+    for column in ("region", "job_title"):
+        names = (spelled.groupBy(spelling_key(column).alias("key"), tidy_spelling(column).alias("name"))
+                 .agg(F.sum("cnt").alias("n"))
+                 .groupBy("key").agg(F.min(F.struct((-F.col("n")).alias("rarity"), "name"))["name"].alias(column)))
+        merged = merged.join(names, merged[f"{column}_key"].eqNullSafe(names["key"])).drop("key")
+    return merged.select("region", "job_title", "res", "cnt", "spellings")
 
 
 def region_job_counts(fact: DataFrame) -> DataFrame:

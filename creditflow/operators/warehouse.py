@@ -286,10 +286,9 @@ class Warehouse:
             loaded = F.broadcast(
                 fact_ids.join(F.broadcast(latest.select("uuid")), "uuid", "left_semi").distinct())
         else:
-            loaded = fact_ids
-        flagged = (latest.join(loaded, "uuid", "left_semi").withColumn("loaded", F.lit(True))
-                   .unionByName(latest.join(loaded, "uuid", "left_anti")
-                                .withColumn("loaded", F.lit(False)))
+            loaded = fact_ids.distinct()
+        flagged = (latest.join(loaded.withColumn("loaded", F.lit(True)), "uuid", "left")
+                   .withColumn("loaded", F.col("loaded").isNotNull())
                    .withColumn("problem", F.when(~F.col("loaded"), candidate_problem())))
         staged = self._staging("candidates")
         flagged.write.parquet(staged)

@@ -197,21 +197,19 @@ keyed AS (
            lower(nfc_normalize(job_title)) AS job_key
     FROM tidy),
 region_names AS (
-    SELECT region_key, job_key, res, region, row_number() OVER (
-               PARTITION BY region_key, job_key, res ORDER BY count(*) DESC, region) AS rn
-    FROM keyed GROUP BY region_key, job_key, res, region),
+    SELECT region_key, region, row_number() OVER (
+               PARTITION BY region_key ORDER BY count(*) DESC, region) AS rn
+    FROM keyed GROUP BY region_key, region),
 job_names AS (
-    SELECT region_key, job_key, res, job_title, row_number() OVER (
-               PARTITION BY region_key, job_key, res ORDER BY count(*) DESC, job_title) AS rn
-    FROM keyed GROUP BY region_key, job_key, res, job_title),
+    SELECT job_key, job_title, row_number() OVER (
+               PARTITION BY job_key ORDER BY count(*) DESC, job_title) AS rn
+    FROM keyed GROUP BY job_key, job_title),
 counted AS (
     SELECT region_key, job_key, res, count(*) AS cnt,
            count(DISTINCT (raw_region, raw_job)) AS spellings
     FROM keyed GROUP BY region_key, job_key, res)
 SELECT r.region, j.job_title, c.res, c.cnt, c.spellings
 FROM counted c
-JOIN region_names r ON r.region_key = c.region_key AND r.job_key = c.job_key
-    AND r.res = c.res AND r.rn = 1
-JOIN job_names j ON j.region_key = c.region_key AND j.job_key = c.job_key
-    AND j.res = c.res AND j.rn = 1
+JOIN region_names r ON r.region_key = c.region_key AND r.rn = 1
+JOIN job_names j ON j.job_key = c.job_key AND j.rn = 1
 """

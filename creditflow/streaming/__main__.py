@@ -70,6 +70,8 @@ def main() -> None:
     parser.add_argument("--fraction", type=float, default=0.001)
     parser.add_argument("--seed", type=int, help="repeats a round; by default each round draws anew")
     parser.add_argument("--once", action="store_true", help="process what is there, then stop")
+    parser.add_argument("--state-partitions", type=int,
+                        help="partitions of a new stream's state, fixed at its first start; one per core by default")
     parser.add_argument("--master")
     parser.add_argument("--conf", action="append", default=[], help="KEY=VALUE Spark setting")
     args = parser.parse_args()
@@ -113,16 +115,18 @@ def main() -> None:
         decisions = topic(spark, args.decisions, "loan-decisions")
         queries = start_landing_join(requests.read_stream(), decisions.read_stream(),
                                      args.landing, args.quarantine, args.checkpoint,
-                                     available_now=once, hot=lambda: hot_keys(requests.read()))
+                                     available_now=once, hot=lambda: hot_keys(requests.read()),
+                                     state_partitions=args.state_partitions)
     elif args.job == "dedupe":
         queries = [start_dedupe(requests.read_stream(), args.output, args.checkpoint,
-                                available_now=once)]
+                                available_now=once, state_partitions=args.state_partitions)]
     else:
         decisions = topic(spark, args.decisions, "loan-decisions")
         warehouse = Warehouse(spark, args.warehouse).create()
         queries = [start_stream_merge(requests.read_stream(), decisions.read_stream(),
                                       warehouse, args.checkpoint, available_now=once,
-                                      hot=lambda: hot_keys(requests.read()))]
+                                      hot=lambda: hot_keys(requests.read()),
+                                      state_partitions=args.state_partitions)]
     await_all(queries)
 
 

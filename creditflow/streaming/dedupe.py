@@ -47,12 +47,13 @@ def first_seen(groups: DataFrame) -> DataFrame:
 
 
 def start_dedupe(messages: DataFrame, out_dir: str, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Append the de-duplicated stream to ``out_dir``, one folder per micro-batch.
 
     A batch replayed after its folder was committed (it holds the writer's
     ``_SUCCESS`` marker) is not written again, so the output never holds a
-    message twice; nothing is overwritten or deleted.
+    message twice; nothing is overwritten or deleted. The first start fixes the number
+    of ``state_partitions``, by default one per core.
     """
     spark = messages.sparkSession
 
@@ -68,7 +69,7 @@ def start_dedupe(messages: DataFrame, out_dir: str, checkpoint: str,
               .option("checkpointLocation", checkpoint).foreachBatch(write_batch))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return start_query(writer, spark)
+    return start_query(writer, spark, state_partitions)
 
 
 def read_deduped(spark, out_dir: str) -> DataFrame:

@@ -23,19 +23,21 @@ def start_landing_join(requests: DataFrame, decisions: DataFrame, landing_dir: s
                        salt_buckets: int = DEFAULT_SALT_BUCKETS,
                        max_delay: str | None = None, lateness: str | None = None,
                        available_now: bool = True,
-                       hot: list[bytes] | None = None) -> list[StreamingQuery]:
+                       hot: list[bytes] | None = None, state_partitions: int | None = None) -> list[StreamingQuery]:
     """Start the join and the quarantine queries; returns both.
 
     ``requests`` and ``decisions`` are message streams in the topic envelope.
     With ``available_now`` each query processes what is there and stops;
     otherwise they run until stopped. ``hot`` lists keys to salt widely (see
     :func:`~creditflow.operators.joins.hot_keys`); the list given at the first
-    start is kept with the checkpoint and reused by every restart.
+    start is kept with the checkpoint and reused by every restart. So is the number of
+    ``state_partitions`` that hold the join's state, by default one per core.
     """
     hot, hot_buckets = salting_plan(requests.sparkSession, f"{checkpoint_root}/salting", hot)
     joined = join_decisions(requests, decisions, salt_buckets, max_delay, lateness,
                             hot=hot, hot_buckets=hot_buckets)
-    join_query = parquet_sink(joined, landing_dir, f"{checkpoint_root}/join", available_now)
+    join_query = parquet_sink(joined, landing_dir, f"{checkpoint_root}/join", available_now,
+                              state_partitions=state_partitions)
     bad_query = parquet_sink(quarantine_requests(requests), quarantine_dir,
                               f"{checkpoint_root}/quarantine", available_now)
     return [join_query, bad_query]
