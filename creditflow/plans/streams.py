@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from creditflow.operators.joins import hot_keys, join_decisions
-from creditflow.operators.messages import quarantine_requests
+from creditflow.operators.messages import encode_requests, quarantine_requests
 from creditflow.plans import inputs
 from creditflow.plans.loads import inserted_sql
 from creditflow.plans.messages import PARSED_REQUESTS_SQL
@@ -25,6 +25,7 @@ from creditflow.sources.landing import read_landing_table, register_landing_tabl
 from creditflow.sources.topics import FileTopic
 from creditflow.streaming.landing_join import start_landing_join
 from creditflow.streaming.merge import start_stream_merge
+from creditflow.streaming.recovery import start_recovery
 from creditflow.streaming.scoring import start_scorer
 from creditflow.streaming.sinks import await_all
 
@@ -141,3 +142,31 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     await_all(start_scorer(model, inputs.request_stream(spark, data_dir), topic,
                            f"{run}/quarantine", f"{run}/checkpoints"))
     return topic.read().select("key", "value")
+
+
+def recover_quarantined_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land undecodable requests after all, with their values from the request file."""
+    model = published_model(spark, data_dir)
+    run = new_run_dir(spark, "recovery")
+    await_all(start_recovery(inputs.request_stream(spark, data_dir), inputs.requests(spark, data_dir), model,
+                             f"{run}/landing", f"{run}/quarantine", f"{run}/checkpoints"))
+    return _landed(spark, f"{run}/landing")
+
+
+def decide_and_load_request_file(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Publish the whole request file, decide it, land it, merge it and refresh both marts.
+
+    Returns the rows that the fact gained.
+    """
+    model = published_model(spark, data_dir)
+    run = new_run_dir(spark, "request-file")
+    requests = FileTopic(spark, f"{run}/requests", "loan-requests")
+    decisions = FileTopic(spark, f"{run}/decisions", "loan-decisions")
+    requests.append(encode_requests(inputs.requests(spark, data_dir)))
+    await_all(start_scorer(model, requests.read_stream(), decisions, f"{run}/undecided", f"{run}/scorer"))
+    await_all(start_landing_join(requests.read_stream(), decisions.read_stream(), f"{run}/landing",
+                                 f"{run}/quarantine", f"{run}/join", hot=hot_keys(requests.read())))
+    wh = inputs.working_warehouse(spark, data_dir, "request-file", warehouse=warehouse)
+    outcome = wh.merge(_landed(spark, f"{run}/landing"))
+    wh.refresh_marts()
+    return outcome.inserted
