@@ -3,9 +3,11 @@
 Some secrets show by their own form. Others are just long random words, and only
 matter next to what they open: an access identifier, a user name or an endpoint.
 So the scan collects all these parts as intervals of text. An interval join then
-keeps a weak candidate only if such a part lies in its scope, within
-``scope`` characters. Only the nearest part on each side can decide that, so the
-join is a running maximum over a document's sorted intervals, not a pairing.
+keeps a weak candidate only if such a part lies in its scope: beside it, within
+``scope`` characters. A part that overlaps the candidate doesn't count, or each long
+path would confirm itself by its own URL. Only the nearest part on each side can
+decide, so the join is a running maximum over a document's sorted intervals, not a
+pairing.
 
 Positions count code points from 0, and ends are exclusive.
 """
@@ -77,20 +79,30 @@ def _reported(intervals: DataFrame, parts: list[Part], scope: int) -> DataFrame:
         return F.col("kind").isin([i for i, is_chosen in enumerate(chosen) if is_chosen])
 
     is_secret, is_partner = kinds([p.role == "secret" for p in parts]), kinds([p.is_partner for p in parts])
+    weak = kinds([p.role == "weak" for p in parts])
+    # A weak candidate that is also a partner takes part once as each.
+    roles = F.when(is_partner & weak, F.array(F.lit(True), F.lit(False))).otherwise(F.array(is_partner))
+    intervals = intervals.select("*", F.explode(roles).alias("confirms"))
+    confirms = F.col("confirms")
+    # Partners lie where they end, or start, nearest to a candidate; at the same place they come first.
+    ended = (Window.partitionBy(*PLACE).orderBy(F.when(confirms, F.col("end")).otherwise(F.col("start")), F.desc("confirms"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    starting = (Window.partitionBy(*PLACE)
+                .orderBy(F.when(confirms, F.col("start")).otherwise(F.col("end")).desc(), F.desc("confirms"))
+                .rowsBetween(Window.unboundedPreceding, -1))
     forward = Window.partitionBy(*PLACE).orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
     backward = (Window.partitionBy(*PLACE).orderBy(F.desc("start"), F.desc("end"), F.desc("kind"))
                 .rowsBetween(Window.unboundedPreceding, -1))
     near = intervals.select(
-        "*", F.max(F.when(is_partner, F.col("end"))).over(forward).alias("partner_before"),
-        F.min(F.when(is_partner, F.col("start"))).over(backward).alias("partner_after"),
+        "*", F.max(F.when(confirms, F.col("end"))).over(ended).alias("partner_before"),
+        F.min(F.when(confirms, F.col("start"))).over(starting).alias("partner_after"),
         F.max(F.when(is_secret, F.col("end"))).over(forward).alias("secret_before"),
         F.min(F.when(is_secret, F.col("start"))).over(backward).alias("secret_after"))
     in_scope = (F.coalesce(F.col("start") - F.col("partner_before") <= scope, F.lit(False))
                 | F.coalesce(F.col("partner_after") - F.col("end") <= scope, F.lit(False)))
     apart = (F.coalesce(F.col("secret_before") <= F.col("start"), F.lit(True))
              & F.coalesce(F.col("secret_after") >= F.col("end"), F.lit(True)))
-    weak = kinds([p.role == "weak" for p in parts])
-    return near.where(is_secret | (weak & in_scope & apart)).select(*PLACE, "start", "kind", "end")
+    return near.where(is_secret | (weak & ~confirms & in_scope & apart)).select(*PLACE, "start", "kind", "end")
 
 
 def find_secrets(docs: DataFrame, columns: list[str], text: str = "text",

@@ -244,6 +244,21 @@ def test_secrets_and_redaction(spark, nothing):
     assert secret_scan.redact(nothing).count() == 0
 
 
+def test_long_words_need_a_partner_beside_them(spark):
+    # Made-up credentials and addresses.
+    weak, path = "zk39fjq02mxnb81hdy", "/articles/2024/spark-guide"
+    texts = {f"See https://en.example.org{path} for more.": [], f"user: {weak} is here": [],
+             f"https://en.example.org {weak}": [weak], f"{weak} user=ann": [weak],
+             f"https://en.example.org{path} user=ann": [f"org{path}"],
+             f"user=ann {'far ' * 60} https://en.example.org/{weak}": []}
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    linked = [part.kind for part in secret_scan.PARTS].index("linked")
+    found = {r["text"]: [r["text"][s["start"]:s["end"]] for s in r["spans"] if s["kind"] == linked]
+             for r in secret_scan.find_secrets(docs, ["text"]).collect()}
+    assert found == texts
+    assert {r["text"] for r in secret_scan.redact(docs).collect()} >= {text for text, spans in texts.items() if not spans}
+
+
 def test_quality_counts_and_votes(spark, docs, rows, nothing):
     found = quality.assess(docs, ["doc_id"]).collect()
     wanted = []
