@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from creditflow.llm import (byte_bpe, components, exact_dedup, language_id, ngram_join, packing, quality, secret_scan,
                             sharding, token_counts, url_rules)
 
@@ -217,6 +218,14 @@ def test_languages_and_spans(spark):
     assert spark.range(1).select(language_id.identify(F.lit("text"), untrained)["lang"]).first()[0] == "und"
 
 
+def test_unlabelled_documents_stay_in_the_pipeline(spark):
+    texts = ["plain words", "при вет", "日本", "12 !?", "", None]
+    docs = spark.createDataFrame([(text, None) for text in texts], "text string, lang string")
+    for unlabelled in (docs, docs.drop("lang")):
+        kept = corpus_pipeline.identified(spark, unlabelled, "")
+        assert kept.columns == unlabelled.columns and {r["text"] for r in kept.collect()} == set(texts[:3])
+
+
 def test_best_path_equals_trying_all_paths():
     from itertools import product
 
