@@ -77,14 +77,11 @@ SITE_RULES = [
     url_rules.site_rule("example.org/en/1", "block"), url_rules.site_rule("com/fr/", "allow"),
     url_rules.site_rule("com/de/", "block"),
 ]
-# Words that name unwanted sites where no site rule decides.
-WORD_RULES = [url_rules.word_rule(word, "block") for word in
-              ["spam", "adult", "casino", "porn", "xxx", "warez", "torrent", "phishing", "malware"]]
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by its URL."""
-    rules = url_rules.rule_table(spark, SITE_RULES + WORD_RULES)
+    """Allow or block every page by its URL; words of unwanted sites decide where no site rule does."""
+    rules = url_rules.rule_table(spark, SITE_RULES + url_rules.unwanted_words())
     return url_rules.judge(read_table(spark, data_dir, "pages"), rules, ["page_id"])
 
 

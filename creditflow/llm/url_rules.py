@@ -9,7 +9,9 @@ usable token are candidates for every URL.
 
 from __future__ import annotations
 
+import csv
 import re
+from importlib import resources
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,9 +42,28 @@ def site_rule(site: str, verdict: str) -> UrlRule:
     return UrlRule(site, verdict, rf"^(?:[^/]*\.)?{quoted}", tokens, True)
 
 
-def word_rule(word: str, verdict: str) -> UrlRule:
-    """A rule for URLs with ``word`` (letters and digits) between other characters."""
-    return UrlRule(word, verdict, rf"(?<![A-Za-z0-9]){word}(?![A-Za-z0-9])", [word])
+# Where a word counts: between other characters in the whole URL, in the host, or in the
+# host before its top-level domain; or inside longer words of the host.
+PLACES = {
+    "url": "(?<![A-Za-z0-9]){}(?![A-Za-z0-9])",
+    "host": "^[^/]*(?<![A-Za-z0-9]){}(?![A-Za-z0-9])",
+    "subdomain": r"^[^/]*(?<![A-Za-z0-9]){}(?![A-Za-z0-9])[^/]*\.",
+    "inside": "^[^/]*{}",
+}
+
+
+def word_rule(word: str, verdict: str, place: str = "url") -> UrlRule:
+    """A rule for URLs with ``word`` (letters and digits) at a place of ``PLACES``."""
+    return UrlRule(word, verdict, PLACES[place].format(word), [] if place == "inside" else [word])
+
+
+def unwanted_words() -> list[UrlRule]:
+    """Rules that block common kinds of unwanted sites, from the table ``unwanted_words.csv``.
+
+    Words that ordinary pages also use in their paths count in the host only.
+    """
+    table = resources.files("creditflow.llm").joinpath("unwanted_words.csv").read_text("utf-8")
+    return [word_rule(row["word"], "block", row["place"]) for row in csv.DictReader(table.splitlines())]
 
 
 def rule_table(spark: SparkSession, rules: list[UrlRule]) -> DataFrame:

@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from creditflow.llm import (byte_bpe, components, exact_dedup, language_id, ngram_join, packing, quality, secret_scan,
-                            sharding, token_counts, url_rules)
+from creditflow.llm import (byte_bpe, components, exact_dedup, language_id, ngram_join, packing, quality, queries,
+                            secret_scan, sharding, token_counts, url_rules)
 
 WORDS = "the of and to in is that for on was with as by this are from rent ship able tion".split()
 # "file" and "size" clash with names that the operators use themselves.
@@ -308,6 +308,17 @@ def test_url_verdicts(spark):
     assert all((r["host"], r["path"], r["rule"], r["verdict"]) == asked[r["page_id"]] for r in found)
 
 
+def test_common_kinds_of_unwanted_sites_are_blocked(spark, tmp_path):
+    # Made-up addresses that no site rule covers.
+    blocked = ["best-betting.net", "bigcasino24.net", "discount-pills.net", "my-pharmacy.net/en/1", "ads.shop.net", "ad.shop.net",
+               "click-tracking.net", "erotic-films.net", "free-spyware.net", "shop.net/casino/1"]
+    allowed = ["alphabet.net", "specialist.net", "news.ad", "uploads.net", "news.net/lottery/ads", "adverb.net", "essex.net"]
+    pages = [(i, f"https://{site}", "") for i, site in enumerate(blocked + allowed)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r["page_id"]: r["verdict"] for r in queries.page_verdicts(spark, str(tmp_path)).collect()}
+    assert found == {i: "block" if i < len(blocked) else "allow" for i in range(len(pages))}
+
+
 def test_round_trip_digests(spark):
     docs = spark.createDataFrame([(t,) for t in [*ODD_TEXTS, None]], "text string")
     coded = byte_bpe.round_trip(F.col("text"), os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.tiktoken")
