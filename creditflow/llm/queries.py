@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.llm import (byte_bpe, exact_dedup, language_id, ngram_join, packing, quality, secret_scan, sharding,
-                             url_rules)
+from creditflow.llm import (byte_bpe, clustering, exact_dedup, language_id, ngram_join, packing, quality, secret_scan,
+                             sharding, url_rules)
 from creditflow.llm import token_counts as unigram
 from creditflow.llm.staging import prepare
 from creditflow.sources.tables import read_table
@@ -118,3 +118,10 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the component of those that share 85 % of their four-word shingles."""
     found = ngram_join.find_similar(read_table(spark, data_dir, "documents"), words=4, percent=85)
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector in one of 40 clusters, with components counted in steps of 1/256."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return clustering.cluster(vectors, k=40, rounds=5, scale=256,
+                              first=lambda key: F.sha2(F.concat(F.lit("2:"), key.cast("string")), 256))
