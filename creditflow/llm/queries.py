@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.llm import (byte_bpe, clustering, exact_dedup, language_id, ngram_join, packing, quality, secret_scan,
-                             sharding, url_rules)
+from creditflow.llm import (byte_bpe, clustering, exact_dedup, language_id, license_scan, ngram_join, packing, quality,
+                             secret_scan, sharding, url_rules)
 from creditflow.llm import token_counts as unigram
 from creditflow.llm.staging import prepare
 from creditflow.sources.tables import read_table
@@ -125,3 +125,28 @@ def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings")
     return clustering.cluster(vectors, k=40, rounds=5, scale=256,
                               first=lambda key: F.sha2(F.concat(F.lit("2:"), key.cast("string")), 256))
+
+
+# Phrases whose every place counts, whatever other licenses a text names there.
+LICENSE_PHRASES = [
+    license_scan.LicenseRule("cc-by", 0.7, "cc", "cc by", firm=True),
+    license_scan.LicenseRule("gpl", 0.9, "public", "general public license", firm=True),
+    license_scan.LicenseRule("reserved", 0.6, "reserved", "all rights reserved", firm=True),
+]
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names, and where the plain license phrases stand."""
+    found = license_scan.find_licenses(read_table(spark, data_dir, "documents"), ["doc_id"],
+                                       license_scan.signature_rules() + LICENSE_PHRASES)
+
+    def labels(detections: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(detections, lambda d: d["label"]))), ",")
+
+    firm = F.filter("detections", lambda d: d["firm"])
+    strengths = F.transform("detections", lambda d: d["strength"])
+    return found.select(
+        "doc_id", "n_words", F.size(firm).cast("long").alias("n_base"),
+        F.get(firm, F.lit(0))["first"].alias("first_word"), F.get(firm, F.size(firm) - 1)["first"].alias("last_word"),
+        labels(firm).alias("base_labels"), labels(F.col("detections")).alias("labels"),
+        F.coalesce(F.array_max(strengths), F.lit(0.0)).alias("score"))
