@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.llm import (byte_bpe, clustering, exact_dedup, language_id, license_scan, ngram_join, packing, quality,
-                             secret_scan, sharding, url_rules)
+from creditflow.llm import (byte_bpe, clustering, exact_dedup, language_id, license_scan, ngram_join, packing, phrases,
+                             quality, secret_scan, sharding, url_rules)
 from creditflow.llm import token_counts as unigram
 from creditflow.llm.staging import prepare
 from creditflow.sources.tables import read_table
@@ -150,3 +150,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.get(firm, F.lit(0))["first"].alias("first_word"), F.get(firm, F.size(firm) - 1)["first"].alias("last_word"),
         labels(firm).alias("base_labels"), labels(F.col("detections")).alias("labels"),
         F.coalesce(F.array_max(strengths), F.lit(0.0)).alias("score"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"), top=2000, min_count=30)
