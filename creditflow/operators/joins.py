@@ -20,6 +20,7 @@ salts, which needs no profile but repeats every decision.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -62,9 +63,8 @@ def valid_requests(messages: DataFrame) -> DataFrame:
 
 def join_decisions(request_messages: DataFrame, decision_messages: DataFrame,
                    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-                   max_delay: str | None = None, lateness: str | None = None,
-                   keep_decided: bool = False, hot: list[bytes] | None = None,
-                   hot_buckets: int | None = None) -> DataFrame:
+                   max_delay: str | None = None, keep_decided: bool = False,
+                   hot: list[bytes] | None = None, hot_buckets: int | None = None) -> DataFrame:
     """Every (valid request message, decision message) pair with equal keys.
 
     Keys compare as exact bytes and a null key never matches. An id sent k
@@ -73,9 +73,7 @@ def join_decisions(request_messages: DataFrame, decision_messages: DataFrame,
     target``.
 
     With ``max_delay`` (e.g. ``"10 minutes"``) only decisions timed within
-    ``[request time, request time + max_delay]`` match. On streams,
-    ``lateness`` then sets both watermarks, so join state older than the bound
-    plus the allowed lateness is dropped. ``keep_decided`` adds the decision
+    ``[request time, request time + max_delay]`` match. ``keep_decided`` adds the decision
     message's time as ``decided``. ``hot`` lists keys to salt over
     ``hot_buckets`` salts; other keys are then not salted.
     """
@@ -84,9 +82,6 @@ def join_decisions(request_messages: DataFrame, decision_messages: DataFrame,
                  .select(F.col("key").alias("d_key"),
                          F.col("value").cast("string").alias("target"),
                          F.col("timestamp").alias("decided")))
-    if lateness is not None:
-        requests = requests.withWatermark("created", lateness)
-        decisions = decisions.withWatermark("decided", lateness)
 
     if hot is not None:
         spread = hot_buckets or request_messages.sparkSession.sparkContext.defaultParallelism
@@ -111,6 +106,24 @@ def join_decisions(request_messages: DataFrame, decision_messages: DataFrame,
                          *(["decided"] if keep_decided else []))
 
 
+def join_within(request_messages: DataFrame, decision_messages: DataFrame, max_delay: dt.timedelta) -> DataFrame:
+    """Valid requests with each decision of the same key at most ``max_delay`` later, in the landing schema.
+
+    Time is cut into spans of that length. A request can only match decisions of its own
+    span and the next, so both sides are joined by key and span. A hot key's messages then
+    spread over as many tasks as they have spans, and are compared only with near ones.
+    """
+    length = max_delay // dt.timedelta(microseconds=1)
+    requests = valid_requests(request_messages).withColumn("span", F.expr(f"unix_micros(created) div {length}"))
+    requests = requests.withColumn("span", F.explode(F.array(F.col("span"), F.col("span") + 1)))
+    decisions = decision_messages.select("key", F.col("value").cast("string").alias("target"), F.col("timestamp").alias("decided"),
+                                         F.expr(f"unix_micros(timestamp) div {length}").alias("span"))
+    delay = F.unix_micros("decided") - F.unix_micros("created")
+    return (requests.join(decisions, ["key", "span"]).where(delay.between(0, length))
+            .select(F.col("key").cast("string").alias("uuid"), "created", "region", "job_title",
+                    "salary", "loan_amount", "period", "target"))
+
+
 def salting_plan(spark, folder: str, hot: Callable[[], list[bytes] | None] | list[bytes] | None,
                  hot_buckets: int | None = None) -> tuple[list[bytes] | None, int | None]:
     """The hot keys and salt count a stream keeps for the life of its checkpoint.

@@ -10,6 +10,7 @@ started without it.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,15 +24,15 @@ from creditflow.plans.models import published_model
 from creditflow.session import apply_job_settings, new_run_dir
 from creditflow.sources.landing import read_landing_table, register_landing_table
 from creditflow.sources.topics import FileTopic
+from creditflow.streaming.bounded_join import landed_pairs, start_bounded_join
 from creditflow.streaming.landing_join import start_landing_join
 from creditflow.streaming.merge import start_stream_merge
 from creditflow.streaming.recovery import start_recovery
 from creditflow.streaming.scoring import start_scorer
 from creditflow.streaming.sinks import await_all
 
-BOUNDED_MAX_DELAY = "10 minutes"
-# Messages arrive up to five days out of time order; both watermarks allow that.
-BOUNDED_LATENESS = "5 days"
+# A decision within this time of a request counts as its answer.
+MAX_DELAY = dt.timedelta(minutes=10)
 
 
 def _landed(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -40,14 +41,12 @@ def _landed(spark: SparkSession, landing_dir: str) -> DataFrame:
     return read_landing_table(spark, name)
 
 
-def run_landing_join(spark: SparkSession, data_dir: str, run: str,
-                     max_delay: str | None = None, lateness: str | None = None) -> str:
+def run_landing_join(spark: SparkSession, data_dir: str, run: str) -> str:
     """Run the landing join over both topics into ``run``; returns the landing folder."""
     apply_job_settings(spark)
     queries = start_landing_join(inputs.request_stream(spark, data_dir),
                                  inputs.decision_stream(spark, data_dir),
                                  f"{run}/landing", f"{run}/quarantine", f"{run}/checkpoints",
-                                 max_delay=max_delay, lateness=lateness,
                                  hot=hot_keys(inputs.request_messages(spark, data_dir)))
     await_all(queries)
     return f"{run}/landing"
@@ -91,8 +90,9 @@ def backfill_landing_from_topics(spark: SparkSession, data_dir: str) -> DataFram
 def bounded_delay_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing join restricted to decisions at most ten minutes after the request."""
     run = new_run_dir(spark, "bounded-join")
-    landing = run_landing_join(spark, data_dir, run, BOUNDED_MAX_DELAY, BOUNDED_LATENESS)
-    return _landed(spark, landing)
+    await_all(start_bounded_join(inputs.request_stream(spark, data_dir), inputs.decision_stream(spark, data_dir),
+                                 run, f"{run}/checkpoints", MAX_DELAY))
+    return landed_pairs(spark, run)
 
 
 BOUNDED_DELAY_JOIN_SQL = f"""

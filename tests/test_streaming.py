@@ -2,12 +2,16 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from creditflow import schemas
 from creditflow.operators.joins import hot_keys, join_decisions, salting_plan
 from creditflow.session import new_run_dir
+from creditflow.sources.batches import BatchFolder
 from creditflow.sources.topics import FileTopic
+from creditflow.streaming import bounded_join
+from creditflow.streaming.bounded_join import landed_pairs, start_bounded_join
 from creditflow.streaming.dedupe import read_deduped, start_dedupe
 from creditflow.streaming.sinks import await_all, parquet_sink
 
@@ -91,32 +95,52 @@ def test_salting_plan_is_kept_with_the_checkpoint(spark):
     assert salting_plan(spark, empty, [b"x"], 16) == (None, None)
 
 
-def test_bounded_join_over_several_batches_matches_one_batch(spark):
+def test_late_messages_complete_their_pairs_once(spark, monkeypatch):
     run = new_run_dir(spark, "test-bounded")
     requests = FileTopic(spark, f"{run}/requests", "loan-requests")
     decisions = FileTopic(spark, f"{run}/decisions", "loan-decisions")
-    # Made-up arrivals: the second files hold a request two days older than the
-    # first files' messages and a decision arriving a batch after its request.
-    batches = [
-        ([_msg("a", "N,J,1,2,3", 0, 0), _msg("b", "N,J,1,2,3", 1, 5000)],
-         [_msg("a", "1", 0, 5)]),
-        ([_msg("c", "N,J,1,2,3", 2, 5000 - 2 * 1440)],
-         [_msg("b", "0", 1, 5004), _msg("c", "1", 2, 5000 - 2 * 1440 + 9),
-          _msg("a", "1", 3, 30)]),
+    year, payload = 525_600, "N,J,1,2,3"
+    # Made-up arrivals: either side of a pair comes first, up to three years late, around midnight and twice.
+    arrivals = [
+        ([_msg("a", payload, 0, 3 * year), _msg("b", payload, 1, -5), _msg("n", "no fields", 2, 0)], [_msg("a", "1", 0, 3 * year + 10)]),
+        ([_msg("c", payload, 3, 0), _msg("a", payload, 4, 3 * year + 1)], [_msg("b", "0", 1, 4), _msg(None, "1", 2, 0)]),
+        ([_msg("a", payload, 5, 7)], [_msg("c", "1", 3, 10), _msg("c", None, 4, 0), _msg("c", "1", 5, 11), _msg("a", "1", 6, 6)]),
+        ([_msg("b", payload, 1, -5)], [_msg("a", "0", 7, 17), _msg("a", "0", 7, 17)]),
     ]
-    for i, (reqs, decs) in enumerate(batches):
-        spark.createDataFrame(reqs, schemas.ENVELOPE).coalesce(1).write.mode("append") \
-            .parquet(requests.path)
-        spark.createDataFrame(decs, schemas.ENVELOPE).coalesce(1).write.mode("append") \
-            .parquet(decisions.path)
-        stream = join_decisions(requests.read_stream(max_files_per_trigger=1),
-                                decisions.read_stream(max_files_per_trigger=1),
-                                max_delay="10 minutes", lateness="5 days")
-        await_all([parquet_sink(stream, f"{run}/landing", f"{run}/ckpt")])
-    landed = spark.read.schema(schemas.LANDING).parquet(f"{run}/landing")
-    batch = join_decisions(requests.read(), decisions.read(), max_delay="10 minutes")
-    assert landed.exceptAll(batch).count() == 0 and batch.exceptAll(landed).count() == 0
-    assert sorted(r["uuid"] for r in batch.collect()) == ["a", "b", "c"]
+
+    def join():
+        await_all(start_bounded_join(requests.read_stream(), decisions.read_stream(), run, f"{run}/ckpt", dt.timedelta(minutes=10)))
+
+    for number, (sent, decided) in enumerate(arrivals):
+        for topic, messages in ((requests, sent), (decisions, decided)):
+            spark.createDataFrame(messages, schemas.ENVELOPE).coalesce(1).write.mode("append").parquet(topic.path)
+        if number == 2:  # the job dies after storing the messages, and again before the pairs are committed
+            for broken in ("new_pairs", "landed"):
+                with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+                    if broken == "new_pairs":
+                        patch.setattr(bounded_join, "new_pairs", _stop)
+                    else:
+                        patch.setattr(bounded_join, "join_within", _stop)
+                    join()
+        join()
+    wanted = join_decisions(requests.read(), decisions.read(), max_delay="10 minutes")
+    landed = landed_pairs(spark, run)
+    assert landed.exceptAll(wanted).count() == 0 and wanted.exceptAll(landed).count() == 0
+    assert sorted(r["uuid"] for r in landed.collect()) == ["a"] * 4 + ["b", "b", "c", "c"]
+
+
+def _stop(*_):
+    raise RuntimeError("stopped")
+
+
+def test_a_batch_reads_only_days_in_reach(spark):
+    run = new_run_dir(spark, "test-days")
+    store = BatchFolder(spark, run, bounded_join.STORED, "day")
+    for number, minutes in enumerate((0, 100 * 1440, 100 * 1440 + 5)):
+        message = spark.createDataFrame([_msg("a", "N,J,1,2,3", number, minutes)], schemas.ENVELOPE)
+        store.add(number, bounded_join._stored(message, is_request=number < 2))
+    files = bounded_join.new_pairs(store, 2, dt.timedelta(minutes=10)).inputFiles()
+    assert not any("batch=0-" in file for file in files) and any("batch=1-" in file for file in files)
 
 
 def test_hot_key_profile_is_bounded(spark):
