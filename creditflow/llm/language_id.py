@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.llm.staging import prepare
+from creditflow.llm.staging import held, prepare
 
 UNDETERMINED = "und"
 # First and last code point of scripts; letters outside all of them count as "Other".
@@ -41,7 +41,8 @@ OUT_OF_SCRIPT = -50.0
 # Words whose scores a worker remembers.
 REMEMBERED_WORDS = 250_000
 
-_scorers: dict[str, WordScorer] = {}
+# Their total length, which matters where text has few spaces.
+REMEMBERED_LETTERS = 8_000_000
 
 
 def script_of(letter: str) -> str:
@@ -72,11 +73,11 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
     sizes = {r[0]: r[1] for r in rows.groupBy(lang).count().collect()}  # a row per language
     if not sizes:
         return LanguageModel([], {}, (), {}, "untrained")
-    # Each row draws a number below 2**20 from its own values; its language's share is taken.
+    # Each text draws a number below 2**20; its language's share is taken, and each copied text once.
     share = F.create_map(*[F.lit(x) for name, n in sizes.items()
                            for x in (name, int(min(1.0, rows_per_language / n) * 2**20))])
-    draw = F.pmod(F.xxhash64(*[F.col(c) for c, kind in rows.dtypes if not kind.startswith("map")]), F.lit(2**20))
-    sample = rows.where(draw < share[F.col(lang)]).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+    draw = F.pmod(F.xxhash64(F.col(text)), F.lit(2**20))
+    sample = rows.where(draw < share[F.col(lang)]).select(F.col(lang).alias("lang"), F.col(text).alias("text")).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,7 +113,7 @@ def _model(languages: list[str], counted: list[tuple[str, str, int]], smoothing:
         {gram: tuple(np.log((n + smoothing) / totals)) for gram, n in grams.items()},
         tuple(np.log(smoothing / totals)),
         {name: tuple((n / letters >= SCRIPT_SHARE).tolist()) for name, n in scripts.items()},
-        f"{hash(tuple(sorted(counted)))}")
+        f"{hash((tuple(languages), smoothing, tuple(sorted(counted))))}")
 
 
 class WordScorer(dict):
@@ -129,6 +130,7 @@ class WordScorer(dict):
 
     def reset(self) -> None:
         self.clear()
+        self.size = 0
         self.scores = np.zeros((0, len(self.model.languages)))
         self.letters = np.zeros(0)
 
@@ -203,14 +205,12 @@ def identify(text: Column, model: LanguageModel, penalty: float = 25.0) -> Colum
 
     @F.arrow_udf("struct<lang: string, score: double, spans: array<struct<first: bigint, end: bigint, lang: string>>>")
     def languages(texts: pa.Array) -> pa.Array:
-        if model.version not in _scorers:
-            _scorers.clear()  # one model at a time
-            _scorers[model.version] = WordScorer(model)
-        scorer = _scorers[model.version]
+        scorer = held(f"word scores {model.version}", lambda: WordScorer(model))
         split = [(text or "").split() for text in texts.to_pylist()]
-        if len(scorer) > REMEMBERED_WORDS:
+        if len(scorer) > REMEMBERED_WORDS or scorer.size > REMEMBERED_LETTERS:
             scorer.reset()
         new = list({word for words in split for word in words if word not in scorer})
+        scorer.size += sum(map(len, new))
         if new and model.languages:
             scorer.learn(new)
         return pa.array([identify_text(words, scorer, penalty) for words in split], result)

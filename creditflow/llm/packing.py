@@ -23,18 +23,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditflow.llm.staging import prepare, staged
+from creditflow.llm.staging import held, prepare, staged
 
 # Words whose ids a worker remembers; at about 200 bytes each.
 REMEMBERED_WORDS = 350_000
+# Their total length, which matters where text has few spaces.
+REMEMBERED_BYTES = 8_000_000
 
 # Byte-level vocabularies write each byte as a character: printable ones as they are in
 # Latin-1, the others as the characters from 256 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
-_tokenizers: dict[str, WordIds] = {}
-
 
 class WordIds(dict):
     """Ids of white-space separated words as little-endian unsigned 32-bit bytes.
@@ -49,12 +49,16 @@ class WordIds(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.size = 0
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         split = [text.split() for text in texts]
-        if len(self) > REMEMBERED_WORDS:
+        if len(self) > REMEMBERED_WORDS or self.size > REMEMBERED_BYTES:
             self.clear()
-        self.learn({word for words in split for word in words if word not in self})
+            self.size = 0
+        new = {word for words in split for word in words if word not in self}
+        self.size += sum(map(len, new))
+        self.learn(new)
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
     def learn(self, words: set[bytes]) -> None:
@@ -106,9 +110,7 @@ def _packed(ids: list[int]) -> bytes:
 
 def word_ids(path: str) -> WordIds:
     """The worker's tokenizer for ``path``, loaded once per process."""
-    if path not in _tokenizers:
-        _tokenizers[path] = WordIds(path)
-    return _tokenizers[path]
+    return held(f"word ids {path}", lambda: WordIds(path))
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0,

@@ -4,8 +4,8 @@ Some secrets show by their own form. Others are just long random words, and only
 matter next to what they open: an access identifier, a user name or an endpoint.
 So the scan collects all these parts as intervals of text. An interval join then
 keeps a weak candidate only if such a part lies in its scope: beside it, within
-``scope`` characters. A part that overlaps the candidate doesn't count, or each long
-path would confirm itself by its own URL. Only the nearest part on each side can
+``scope`` characters. A part that overlaps the candidate doesn't count, and words inside
+a URL are no candidates, or ordinary links would confirm each other. Only the nearest part on each side can
 decide, so the join is a running maximum over a document's sorted intervals, not a
 pairing.
 
@@ -38,8 +38,11 @@ PARTS = [
          "secret", group=2, minimum=6),
     Part("access", r"AKIA[A-Z0-9]{16,}+", "secret", is_partner=True),
     Part("hex", r"(?<![0-9a-f])[0-9a-f]{24,}+", "secret"),
-    # Long words that mix letters and digits.
-    Part("linked", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{16,}+=*+", "weak"),
+    # Inside a URL only the password before its host and the values of its keys can be secret.
+    Part("url", r"""(?i)(?<=://[^\s/@:"'<>]{1,64}:)[^\s/@"'<>]{6,}+(?=@)|"""
+                r"(?<=[?&](?:key|sig|signature|auth|credential|access_?key)=)[A-Za-z0-9%+/_.-]{16,}+", "secret"),
+    # Long words with digits in several places.
+    Part("linked", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_]*+[0-9]++[A-Za-z+/_]++[0-9])[A-Za-z0-9+/_]{16,}+=*+(?![A-Za-z0-9-])", "weak"),
     Part("user", r"""(?i)\b(?:user(?:name)?|login|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]+""",
          "partner", is_partner=True),
     Part("endpoint", r"""https?://[^\s"'<>]++|(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9.])""",
@@ -80,6 +83,7 @@ def _reported(intervals: DataFrame, parts: list[Part], scope: int) -> DataFrame:
 
     is_secret, is_partner = kinds([p.role == "secret" for p in parts]), kinds([p.is_partner for p in parts])
     weak = kinds([p.role == "weak" for p in parts])
+    endpoint = kinds([p.kind == "endpoint" for p in parts])
     # A weak candidate that is also a partner takes part once as each.
     roles = F.when(is_partner & weak, F.array(F.lit(True), F.lit(False))).otherwise(F.array(is_partner))
     intervals = intervals.select("*", F.explode(roles).alias("confirms"))
@@ -96,7 +100,7 @@ def _reported(intervals: DataFrame, parts: list[Part], scope: int) -> DataFrame:
     near = intervals.select(
         "*", F.max(F.when(confirms, F.col("end"))).over(ended).alias("partner_before"),
         F.min(F.when(confirms, F.col("start"))).over(starting).alias("partner_after"),
-        F.max(F.when(is_secret, F.col("end"))).over(forward).alias("secret_before"),
+        F.max(F.when(is_secret | endpoint, F.col("end"))).over(forward).alias("secret_before"),
         F.min(F.when(is_secret, F.col("start"))).over(backward).alias("secret_after"))
     in_scope = (F.coalesce(F.col("start") - F.col("partner_before") <= scope, F.lit(False))
                 | F.coalesce(F.col("partner_after") - F.col("end") <= scope, F.lit(False)))

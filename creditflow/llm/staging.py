@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+from typing import Any, TypeVar
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +18,9 @@ ARROW_ROWS = "500"
 # Columns that tell where a document lies.
 PLACE = ["file", "row"]
 
+T = TypeVar("T")
+_held: dict[str, Any] = {}
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder of the shared work area and read back.
@@ -33,8 +40,28 @@ def prepare(df: DataFrame) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_ROWS)
 
 
+def held(key: str, make: Callable[[], T]) -> T:
+    """The worker process's own ``make()`` for ``key``, built once.
+
+    Only the latest is kept: workers outlive an operator, and what several operators
+    remember would otherwise add up in each of them.
+    """
+    if key not in _held:
+        _held.clear()
+        _held[key] = make()
+    return _held[key]
+
+
 def in_files(docs: DataFrame) -> DataFrame:
-    """``docs`` read straight from files; others are written to the shared work area first."""
+    """``docs`` as rows of files, each with its own place; others are written to the shared work area first.
+
+    Only columns and filters on one table leave each row its place. After a join or an
+    explode, several rows can come from the same one.
+    """
+    plan = docs._jdf.queryExecution().analyzed().toString()
+    steps = set(re.findall(r"^[ :+-]*(\w+)", plan, re.MULTILINE))
+    if not steps <= {"Project", "Filter", "SubqueryAlias", "View", "Relation"}:
+        return staged(docs, "documents")
     try:
         docs.select("_metadata.row_index")
     except AnalysisException:

@@ -20,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from creditflow.llm.staging import held
+
 # Stands for the white space before a word, as in the vocabulary's pieces.
 WORD_START = "▁"
 # Words whose counts a worker remembers, at about 150 bytes each.
 REMEMBERED_WORDS = 300_000
-
-_counters: dict[str, WordCounts] = {}
+# Their total length, which matters where text has few spaces.
+REMEMBERED_LETTERS = 8_000_000
 
 
 def piece_scores(path: str) -> dict[str, float]:
@@ -46,15 +48,19 @@ class WordCounts(dict):
 
     def __init__(self, scores: dict[str, float]):
         self.scores = scores
+        self.size = 0
         self.longest = max(map(len, scores), default=1)
         self.byte_score = min(scores.values(), default=0.0) - 10.0
 
     def count(self, texts: list[str]) -> list[tuple[int, int]]:
         """Words and tokens of each text."""
         split = [text.split() for text in texts]
-        if len(self) > REMEMBERED_WORDS:
+        if len(self) > REMEMBERED_WORDS or self.size > REMEMBERED_LETTERS:
             self.clear()
-        self.learn(sorted({word for words in split for word in words if word not in self}))
+            self.size = 0
+        new = sorted({word for words in split for word in words if word not in self})
+        self.size += sum(map(len, new))
+        self.learn(new)
         return [(len(words), sum(map(self.__getitem__, words))) for words in split]
 
     def learn(self, words: list[str]) -> None:
@@ -80,9 +86,7 @@ class WordCounts(dict):
 
 def word_counts(path: str) -> WordCounts:
     """The worker's counter for a vocabulary file, built once per process."""
-    if path not in _counters:
-        _counters[path] = WordCounts(piece_scores(path))
-    return _counters[path]
+    return held(f"word counts {path}", lambda: WordCounts(piece_scores(path)))
 
 
 def count_tokens(text: Column, vocabulary: str) -> Column:

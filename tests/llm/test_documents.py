@@ -258,7 +258,9 @@ def test_long_words_need_a_partner_beside_them(spark):
     weak, path = "zk39fjq02mxnb81hdy", "/articles/2024/spark-guide"
     texts = {f"See https://en.example.org{path} for more.": [], f"user: {weak} is here": [],
              f"https://en.example.org {weak}": [weak], f"{weak} user=ann": [weak],
-             f"https://en.example.org{path} user=ann": [f"org{path}"],
+             f"https://en.example.org{path} user=ann": [],
+             f"Read https://en.example.org{path} and https://en.example.org/articles/2023/delta-guide-2 at 10.0.0.1 today.": [],
+             "The covid-19-vaccination-report-2021 is at https://en.example.org": [],
              f"user=ann {'far ' * 60} https://en.example.org/{weak}": []}
     docs = spark.createDataFrame([(text,) for text in texts], "text string")
     linked = [part.kind for part in secret_scan.PARTS].index("linked")
@@ -268,6 +270,21 @@ def test_long_words_need_a_partner_beside_them(spark):
     assert {r["text"] for r in secret_scan.redact(docs).collect()} >= {text for text, spans in texts.items() if not spans}
 
 
+def test_secrets_inside_urls(spark):
+    # Made-up credentials and addresses.
+    texts = {"https://ann:pa55-word@db.example.org/a": "https://ann:[SECRET]@db.example.org/a",
+             "https://example.org/a?page=2&sig=kfjw83nfls02mfnq": "https://example.org/a?page=2&sig=[SECRET]",
+             "https://example.org/a?page=long-article-name-2024": "https://example.org/a?page=long-article-name-2024"}
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "n int, text string")
+    assert {r["n"]: r["text"] for r in secret_scan.redact(docs).collect()} == dict(enumerate(texts.values()))
+
+
+def test_rows_split_out_of_a_file_keep_their_texts(spark, tmp_path):
+    spark.createDataFrame([("a,b,c",), ("a,d,e",)], "parts string").write.parquet(f"{tmp_path}/parts")
+    split = spark.read.parquet(f"{tmp_path}/parts").select(F.explode(F.split("parts", ",")).alias("text")).withColumn("doc_id", F.lit(1))
+    assert sorted(r["text"] for r in exact_dedup.drop_duplicates(split).collect()) == ["a", "b", "c", "d", "e"]
+
+
 def test_quality_counts_and_votes(spark, docs, rows, nothing):
     found = quality.assess(docs, ["doc_id"]).collect()
     wanted = []
