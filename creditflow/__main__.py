@@ -15,10 +15,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from creditflow.plans import audits, loads, messages, models, reports, streams
+from creditflow.plans import audits, decisions, loads, messages, models, reports, streams
 from creditflow.session import build_session
 
-_MODULES = (reports, messages, loads, models, streams, audits)
+_MODULES = (reports, messages, loads, models, streams, audits, decisions)
 
 
 def job_names() -> list[str]:

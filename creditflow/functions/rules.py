@@ -10,8 +10,8 @@ from creditflow.schemas import RESULT_APPROVED, RESULT_DECLINED
 # Share of the salary a monthly instalment may take for an approval.
 AFFORDABILITY_THRESHOLD = 0.3
 
-# A plain decimal number: optional sign, digits, optional fraction; no exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# A plain decimal number equal to 1: optional sign, digits, optional fraction; no exponent.
+ONE_PATTERN = r"^[+]?0*1(\.0*)?$"
 # White space trimmed around payload fields and decision texts.
 WHITESPACE = r"[ \t\n\x0B\f\r]"
 
@@ -48,7 +48,6 @@ def decision_result(target: Column | str = "target") -> Column:
     Surrounding white space is ignored, so '1', ' 1', '1.0' and '01' approve;
     '0', empty text, other text and null decline.
     """
-    text = trim_whitespace(target)
-    is_one = text.rlike(DECIMAL_PATTERN) & (text.try_cast("decimal(38,18)") == F.lit(1))
+    is_one = trim_whitespace(target).rlike(ONE_PATTERN)
     return F.when(F.coalesce(is_one, F.lit(False)), F.lit(RESULT_APPROVED)) \
         .otherwise(F.lit(RESULT_DECLINED))

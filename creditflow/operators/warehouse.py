@@ -205,10 +205,10 @@ class Warehouse:
 
     @staticmethod
     def _replace(df: DataFrame, versions: VersionedFolder, sort_by: list[str],
-                 included: dt.datetime | None = None) -> str:
+                 loads: list[dt.datetime] | None = None) -> str:
         folder = versions.new_version()
         write_sorted(df, folder, sort_by, mode="errorifexists")
-        return versions.commit(folder, included)
+        return versions.commit(folder, loads)
 
     def replace_fact(self, rows: DataFrame) -> DataFrame:
         """Replace the fact's contents with ``rows``, stored sorted by ``created``."""
@@ -217,10 +217,14 @@ class Warehouse:
         self._replace(project_applications(rows, schemas.FACT), self._fact, ["created"])
         return self.fact()
 
+    @staticmethod
+    def _loads(fact: DataFrame) -> list[dt.datetime]:
+        return [row["load_dt"] for row in fact.select("load_dt").distinct().collect()]  # one row per load
+
     def _rebuild(self, versions: VersionedFolder, counts: Callable[[DataFrame], DataFrame],
                  sort_by: list[str]) -> None:
         fact = self.fact()
-        self._replace(counts(fact), versions, sort_by, included=fact.agg(F.max("load_dt")).first()[0])
+        self._replace(counts(fact), versions, sort_by, loads=self._loads(fact))
 
     def refresh_monthly_mart(self) -> DataFrame:
         """Rebuild the monthly mart from the whole fact, stored by year and month."""
@@ -242,27 +246,29 @@ class Warehouse:
     def update_marts(self) -> tuple[DataFrame, DataFrame]:
         """Bring both marts up to date with the fact rows loaded since their last version.
 
-        The fact is insert-only and each mart version knows the last load it
-        includes, so the work is in proportion to the loads that are missing. That
-        holds after a failure too: whatever a mart missed is added at the next call.
+        The fact is insert-only and each mart version knows the loads that it
+        includes, so only rows of the missing loads are counted. That holds after a
+        failure too, and when a load carries an earlier time than the one before it:
+        whatever a mart missed is added at the next call.
         A mart that was never built is built from the whole fact.
         """
         for versions, counts, keys in (
                 (self._monthly, monthly_counts, ["c_year", "c_month", "res"]),
                 (self._region_job, region_job_counts, ["region", "job_title", "res"])):
             versions.refresh()
-            included = versions.included()
+            included = versions.loads()
             if included is None:
                 self._rebuild(versions, counts, keys[:2])
                 continue
-            missing = self.fact().where(F.col("load_dt") > F.lit(included))
-            latest = missing.agg(F.max("load_dt")).first()[0]
-            if latest is None:
+            fact = self.fact()
+            new = sorted(set(self._loads(fact)) - set(included))
+            if not new:
                 continue
+            missing = fact.where(F.col("load_dt").isin(new))
             current = self.spark.read.parquet(versions.current())
             combined = (current.unionByName(counts(missing))
                         .groupBy(*keys).agg(F.sum("cnt").cast("bigint").alias("cnt")))
-            self._replace(combined, versions, keys[:2], included=latest)
+            self._replace(combined, versions, keys[:2], loads=included + new)
         return self.monthly_mart(), self.region_job_mart()
 
     # -- the insert-only merge --------------------------------------------
@@ -303,8 +309,10 @@ class Warehouse:
         written at all when any candidate breaks the contract. ``shift_days``
         turns on the demo spread of creation times.
         """
-        load_time = load_time or dt.datetime.now(dt.timezone.utc)
         self._fact.refresh()
+        chosen, load_time = load_time, load_time or dt.datetime.now(dt.timezone.utc)
+        while chosen and not self.fact().where(F.col("load_dt") == F.lit(load_time).cast("timestamp")).isEmpty():
+            load_time += dt.timedelta(microseconds=1)  # a load is known by its time
         candidates = self.stage_candidates(landing)
         fresh = candidates.where(~F.col("loaded"))
         checks = check_candidates(fresh)

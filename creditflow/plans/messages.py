@@ -21,7 +21,7 @@ from creditflow.operators.dedupe import latest_per_key
 from creditflow.operators.joins import hot_keys, join_decisions
 from creditflow.operators.sampling import sample_rows, with_copy_number
 from creditflow.plans import inputs
-from creditflow.plans.sql_text import DECIMAL, number_sql, trim_sql
+from creditflow.plans.sql_text import number_sql, result_code_sql
 from creditflow import schemas
 from creditflow.schemas import HISTORY, LANDING_VALUES
 from creditflow.session import new_run_dir
@@ -157,10 +157,7 @@ def decision_result(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DECISION_RESULT_SQL = f"""
-SELECT target,
-       CASE WHEN regexp_full_match({trim_sql('target')}, '{DECIMAL}')
-                 AND TRY_CAST({trim_sql('target')} AS DECIMAL(38, 18)) = 1
-            THEN 'POS' ELSE 'NEG' END AS res
+SELECT target, {result_code_sql('target')} AS res
 FROM (SELECT DISTINCT target FROM landing_rows)
 """
 

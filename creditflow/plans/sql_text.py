@@ -6,8 +6,8 @@ from __future__ import annotations
 WHITESPACE = r"[ \t\n\x0B\f\r]"
 # A finite-looking decimal number, with an optional exponent.
 NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-# A plain decimal number, no exponent.
-DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+# A plain decimal number equal to 1, no exponent.
+ONE = r"[+]?0*1(\.0*)?"
 
 
 def trim_sql(expr: str) -> str:
@@ -25,5 +25,4 @@ def number_sql(expr: str) -> str:
 def result_code_sql(expr: str) -> str:
     """DuckDB: 'POS' when ``expr`` is a decimal number equal to 1, else 'NEG'."""
     t = trim_sql(expr)
-    return (f"CASE WHEN regexp_full_match({t}, '{DECIMAL}') "
-            f"AND TRY_CAST({t} AS DECIMAL(38, 18)) = 1 THEN 'POS' ELSE 'NEG' END")
+    return f"CASE WHEN regexp_full_match({t}, '{ONE}') THEN 'POS' ELSE 'NEG' END"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from creditflow.sources.presence import if_present
 
-_LOG = "version string, committed_at timestamp, included timestamp"
+_LOG = "version string, committed_at timestamp, loads array<timestamp>"
 
 
 class VersionedFolder:
@@ -46,20 +46,20 @@ class VersionedFolder:
         newest = self._newest()
         return f"{self.root}/{newest['version']}" if newest else None
 
-    def included(self) -> dt.datetime | None:
-        """The last load time that the current version includes, if it was committed with one."""
+    def loads(self) -> list[dt.datetime] | None:
+        """The load times that the current version includes, if it was committed with them."""
         newest = self._newest()
-        return newest["included"] if newest else None
+        return newest["loads"] if newest else None
 
     def new_version(self) -> str:
         """A fresh, unused folder for the next version (not yet current)."""
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         return f"{self.root}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
-    def commit(self, folder: str, included: dt.datetime | None = None) -> str:
+    def commit(self, folder: str, loads: list[dt.datetime] | None = None) -> str:
         """Make the fully written ``folder`` the current version."""
         name = folder.rstrip("/").rsplit("/", 1)[-1]
-        entry = self.spark.createDataFrame([(name, dt.datetime.now(dt.timezone.utc), included)], _LOG)
+        entry = self.spark.createDataFrame([(name, dt.datetime.now(dt.timezone.utc), loads)], _LOG)
         entry.coalesce(1).write.mode("append").parquet(self._log)
         self._latest = entry.first()
         return f"{self.root}/{name}"

@@ -65,6 +65,15 @@ def test_marts_catch_up_after_a_load_that_never_reached_them(spark):
     assert monthly.agg(F.sum("cnt")).first()[0] == region_job.agg(F.sum("cnt")).first()[0] == 2
 
 
+def test_marts_hold_loads_of_any_time(spark):
+    warehouse = Warehouse(spark, new_run_dir(spark, "test-falling-times")).create()
+    for day, uuid in ((3, "a"), (1, "b"), (2, "c"), (2, "d")):  # two loads even share their time
+        warehouse.merge(spark.createDataFrame([_landed(uuid)], schemas.LANDING), load_time=dt.datetime(2024, 1, day))
+        found = [sorted(map(tuple, mart.collect())) for mart in warehouse.update_marts()]
+    assert found == [sorted(map(tuple, mart.collect())) for mart in warehouse.refresh_marts()]
+    assert sum(row[-1] for row in found[0]) == 4
+
+
 def test_a_load_sees_a_fact_that_another_job_replaced(spark):
     root = new_run_dir(spark, "test-replaced")
     running = Warehouse(spark, root).create()

@@ -16,7 +16,8 @@ def test_label_boundary(spark):
 
 def test_result_codes(spark):
     cases = {"1": "POS", " 1": "POS", "1.0": "POS", "01": "POS", "+1": "POS", "1\t": "POS",
-             "0": "NEG", "0.0": "NEG", "": "NEG", "yes": "NEG", "1e0": "NEG", "2": "NEG",
+             "0": "NEG", "0.0": "NEG", "": "NEG", "yes": "NEG", "1e0": "NEG", "2": "NEG", "-1": "NEG", ".1": "NEG", "1.": "POS",
+             "0.9999999999999999999": "NEG", "1.0000000000000000001": "NEG", "1." + "0" * 50: "POS",
              None: "NEG"}
     df = spark.createDataFrame([(k,) for k in cases], "target string")
     got = {r["target"]: r["res"] for r in df.select("target", decision_result().alias("res"))
