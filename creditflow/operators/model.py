@@ -109,6 +109,36 @@ def class_one_metrics(scored: DataFrame, label: str = LABEL,
         ratio(tp + tn, F.col("rows")).alias("accuracy"))
 
 
+def f1_by_threshold(model: PipelineModel, rows: DataFrame) -> list[dict]:
+    """For every whole percent from 1 to 99 what ``model`` would get right if it approved above it.
+
+    One pass counts the rows by the highest percent that their probability exceeds; all
+    thresholds follow from these counts. ``chosen`` marks the greatest F1, then the percent
+    nearest 50, then the smaller one.
+    """
+    p = vector_to_array("probability")[1]
+    near = F.ceil(p * 100)  # off by one at most where the product is rounded
+    exceeds = F.when(p > near / 100, near).when(p > (near - 1) / 100, near - 1).otherwise(near - 2)
+    counted = (model.transform(rows).groupBy(exceeds.cast("int").alias("percent"), (F.col(LABEL) == 1.0).alias("approved"))
+               .count().collect())  # at most 202 rows
+    wanted = sum(r["count"] for r in counted if r["approved"])
+    report = []
+    for percent in range(1, 100):
+        right, wrong = (sum(r["count"] for r in counted if r["percent"] >= percent and r["approved"] == approved)
+                        for approved in (True, False))
+        total = right + wrong + wanted
+        report.append({"percent": percent, "true_approvals": right, "false_approvals": wrong,
+                       "missed_approvals": wanted - right, "f1": 2 * right / total if total else 0.0, "chosen": False})
+    max(report, key=lambda r: (r["f1"], -abs(r["percent"] - 50), -r["percent"]))["chosen"] = True
+    return report
+
+
+def with_best_threshold(model: PipelineModel, report: list[dict]) -> PipelineModel:
+    """``model``, deciding by the chosen threshold of ``report`` from now on, also after it is saved and loaded."""
+    model.stages[-1].setThreshold(next(r["percent"] for r in report if r["chosen"]) / 100)
+    return model
+
+
 def spread(df: DataFrame) -> DataFrame:
     """``df`` over at least as many partitions as the cluster has cores.
 

@@ -45,12 +45,14 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_and_gate(history: DataFrame, model_path: str, min_f1: float = M.MIN_MEAN_F1,
-                   seed: int = SPLIT_SEED, folds: int = FOLDS) -> dict:
+                   seed: int = SPLIT_SEED, folds: int = FOLDS, choose_threshold: bool = False) -> dict:
     """Fit on the training share, cross-validate over all usable rows, publish if it passes.
 
     The history is read once and kept (memory, then disk) across the six
     fits, which run as concurrent Spark jobs. A rejected model leaves
-    whatever was published at ``model_path``.
+    whatever was published at ``model_path``. With ``choose_threshold`` the model is
+    published with the threshold that gives its training share the best F1, and
+    ``thresholds`` reports all of them; otherwise it approves above a half.
     """
     usable = M.spread(M.usable_history(history)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -65,6 +67,9 @@ def train_and_gate(history: DataFrame, model_path: str, min_f1: float = M.MIN_ME
             holdout_f1 = M.class_one_metrics(M.score(model, holdout)).first()["f1"]
             cv = cv_future.result()
         mean_f1 = statistics.fmean(r["f1"] for r in cv)
+        thresholds = M.f1_by_threshold(model, train) if choose_threshold else []
+        if choose_threshold:
+            model = M.with_best_threshold(model, thresholds)
         published = M.passes_gate(mean_f1, min_f1)
         if published:
             M.publish(model, model_path)
@@ -72,7 +77,8 @@ def train_and_gate(history: DataFrame, model_path: str, min_f1: float = M.MIN_ME
         return {"mean_f1": float(mean_f1), "holdout_f1": float(holdout_f1), "folds": folds,
                 "train_rows": train_rows, "holdout_rows": holdout_rows,
                 "coef_salary": c.salary, "coef_loan_amount": c.loan_amount,
-                "coef_period": c.period, "intercept": c.intercept, "published": published}
+                "coef_period": c.period, "intercept": c.intercept, "published": published,
+                "thresholds": thresholds}
     finally:
         usable.unpersist()
 
@@ -98,9 +104,18 @@ def published_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 def train_approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, cross-validate and gate the approval model; publish it when it passes."""
     outcome = train_and_gate(inputs.history(spark, data_dir), model_path_for(spark, data_dir))
+    outcome.pop("thresholds")
     return spark.createDataFrame([outcome], TRAINING_SCHEMA)
 
 
+def publish_model_with_threshold(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Publish the model with the threshold that decides best; returns the F1 of every threshold."""
+    outcome = train_and_gate(inputs.history(spark, data_dir), model_path or new_run_dir(spark, "threshold") + "/model",
+                             choose_threshold=True)
+    return spark.createDataFrame(outcome["thresholds"], "percent int, true_approvals bigint, false_approvals bigint, "
+                                                        "missed_approvals bigint, f1 double, chosen boolean")
+
+
 def train_from_csv(spark: SparkSession, csv_path: str, model_path: str) -> dict:
     """Train on a headed CSV of labelled history and publish to ``model_path`` if the gate passes."""
     return train_and_gate(read_csv_inferred(spark, csv_path), model_path)
