@@ -21,10 +21,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         both = edges.union(edges.select("root", "node"))
-        least = both.groupBy("node").agg(F.least(F.min("root"), F.first("node")).alias("least"))
+        # Minima are stored before they are joined: Spark splits a node with very many links
+        # over several tasks only if both sides of the join are read anew.
+        least = staged(both.groupBy("node").agg(F.least(F.min("root"), F.first("node")).alias("least")), "minima")
         larger = (both.where("root > node").join(least, "node")
                   .select(F.col("root").alias("node"), F.col("least").alias("root")).distinct())
-        least = larger.groupBy("node").agg(F.min("root").alias("least"))
+        larger = staged(larger, "larger-links")
+        least = staged(larger.groupBy("node").agg(F.min("root").alias("least")), "minima")
         smaller = larger.join(least, "node")
         edges = staged(smaller.select("node", F.col("least").alias("root"))
                        .union(smaller.select("root", "least").where("root > least")).distinct(), "links")

@@ -234,7 +234,8 @@ def find_similar(docs: DataFrame, words: int = 5, percent: int = 80, text: str =
     roots = connected_components(similar_links(placed, classes, text, words, percent))
     rows = (sets.join(roots.withColumnRenamed("node", "digest"), "digest", "left")
             .withColumn("component", F.coalesce("root", "digest")))
-    ids = rows.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    # Stored, so that Spark can split a large component's rows over several tasks.
+    ids = staged(rows.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("component_id")), "component-ids")
     return (rows.join(ids, "component", "left")
             .select("doc_id", F.col("size").alias("n_shingles"),
                     F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
@@ -252,5 +253,6 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80, text: s
                    .where("component is not null").select("component", "doc_id", *PLACE), "components")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *PLACE)
     stays = found.groupBy("component").agg(F.min(order).alias("stays"), F.count("*").alias("n")).where("n > 1")
+    stays = staged(stays, "staying")  # so that a large component's rows can be split
     dropped = found.join(stays, "component").where(F.struct(*PLACE) != F.struct("stays.file", "stays.row")).select(*PLACE)
     return with_place(docs).join(staged(dropped, "near-copies"), PLACE, "left_anti").select("doc.*")
