@@ -1,9 +1,9 @@
 """Topic and landing profiles: resends, fan-out, unanswered and orphan messages.
 
 All are grouped counts or anti-joins on the message key. Counts aggregate
-partially before the shuffle, so a hot key costs one row per map task; the
-anti-joins compare against distinct keys only, and adaptive execution splits
-a skewed probe partition.
+partially before the shuffle, so a hot key costs one row per map task. The
+anti-joins compare against distinct keys, which are stored first: adaptive
+execution splits a hot key's rows only if both sides of a join are read anew.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditflow.session import new_run_dir
+
 
 def resend_profile(requests: DataFrame) -> DataFrame:
     """Per send count: how many keys were sent that often, and their messages."""
@@ -33,7 +35,9 @@ def landing_fanout(landing: DataFrame, top: int = 20) -> DataFrame:
 
 
 def _distinct_keys(messages: DataFrame) -> DataFrame:
-    return messages.where(F.col("key").isNotNull()).select("key").distinct()
+    spark, folder = messages.sparkSession, new_run_dir(messages.sparkSession, "distinct-keys")
+    messages.where(F.col("key").isNotNull()).select("key").distinct().write.parquet(folder)
+    return spark.read.schema("key binary").parquet(folder)
 
 
 def unanswered_requests(requests: DataFrame, decisions: DataFrame) -> DataFrame:
