@@ -39,8 +39,9 @@ PARTS = [
     Part("access", r"AKIA[A-Z0-9]{16,}+", "secret", is_partner=True),
     Part("hex", r"(?<![0-9a-f])[0-9a-f]{24,}+", "secret"),
     # Inside a URL only the password before its host and the values of its keys can be secret.
-    Part("url", r"""(?i)(?<=://[^\s/@:"'<>]{1,64}:)[^\s/@"'<>]{6,}+(?=@)|"""
-                r"(?<=[?&](?:key|sig|signature|auth|credential|access_?key)=)[A-Za-z0-9%+/_.-]{16,}+", "secret"),
+    # The character before is tested first, as looking further back at every place is slow.
+    Part("url", r"""(?i)(?<=:)(?<=://[^\s/@:"'<>]{1,64}:)[^\s/@"'<>]{6,}+(?=@)|"""
+                r"(?<==)(?<=[?&](?:key|sig|signature|auth|credential|access_?key)=)[A-Za-z0-9%+/_.-]{16,}+", "secret"),
     # Long words with digits in several places.
     Part("linked", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_]*+[0-9]++[A-Za-z+/_]++[0-9])[A-Za-z0-9+/_]{16,}+=*+(?![A-Za-z0-9-])", "weak"),
     Part("user", r"""(?i)\b(?:user(?:name)?|login|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]+""",
