@@ -21,10 +21,12 @@ from creditflow.plans import inputs
 from creditflow.plans.loads import inserted_sql
 from creditflow.plans.messages import PARSED_REQUESTS_SQL
 from creditflow.plans.models import published_model
+from creditflow.plans.sql_text import result_code_sql
 from creditflow.session import apply_job_settings, new_run_dir
 from creditflow.sources.landing import read_landing_table, register_landing_table
 from creditflow.sources.topics import FileTopic
 from creditflow.streaming.bounded_join import landed_pairs, start_bounded_join
+from creditflow.streaming.hourly import approval_rate, overdue_alerts, start_approval_rate, start_overdue_alerts
 from creditflow.streaming.landing_join import start_landing_join
 from creditflow.streaming.merge import start_stream_merge
 from creditflow.streaming.recovery import start_recovery
@@ -102,6 +104,41 @@ WHERE decided >= created AND decided <= created + INTERVAL 10 MINUTE
 """
 
 
+def alert_overdue_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that got no decision within ten minutes, as alerts raised while the topics are read."""
+    run = new_run_dir(spark, "overdue")
+    await_all([start_overdue_alerts(inputs.request_stream(spark, data_dir), inputs.decision_stream(spark, data_dir),
+                                    run, f"{run}/checkpoint", MAX_DELAY)])
+    return overdue_alerts(spark, run)
+
+
+OVERDUE_REQUESTS_SQL = """
+WITH newest AS (SELECT greatest((SELECT max(timestamp) FROM request_messages),
+                                (SELECT max(timestamp) FROM decision_messages)) AS now),
+due AS (SELECT DISTINCT key, timestamp AS created, timestamp + INTERVAL 10 MINUTE AS due
+        FROM request_messages WHERE key IS NOT NULL)
+SELECT decode(key) AS uuid, created, due FROM due, newest
+WHERE due < now AND NOT EXISTS (SELECT 1 FROM decision_messages d
+                                WHERE d.key = due.key AND d.timestamp BETWEEN created AND due)
+"""
+
+
+def live_hourly_approval_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of approvals per hour, kept current while decisions arrive."""
+    run = new_run_dir(spark, "approval-rate")
+    await_all([start_approval_rate(inputs.decision_stream(spark, data_dir), run, f"{run}/checkpoint")])
+    return approval_rate(spark, run)
+
+
+HOURLY_APPROVAL_RATE_SQL = f"""
+SELECT date_trunc('hour', timestamp) AS hour, count(*) FILTER (WHERE res = 'POS') AS approved, count(*) AS total,
+       count(*) FILTER (WHERE res = 'POS') / count(*) AS approval_rate
+FROM (SELECT timestamp, {result_code_sql('CASE WHEN value IS NOT NULL THEN decode(value) END')} AS res
+      FROM (SELECT DISTINCT key, value, timestamp FROM decision_messages))
+GROUP BY 1
+"""
+
+
 def load_stream_results_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: land the joined topics, merge into the fact, rebuild both marts."""
     run = new_run_dir(spark, "stream-to-marts")

@@ -11,6 +11,7 @@ import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditflow.sources.presence import if_present
@@ -37,8 +38,11 @@ class BatchFolder:
         rows = [] if log is None else log.collect()  # one row per batch
         self.batches = {row["batch"]: Batch(row["batch"], row["folder"], frozenset(row["slices"])) for row in rows}
 
-    def add(self, number: int, rows: DataFrame) -> None:
-        """Write ``rows`` as batch ``number``, unless that is committed already."""
+    def add(self, number: int, rows: DataFrame, slices: set[int] | None = None) -> None:
+        """Write ``rows`` as batch ``number``, unless that is committed already.
+
+        ``slices`` names what the batch covers, where it may hold no row of some of them.
+        """
         if number in self.batches:
             return
         folder = f"batch={number}-{uuid.uuid4().hex[:8]}"
@@ -46,12 +50,15 @@ class BatchFolder:
         if self.slice_by:
             rows = rows.repartitionByRange(self.slice_by).sortWithinPartitions(self.slice_by)
         rows.write.parquet(f"{self.root}/{folder}")
-        slices = []
-        if self.slice_by:
+        if slices is None and self.slice_by:
             written = self._read([folder]).select(self.slice_by).distinct()
-            slices = [row[0] for row in written.collect()]
-        self.spark.createDataFrame([(number, folder, slices)], _LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
-        self.batches[number] = Batch(number, folder, frozenset(slices))
+            slices = {row[0] for row in written.collect()}
+        self.spark.createDataFrame([(number, folder, sorted(slices or []))], _LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+        self.batches[number] = Batch(number, folder, frozenset(slices or []))
+
+    def slices(self, before: int | None = None) -> set[int]:
+        """The slices that any batch covers, or any batch earlier than ``before``."""
+        return {part for b in self.batches.values() if before is None or b.number < before for part in b.slices}
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -63,6 +70,19 @@ class BatchFolder:
         """All committed rows."""
         return self._read([batch.folder for batch in self.batches.values()])
 
+    def read_newest(self) -> DataFrame:
+        """Of each slice, the rows of the last batch that covers it."""
+        newest = {part: b.folder for b in sorted(self.batches.values()) for part in b.slices}
+        if not newest:
+            return self._read([])
+        # One row per slice, so the calendar bounds what is broadcast.
+        valid = self.spark.createDataFrame([(part, folder.partition("=")[2]) for part, folder in newest.items()],
+                                           f"{self.slice_by} int, batch string")
+        rows = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(
+            *[f"{self.root}/{folder}" for folder in set(newest.values())])
+        return (rows.withColumn("batch", F.col("batch").cast("string"))
+                .join(F.broadcast(valid), [self.slice_by, "batch"]).select(*self.schema.fieldNames()))
+
     def read_batch(self, number: int) -> DataFrame:
         return self._read([self.batches[number].folder])
 
