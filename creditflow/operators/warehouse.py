@@ -9,6 +9,8 @@ Scale notes:
 
 * Candidates are staged to Parquet once per run (cutting lineage, surviving
   lost executors) and every later step reads the staged copy.
+* A load that is small against the fact reads only the fact ids that could equal its
+  own, through :class:`~creditflow.sources.id_lookup.IdLookup`.
 * The fact is never shuffled to find loaded ids while the run's candidates
   stay under ``broadcast_limit`` rows: the fact's id column is filtered by a
   broadcast of the candidate ids instead. Above the limit the join shuffles.
@@ -37,6 +39,7 @@ from creditflow.operators.contract import candidate_problem, check_candidates
 from creditflow.operators.dedupe import latest_per_key
 from creditflow.operators.marts import monthly_counts, region_job_counts
 from creditflow.operators.shapes import conform_types, project_applications
+from creditflow.sources.id_lookup import IdLookup
 from creditflow.sources.landing import declare_external_table
 from creditflow.sources.versions import VersionedFolder
 
@@ -113,6 +116,7 @@ class Warehouse:
         self.broadcast_limit = broadcast_limit
         self._fixed_fact = fact_path
         self._fact = VersionedFolder(spark, f"{self.root}/fact")
+        self.id_lookup = IdLookup(spark, f"{self.root}/fact_ids", "uuid")
         self._monthly = VersionedFolder(spark, f"{self.root}/monthly_mart")
         self._region_job = VersionedFolder(spark, f"{self.root}/region_job_mart")
         self.quarantine_path = f"{self.root}/quarantine"
@@ -284,10 +288,13 @@ class Warehouse:
         latest.write.parquet(staged_latest)
         latest = self.spark.read.parquet(staged_latest)
 
-        fact_ids = self.fact().select("uuid")
+        if self._fixed_fact is not None or self.fact_path is None:
+            fact_ids = self.fact().select("uuid")
+        else:
+            fact_ids = self.id_lookup.near(self.fact_path, latest)
         if latest.count() <= self.broadcast_limit:
             # The fact's id column is filtered by the broadcast candidate ids, so
-            # the fact is scanned but never shuffled; what survives is at most
+            # they are scanned but never shuffled; what survives is at most
             # the candidates and is broadcast back.
             loaded = F.broadcast(
                 fact_ids.join(F.broadcast(latest.select("uuid")), "uuid", "left_semi").distinct())
