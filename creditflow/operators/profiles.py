@@ -40,10 +40,15 @@ def _distinct_keys(messages: DataFrame) -> DataFrame:
     return spark.read.schema("key binary").parquet(folder)
 
 
-def unanswered_requests(requests: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Request messages with a key that no decision message carries."""
+def unanswered_messages(requests: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The ``requests`` with a key that no decision message carries, as they are."""
     return (requests.where(F.col("key").isNotNull())
-            .join(_distinct_keys(decisions), "key", "left_anti")
+            .join(_distinct_keys(decisions), "key", "left_anti").select(*requests.columns))
+
+
+def unanswered_requests(requests: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Where and when each request was sent whose key no decision message carries."""
+    return (unanswered_messages(requests, decisions)
             .select("partition", "offset", F.col("key").cast("string").alias("uuid"),
                     F.col("timestamp").alias("created")))
 

@@ -221,6 +221,20 @@ class Warehouse:
         self._replace(project_applications(rows, schemas.FACT), self._fact, ["created"])
         return self.fact()
 
+    def correct_results(self, landing: DataFrame) -> DataFrame:
+        """Set the result of every fact row to its application's latest landed decision, and rebuild both marts.
+
+        Applications whose latest landed row is missing or invalid keep their result, and
+        none is added. A run that failed can simply be repeated.
+        """
+        self._fact.refresh()
+        landed = (latest_per_key(landing, "uuid", "created").where(candidate_problem().isNull())
+                  .select("uuid", decision_result("target").alias("landed_res")))
+        self.replace_fact(self.fact().join(landed, "uuid", "left")
+                          .withColumn("res", F.coalesce("landed_res", "res")))
+        self.refresh_marts()
+        return self.fact()
+
     @staticmethod
     def _loads(fact: DataFrame) -> list[dt.datetime]:
         return [row["load_dt"] for row in fact.select("load_dt").distinct().collect()]  # one row per load

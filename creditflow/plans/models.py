@@ -228,9 +228,9 @@ def model_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
              "model_approvals", "rule_approvals")
 
 
-def score_messages_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every request message from SQL with the published model's coefficients."""
-    c = M.coefficients(published_model(spark, data_dir))
+def score_messages_sql(spark: SparkSession, data_dir: str, coefficients: M.Coefficients | None = None) -> DataFrame:
+    """Score every request message from SQL with ``coefficients``, by default the published model's."""
+    c = coefficients or M.coefficients(published_model(spark, data_dir))
     fn = register_score_function(spark, c.weights, c.intercept)
     view = f"request_messages_{uuid.uuid4().hex[:12]}"
     inputs.request_messages(spark, data_dir).createOrReplaceTempView(view)
@@ -239,11 +239,15 @@ def score_messages_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def synthesize_applications(spark: SparkSession, data_dir: str, n: int = 1_000_000,
-                            seed: int = 5) -> DataFrame:
-    """Stand-in applications from the history's domains, written as the two CSV files."""
+                            seed: int = 5, labelled: bool = True) -> DataFrame:
+    """Stand-in applications from the history's domains, written as CSV.
+
+    The request file is always written, the history file only if the rows are ``labelled``.
+    """
     run = new_run_dir(spark, "synthesize")
-    synthesize(spark, inputs.history(spark, data_dir), n, seed).write.parquet(f"{run}/rows")
+    synthesize(spark, inputs.history(spark, data_dir), n, seed, labelled).write.parquet(f"{run}/rows")
     rows = spark.read.parquet(f"{run}/rows")
-    write_csv(rows, f"{run}/history_csv")
+    if labelled:
+        write_csv(rows, f"{run}/history_csv")
     write_csv(rows.drop("target"), f"{run}/requests_csv")
     return rows

@@ -15,8 +15,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditflow import schemas
 from creditflow.operators.joins import hot_keys, join_decisions
 from creditflow.operators.messages import encode_requests, quarantine_requests
+from creditflow.operators.profiles import unanswered_messages
 from creditflow.plans import inputs
 from creditflow.plans.loads import inserted_sql
 from creditflow.plans.messages import PARSED_REQUESTS_SQL
@@ -30,7 +32,7 @@ from creditflow.streaming.hourly import approval_rate, overdue_alerts, start_app
 from creditflow.streaming.landing_join import start_landing_join
 from creditflow.streaming.merge import start_stream_merge
 from creditflow.streaming.recovery import start_recovery
-from creditflow.streaming.scoring import start_scorer
+from creditflow.streaming.scoring import decide, start_scorer
 from creditflow.streaming.sinks import await_all
 
 # A decision within this time of a request counts as its answer.
@@ -190,6 +192,32 @@ def recover_quarantined_requests(spark: SparkSession, data_dir: str) -> DataFram
     return _landed(spark, f"{run}/landing")
 
 
+def decide_missed_requests(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                           decision_topic: str | None = None) -> DataFrame:
+    """Decide the requests that the scorer missed, land them, merge them and refresh both marts.
+
+    ``decision_topic`` is the lasting topic's folder; without it the given decisions are
+    copied into a run folder first. The new decisions are appended there at the end, so a
+    run that failed before decides the same requests again, and the merge loads each once.
+    Returns the rows that the fact gained.
+    """
+    model = published_model(spark, data_dir)
+    run = new_run_dir(spark, "missed")
+    topic = FileTopic(spark, decision_topic or f"{run}/decisions", "loan-decisions")
+    if decision_topic is None:
+        inputs.decision_messages(spark, data_dir).write.parquet(topic.path)
+    unanswered_messages(inputs.request_messages(spark, data_dir), topic.read()).write.parquet(f"{run}/missed")
+    missed = spark.read.schema(schemas.ENVELOPE).parquet(f"{run}/missed")
+    made = FileTopic(spark, f"{run}/made", topic.name)
+    made.append(decide(model, missed))
+    join_decisions(missed, made.read(), hot=hot_keys(missed)).write.parquet(f"{run}/landing")
+    wh = inputs.working_warehouse(spark, data_dir, "missed", warehouse=warehouse)
+    outcome = wh.merge(_landed(spark, f"{run}/landing"))
+    wh.refresh_marts()
+    topic.append(made.read().select("key", "value"))
+    return outcome.inserted
+
+
 def decide_and_load_request_file(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Publish the whole request file, decide it, land it, merge it and refresh both marts.
 
