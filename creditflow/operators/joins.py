@@ -5,53 +5,50 @@ stream-stream join; Spark picks the physical join for each.
 
 Key skew: one application may be sent far more often than any other (a third
 of all messages is assumed possible), and an id sent k times with m decisions
-yields k * m rows. The join therefore salts. Each request message gets a salt
-from a hash of its (partition, offset), and each decision is repeated once
-per salt of its key, so the join key becomes (key, salt) and a hot
-application's requests, its join state and its k * m output rows spread over
-many tasks.
-
-Given the hot keys (see :func:`hot_keys`, a bounded top-k profile of the
-topic), only those are salted, over ``hot_buckets`` salts (by default one per
-core of the cluster), and every other key joins unsalted with no
-repeated decisions. Without a hot-key list every key gets ``salt_buckets``
-salts, which needs no profile but repeats every decision.
+yields k * m rows. The join therefore deals a key's messages over a grid. A hash of
+its (partition, offset) gives each request a row and each decision a column. Requests
+are repeated for every column and decisions for every row, so each pair meets in exactly
+one cell, and no task gets all requests or all decisions of a hot application. With n
+cells a message is repeated about sqrt(n) times only.
+
+Given the hot keys (see :func:`hot_keys`, a profile of both topics), only those
+are dealt over ``hot_buckets`` cells (by default one per core of the cluster), and
+every other key joins in one cell with nothing repeated. Without a hot-key list every
+key gets ``salt_buckets`` cells, which needs no profile but repeats every message.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from math import isqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.operators.messages import valid_request_fields
 from creditflow.sources.presence import if_present
 
 DEFAULT_SALT_BUCKETS = 8
-# Keys holding at least this share of the request messages count as hot.
+# Keys holding at least this share of a topic's messages count as hot.
 HOT_KEY_MIN_SHARE = 0.001
-# At most this many hot keys are salted (a proven bound on the broadcast list).
-HOT_KEY_LIMIT = 100
 
 
-def hot_keys(request_messages: DataFrame, min_share: float = HOT_KEY_MIN_SHARE,
-             limit: int = HOT_KEY_LIMIT) -> list[bytes] | None:
-    """The most frequent request keys holding at least ``min_share`` of all messages.
+def hot_keys(*topics: DataFrame, min_share: float = HOT_KEY_MIN_SHARE) -> list[bytes] | None:
+    """The keys that hold at least ``min_share`` of the messages of any of ``topics``.
 
-    A two-stage count per key, then a top-``limit`` selection: at most
-    ``limit`` keys reach the driver, whatever the data size. An empty topic tells
-    nothing about its keys and gives None, so that all keys are salted evenly.
+    Counts are taken on each side of the shuffle, and a topic can't have more than
+    1 / ``min_share`` such keys, so few reach the driver whatever the data size. If the
+    topics are empty, nothing is known about their keys: None, so that all are dealt alike.
     """
-    keyed = request_messages.where(F.col("key").isNotNull())
-    total = keyed.select(F.count(F.lit(1))).scalar()
-    if keyed.isEmpty():
-        return None
-    counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    top = (counts.where(F.col("n") >= F.lit(min_share) * total)
-           .orderBy(F.desc("n"), F.asc("key")).limit(limit))
-    return [bytes(r["key"]) for r in top.collect()]
+    found, empty = set(), True
+    for topic in topics:
+        keyed = topic.where(F.col("key").isNotNull())
+        total = keyed.count()
+        empty = empty and total == 0
+        counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+        found |= {bytes(row["key"]) for row in counts.where(F.col("n") >= min_share * total).collect()}
+    return None if empty else sorted(found)
 
 
 def valid_requests(messages: DataFrame) -> DataFrame:
@@ -74,29 +71,32 @@ def join_decisions(request_messages: DataFrame, decision_messages: DataFrame,
 
     With ``max_delay`` (e.g. ``"10 minutes"``) only decisions timed within
     ``[request time, request time + max_delay]`` match. ``keep_decided`` adds the decision
-    message's time as ``decided``. ``hot`` lists keys to salt over
-    ``hot_buckets`` salts; other keys are then not salted.
+    message's time as ``decided``. ``hot`` lists keys to deal over
+    ``hot_buckets`` cells; other keys then stay in one.
     """
     requests = valid_requests(request_messages)
     decisions = (decision_messages.where(F.col("key").isNotNull())
-                 .select(F.col("key").alias("d_key"),
+                 .select(F.col("key").alias("d_key"), "partition", "offset",
                          F.col("value").cast("string").alias("target"),
                          F.col("timestamp").alias("decided")))
 
-    if hot is not None:
-        spread = hot_buckets or request_messages.sparkSession.sparkContext.defaultParallelism
-        r_salts = (F.when(F.col("key").isin(*hot), F.lit(spread)).otherwise(F.lit(1))
-                   if hot else F.lit(1))
-        d_salts = (F.when(F.col("d_key").isin(*hot), F.lit(spread)).otherwise(F.lit(1))
-                   if hot else F.lit(1))
-    else:
-        r_salts = d_salts = F.lit(salt_buckets)
-    requests = requests.withColumn(
-        "r_salt", F.pmod(F.xxhash64("partition", "offset"), r_salts.cast("long")).cast("int"))
-    decisions = decisions.withColumn(
-        "d_salt", F.explode(F.sequence(F.lit(0), d_salts - F.lit(1))))
-
-    condition = (F.col("key") == F.col("d_key")) & (F.col("r_salt") == F.col("d_salt"))
+    def cells(key: str, count: int) -> Column:
+        if hot is None:
+            return F.lit(count)
+        return F.when(F.col(key).isin(*hot), F.lit(count)).otherwise(F.lit(1)) if hot else F.lit(1)
+
+    def dealt(messages: DataFrame, key: str, own: str, own_cells: int, other: str, other_cells: int) -> DataFrame:
+        place = F.pmod(F.xxhash64("partition", "offset"), cells(key, own_cells).cast("long")).cast("int")
+        return (messages.withColumn(own, place).drop("partition", "offset")
+                .withColumn(other, F.explode(F.sequence(F.lit(0), cells(key, other_cells) - F.lit(1)))))
+
+    spread = salt_buckets if hot is None else hot_buckets or request_messages.sparkSession.sparkContext.defaultParallelism
+    columns = isqrt(spread)
+    rows = -(-spread // columns)
+    requests = dealt(requests, "key", "r_row", rows, "r_column", columns)
+    decisions = dealt(decisions, "d_key", "d_column", columns, "d_row", rows)
+    condition = ((F.col("key") == F.col("d_key")) & (F.col("r_row") == F.col("d_row"))
+                 & (F.col("r_column") == F.col("d_column")))
     if max_delay is not None:
         condition = condition & (F.col("decided") >= F.col("created")) & (
             F.col("decided") <= F.col("created") + F.expr(f"INTERVAL {max_delay}"))

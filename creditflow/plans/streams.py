@@ -2,7 +2,7 @@
 
 Each job takes ``(spark, data_dir)`` and reads the topic tables there as file
 streams from the earliest message. Before a join starts, a bounded profile of
-the retained request topic names its hot keys, which the join salts widely.
+both retained topics names their hot keys, which the join deals over many tasks.
 Runs use ``availableNow`` triggers, so a job processes everything present and
 stops with its checkpoint committed; the same code runs continuously when
 started without it.
@@ -51,7 +51,7 @@ def run_landing_join(spark: SparkSession, data_dir: str, run: str) -> str:
     queries = start_landing_join(inputs.request_stream(spark, data_dir),
                                  inputs.decision_stream(spark, data_dir),
                                  f"{run}/landing", f"{run}/quarantine", f"{run}/checkpoints",
-                                 hot=hot_keys(inputs.request_messages(spark, data_dir)))
+                                 hot=hot_keys(inputs.request_messages(spark, data_dir), inputs.decision_messages(spark, data_dir)))
     await_all(queries)
     return f"{run}/landing"
 
@@ -84,8 +84,8 @@ def backfill_landing_from_topics(spark: SparkSession, data_dir: str) -> DataFram
     """Rebuild the landing folder in one batch from the retained topics."""
     apply_job_settings(spark)
     run = new_run_dir(spark, "backfill")
-    requests = inputs.request_messages(spark, data_dir)
-    join_decisions(requests, inputs.decision_messages(spark, data_dir), hot=hot_keys(requests)) \
+    requests, decisions = inputs.request_messages(spark, data_dir), inputs.decision_messages(spark, data_dir)
+    join_decisions(requests, decisions, hot=hot_keys(requests, decisions)) \
         .write.mode("append").parquet(f"{run}/landing")
     quarantine_requests(requests).write.mode("append").parquet(f"{run}/quarantine")
     return _landed(spark, f"{run}/landing")
@@ -168,7 +168,7 @@ def stream_merge_into_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     query = start_stream_merge(inputs.request_stream(spark, data_dir),
                                inputs.decision_stream(spark, data_dir), wh,
                                new_run_dir(spark, "stream-merge") + "/checkpoint",
-                               hot=hot_keys(inputs.request_messages(spark, data_dir)))
+                               hot=hot_keys(inputs.request_messages(spark, data_dir), inputs.decision_messages(spark, data_dir)))
     await_all([query])
     return wh.fact()
 

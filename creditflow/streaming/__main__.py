@@ -115,7 +115,7 @@ def main() -> None:
         decisions = topic(spark, args.decisions, "loan-decisions")
         queries = start_landing_join(requests.read_stream(), decisions.read_stream(),
                                      args.landing, args.quarantine, args.checkpoint,
-                                     available_now=once, hot=lambda: hot_keys(requests.read()),
+                                     available_now=once, hot=lambda: hot_keys(requests.read(), decisions.read()),
                                      state_partitions=args.state_partitions)
     elif args.job == "dedupe":
         queries = [start_dedupe(requests.read_stream(), args.output, args.checkpoint,
@@ -125,7 +125,7 @@ def main() -> None:
         warehouse = Warehouse(spark, args.warehouse).create()
         queries = [start_stream_merge(requests.read_stream(), decisions.read_stream(),
                                       warehouse, args.checkpoint, available_now=once,
-                                      hot=lambda: hot_keys(requests.read()),
+                                      hot=lambda: hot_keys(requests.read(), decisions.read()),
                                       state_partitions=args.state_partitions)]
     await_all(queries)
 

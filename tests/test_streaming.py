@@ -53,19 +53,29 @@ def test_bounded_join_matches_only_within_the_delay(spark):
     assert [r["uuid"] for r in got] == ["a"]
 
 
-def test_join_spreads_a_hot_key_over_salts(spark):
-    # Made-up topic: one application sent 40 times and decided 5 times.
-    requests = spark.createDataFrame([_msg("hot", "N,J,1,2,3", i, i) for i in range(40)],
+def test_no_task_gets_all_messages_of_a_hot_key(spark):
+    # Made-up topics: one application sent 40 times and decided 30 times, and an ordinary one.
+    requests = spark.createDataFrame([_msg("hot", "N,J,1,2,3", i, i) for i in range(40)] + [_msg("b", "N,J,1,2,3", 40, 0)],
                                      schemas.ENVELOPE)
-    decisions = spark.createDataFrame([_msg("hot", "1", i, i) for i in range(5)],
-                                      schemas.ENVELOPE)
+    decisions = spark.createDataFrame([_msg("hot", "1", i, i) for i in range(30)] + [_msg("b", "1", 30, 0)], schemas.ENVELOPE)
     assert hot_keys(requests, min_share=0.5) == [b"hot"]
-    joined = join_decisions(requests, decisions, hot=[b"hot"], hot_buckets=8)
-    assert joined.count() == 200
-    plan = joined._jdf.queryExecution().executedPlan().toString()
-    assert "r_salt" in plan and "d_salt" in plan
-    salts = joined.select(F.pmod(F.xxhash64(F.lit(1), "created"), F.lit(8))).distinct().count()
-    assert salts > 1
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "200"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = join_decisions(requests, decisions, hot=[b"hot"], hot_buckets=16, keep_decided=True)
+        rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    pairs = [(r["created"], r["decided"]) for r in rows if r["uuid"] == "hot"]
+    assert len(pairs) == len(set(pairs)) == 1200 and len(rows) == 1201
+    for column, total in (("created", 40), ("decided", 30)):
+        seen = {}
+        for r in rows:
+            seen.setdefault(r["task"], set()).add(r[column])
+        assert len(seen) > 8 and max(map(len, seen.values())) < 0.7 * total
 
 
 def test_stream_join_equals_batch_join(spark, sf0001):
@@ -143,10 +153,9 @@ def test_a_batch_reads_only_days_in_reach(spark):
     assert not any("batch=0-" in file for file in files) and any("batch=1-" in file for file in files)
 
 
-def test_hot_key_profile_is_bounded(spark):
-    # Made-up topic: 300 keys with equal shares, all above the hot threshold.
-    rows = [_msg(f"k{i % 300}", "N,J,1,2,3", i, 0) for i in range(3000)]
-    requests = spark.createDataFrame(rows, schemas.ENVELOPE)
-    hot = hot_keys(requests, min_share=0.001, limit=100)
-    assert len(hot) == 100 and len(set(hot)) == 100
-    assert hot == sorted(hot)
+def test_hot_keys_of_either_topic_are_found(spark):
+    # Made-up topics: 300 keys with equal shares in one, a single frequent key in the other.
+    requests = spark.createDataFrame([_msg(f"k{i % 300}", "N,J,1,2,3", i, 0) for i in range(3000)], schemas.ENVELOPE)
+    decisions = spark.createDataFrame([_msg("often", "1", i, 0) for i in range(9)] + [_msg(None, "1", 9, 0)], schemas.ENVELOPE)
+    assert hot_keys(requests, decisions, min_share=0.001) == sorted([b"often", *(f"k{i}".encode() for i in range(300))])
+    assert hot_keys(requests, decisions, min_share=0.01) == [b"often"]
