@@ -183,6 +183,40 @@ def test_marts_kept_current_by_loads_equal_a_full_rebuild(spark, sf001):
     assert outcome.inserted.count() > 0
 
 
+def test_marts_of_a_fact_with_a_load_for_every_row(spark, monkeypatch):
+    """The loads a mart includes stay in tables: the program itself gets a few rows, however many there are."""
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    # Made-up applications, each loaded on its own.
+    rows = spark.range(3000).select(
+        F.col("id").cast("string").alias("uuid"), F.timestamp_seconds(F.col("id") + 1_700_000_000).alias("load_dt"),
+        F.timestamp_seconds(F.col("id") * 86_400).alias("created"), F.lit("North").alias("region"),
+        F.lit("Clerk").alias("job_title"), F.lit(1.0).alias("salary"), F.lit(2.0).alias("loan_amount"),
+        F.lit(12).alias("period"), F.lit("POS").alias("res"))
+    wh = Warehouse(spark, f"{new_run_dir(spark, 'test-many-loads')}/warehouse")
+    wh.load_fact(rows.where("id % 2 = 0"))
+    fetched = []
+    collect = DataFrame.collect
+
+    def counted(df):
+        found = collect(df)
+        fetched.append(max([len(found), *(len(v) for row in found for v in row if isinstance(v, list))]))
+        return found
+
+    monkeypatch.setattr(DataFrame, "collect", counted)
+    wh.refresh_marts()
+    # Loads with times between and around those that the marts include.
+    rows.where("id % 2 = 1").write.mode("append").parquet(wh.fact_path)
+    monthly, region_job = wh.update_marts()
+    assert max(fetched, default=0) < 100
+    monkeypatch.undo()
+    assert [tuple(r) for r in region_job.collect()] == [("North", "Clerk", "POS", 3000)]
+    assert monthly.select(F.sum("cnt")).first()[0] == 3000
+    version = wh._monthly.current()
+    wh.update_marts()
+    assert wh._monthly.current() == version
+
+
 def test_incremental_landing_merge_reads_only_new_files(spark):
     from creditflow.streaming.merge import start_landing_merge
 
