@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import os
 import struct
-import zlib
 from collections import defaultdict
 from typing import NamedTuple
 from unicodedata import is_normalized
@@ -117,22 +116,22 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
                      text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Documents as pieces of at most ``capacity`` tokens, each document closed by ``end_id``.
 
-    Returns ``doc_id, piece, start, length, ids_crc32``. Null text counts as empty
-    and gives one piece that holds only ``end_id``.
+    Returns ``doc_id, piece, start, length, ids_crc32, ids``, the ids as little-endian unsigned 32-bit
+    integers. Null text counts as empty and gives one piece that holds only ``end_id``.
     """
     end, width = np.uint32(end_id).tobytes(), 4 * capacity
-    piece = pa.struct([("length", pa.int64()), ("ids_crc32", pa.int64())])
 
-    @F.arrow_udf("array<struct<length: bigint, ids_crc32: bigint>>")
+    @F.arrow_udf("array<binary>")
     def pieces(texts: pa.Array) -> pa.Array:
         documents = [ids + end for ids in word_ids(tokenizer).encode([t or b"" for t in texts.to_pylist()])]
-        return pa.array([[{"length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
-                          for part in (ids[at:at + width] for at in range(0, len(ids), width))]
-                         for ids in documents], pa.list_(piece))
+        return pa.array([[ids[at:at + width] for at in range(0, len(ids), width)] for ids in documents],
+                        pa.list_(pa.binary()))
 
     return (docs.select(F.col(doc_id).alias("doc_id"), pieces(F.col(text).cast("binary")).alias("pieces"))
-            .select("doc_id", F.posexplode("pieces").alias("piece", "p"))
-            .select("doc_id", "piece", (F.col("piece").cast("long") * capacity).alias("start"), "p.*"))
+            .select("doc_id", F.posexplode("pieces").alias("piece", "ids"))
+            .select("doc_id", "piece", (F.col("piece").cast("long") * capacity).alias("start"),
+                    F.shiftright(F.octet_length("ids"), 2).cast("long").alias("length"),
+                    F.crc32("ids").alias("ids_crc32"), "ids"))
 
 
 class Run(NamedTuple):
@@ -243,11 +242,14 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048,
-                   text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+                   text: str = "text", doc_id: str = "doc_id", with_ids: bool = True) -> DataFrame:
     """Tokenise ``docs`` and pack them into as few sequences of ``capacity`` tokens as best fit gives.
 
-    Only documents longer than a sequence are cut. Repeated rows and null ids are
-    packed like all others; an empty table gives an empty result.
+    Each piece comes with its token ids, so a sequence is the ``ids`` of its pieces in the order
+    of ``offset``. Without ``with_ids`` only their checksum is stored, which is enough for places.
+    Only documents longer than a sequence are cut. Repeated rows and null ids are packed like
+    all others; an empty table gives an empty result.
     """
     prepare(docs)
-    return pack(tokenised_pieces(docs, tokenizer, capacity, text=text, doc_id=doc_id), capacity)
+    pieces = tokenised_pieces(docs, tokenizer, capacity, text=text, doc_id=doc_id)
+    return pack(pieces if with_ids else pieces.drop("ids"), capacity)

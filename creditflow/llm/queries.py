@@ -30,8 +30,9 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
-    packed = packing.pack_documents(read_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+    """All documents packed into sequences of 2048 tokens, with a checksum of each piece's ids."""
+    packed = packing.pack_documents(read_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"),
+                                    with_ids=False)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 

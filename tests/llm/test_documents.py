@@ -172,6 +172,22 @@ def test_packed_documents(docs, rows, nothing):
     assert packing.pack_documents(nothing, path, 2048).count() == 0
 
 
+def test_pipeline_packs_the_tokens_themselves(spark, docs, rows):
+    import corpus_pipeline
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json")
+    texts = defaultdict(bytes)
+    for r in sorted(corpus_pipeline.packed(spark, docs, "").collect(), key=lambda r: r["start"]):
+        assert len(r["ids"]) == 4 * r["length"]
+        texts[r["doc_id"]] += r["ids"]
+    once = {doc: text for doc, text, *_ in rows if sum(row[0] == doc for row in rows) == 1}
+    assert once
+    for doc, text in once.items():
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(texts[doc], "<u4").tolist() == [*ids, 0]
+
+
 # Made-up texts that tokenisers treat differently from ordinary prose.
 ODD_TEXTS = ["", "  ", "a" * 3000, " " * 500, "\x1c\x1d x\x85y\xa0z", "ΑΣ ας İ", "日本語テキスト", "é ́x", "<|endoftext|> <|ENDOFTEXT|>.",
              "don't. we'll, I'M..", "abab" * 400, "🙂👩‍👧", "Ünter ÜBER über."]
