@@ -11,10 +11,14 @@ then number the pieces of each length and look their places up in the plan.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 from collections import defaultdict
-from typing import NamedTuple
+from functools import cached_property
+from itertools import chain
+from typing import TYPE_CHECKING, NamedTuple
 from unicodedata import is_normalized
 
 import numpy as np
@@ -24,6 +28,9 @@ from pyspark.sql import functions as F
 
 from creditflow.llm.staging import held, prepare, staged
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 # Words whose ids a worker remembers; at about 200 bytes each.
 REMEMBERED_WORDS = 350_000
 # Their total length, which matters where text has few spaces.
@@ -35,6 +42,29 @@ _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
+# Parts of lower-case words that are encoded separately, and the line ends between words.
+PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|[0-9]|\n|(?:[^\w\n]|_)+")
+# ASCII characters that are no letters.
+_SIGNS = "".join(c for c in map(chr, range(128)) if not c.isalpha())
+
+
+def _ranks(path: str) -> dict[bytes, int]:
+    """The vocabulary's ids by their bytes, where a space stands for the end of a word.
+
+    Ids rise in the order of merges. A last byte with the end mark is below all of them, so
+    merging by rank joins the mark first, which is where the vocabulary's own merges start.
+    """
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    byte_of = {chr(byte): byte for byte in _PRINTABLE} | {chr(c): byte for byte, c in BYTE_CHARACTERS.items()}
+    mark = model["end_of_word_suffix"]
+    ranks = {}
+    for token, rank in model["vocab"].items():
+        letters = token.removesuffix(mark)
+        ranks[bytes(map(byte_of.__getitem__, letters or token)) + b" " * (0 < len(letters) < len(token))] = rank
+    return ranks
+
+
 class WordIds(dict):
     """Ids of white-space separated words as little-endian unsigned 32-bit bytes.
 
@@ -43,64 +73,58 @@ class WordIds(dict):
     """
 
     def __init__(self, path: str):
+        import tiktoken
+
+        self.path = path
+        ranks = _ranks(path)
+        self.line_end = ranks[b"\n "]
+        self.merges = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self.size = 0
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        self.size = 0
+        return Tokenizer.from_file(self.path)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         split = [text.split() for text in texts]
         if len(self) > REMEMBERED_WORDS or self.size > REMEMBERED_BYTES:
             self.clear()
             self.size = 0
-        new = {word for words in split for word in words if word not in self}
+        new = set(chain.from_iterable(split)).difference(self)
         self.size += sum(map(len, new))
         self.learn(new)
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
     def learn(self, words: set[bytes]) -> None:
-        """Encode ``words``; those that differ in ASCII case or a final dot or comma share the work."""
-        others = {b".", b","}
-        ended = []
+        """Encode ``words``; those with nothing to normalise but case need only the merges."""
+        plain, rest = [], []
         for word in words:
-            stem = self._stem(word)
-            if stem not in self and stem not in others:
-                ids = self._merge_only(stem)
-                if ids is None:
-                    others.add(stem)
-                else:
-                    self[stem] = ids
-            if stem is not word:
-                ended.append((word, stem))
-        rest = list(others)
+            (plain if self._is_plain(word) else rest).append(word)
+        if plain:
+            # One call for all words, each on a line of its own.
+            parts = PARTS.findall(b"\n".join([*plain, b""]).decode().lower())
+            ids = self.merges.encode_to_numpy(" ".join([*parts, ""]))
+            ends = np.flatnonzero(ids == self.line_end) * 4
+            ids = ids.astype("<u4").tobytes()
+            self.update(zip(plain, map(ids.__getitem__, map(slice, [0, *(ends[:-1] + 4).tolist()], ends.tolist()))))
         for start in range(0, len(rest), 20_000):
             part = rest[start:start + 20_000]
-            encoded = self.tokenizer.encode_batch_fast([stem.decode("utf-8", "replace") for stem in part],
+            encoded = self.tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in part],
                                                        add_special_tokens=False)
-            self.update((stem, _packed(e.ids)) for stem, e in zip(part, encoded))
-        for word, stem in ended:
-            self[word] = self[stem] + self[word[-1:]] if len(stem) < len(word) else self[stem]
-
-    def _merge_only(self, stem: bytes) -> bytes | None:
-        """Ids of a word with nothing to normalise or split, where only the merges are left to do."""
-        if stem.isalpha():  # ASCII letters, which ``_stem`` has put in lower case
-            return _packed([token.id for token in self.model.tokenize(stem.decode())])
-        letters = stem.decode("utf-8", "replace")
-        if letters.isalpha() and letters == letters.lower() and is_normalized("NFC", letters):
-            as_characters = stem.decode("latin-1").translate(BYTE_CHARACTERS)
-            return _packed([token.id for token in self.model.tokenize(as_characters)])
-        return None
+            self.update((word, _packed(e.ids)) for word, e in zip(part, encoded))
 
     @staticmethod
-    def _stem(word: bytes) -> bytes:
-        if word[-1:] in (b".", b",") and word[-2:-1].isalpha():
-            word = word[:-1]
-        # Special tokens are case-sensitive, so what could become one stays as it is.
-        if word.isascii() and not word.islower() and b"<|" not in word:
-            word = word.lower()
-        return word
+    def _is_plain(word: bytes) -> bool:
+        if b"<|" in word:  # could be a special token
+            return False
+        if word.isascii():
+            return True
+        # The lower case of a capital sigma depends on its neighbours in Python only.
+        letters = word.decode("utf-8", "replace")
+        return letters.strip(_SIGNS).isalpha() and "\u03a3" not in letters and is_normalized("NFC", letters)
 
 
 def _packed(ids: list[int]) -> bytes:

@@ -215,6 +215,17 @@ def test_tokens_equal_those_of_the_libraries():
         assert (n_words, n_tokens) == (1, len(unigram.encode(token_counts.WORD_START + word).ids))
 
 
+def test_new_words_need_only_the_merges():
+    words = packing.WordIds(os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json")
+    text = "It's (nearly) 2024, don't SHOUT: Über-all? _x_ naïve, «a»"  # made up for this test
+    plain = text.replace("Über-all", "Überall").replace(" «a»", "")
+    ids, = words.encode([plain.encode()])
+    assert "tokenizer" not in vars(words)  # the library's slower way is loaded at its first use
+    assert np.frombuffer(ids, "<u4").tolist() == words.tokenizer.encode(plain, add_special_tokens=False).ids
+    ids, = words.encode([text.encode()])
+    assert np.frombuffer(ids, "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_languages_and_spans(spark):
     rng = random.Random(5)
     # Two made-up languages and one in another script.
