Leave out rare three-word runs before building phrase edges

Symptom: op12_phrase_collocations shuffled 6.3 times as much for five times the documents, as more and more grams were sent that no phrase asked for could use.
Evidence: The pair count grew in proportion, from 159 to 811 MB, but the edges grew from 84 to 668 MB and the phrase counts from 63 to 534 MB: in a larger corpus most pairs are frequent, while most longer runs stay rare.
Fix: Runs of three words whose pairs are both frequent are counted by hash too, and a gram ends before a rare one. Counts of frequent phrases stay exact.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1103 -> 1187 s, shuffle 2.07 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 2.00 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 13568 -> 10160 s, shuffle 28.15 -> 21.01 GB, spill 29.99 -> 11.52 GB, read 16.55 -> 20.10 GB, longest task 150 -> 98 s, peak JVM execution memory of a task 1778 -> 872 MB; with hot keys, at 0.6 GB of input CPU 554 -> 576 s, shuffle 0.52 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.59 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -6,10 +6,12 @@ first three words to its last three. Counts of shorter phrases needn't be gather
 a phrase occurs as often as edges start with it. Where a piece of text ends, shorter
 grams make up for the missing edges.
 
-Most word pairs are too rare to be part of any phrase asked for. So pairs are counted
-first, by hash, and those that may be frequent are marked in a bitmap of fixed size. A
-gram ends before a rare pair as it does at the end of a piece. A full bitmap or equal
-hashes only let more grams through; counts are exact in any case.
+Most runs of words are too rare to be part of any phrase asked for. So pairs are counted
+first, by hash, and those that may be frequent are marked in a bitmap of fixed size. Then
+come runs of three words whose pairs are both marked, as in a large corpus most pairs are
+frequent while most longer runs stay rare. A gram ends before a rare run as it does at the
+end of a piece. A full bitmap or equal hashes only let more grams through; counts are
+exact in any case.
 
 Edges that follow each other without a branch belong to one fixed passage. Such unary
 paths are put together by doubling, so that a long one takes few rounds.
@@ -32,6 +34,8 @@ END = b"."  # stands for the end of a piece, since no word holds a full stop
 _TO_SPACES = bytes.maketrans(b"\t,;:!?\n\x0b\x0c\r", b" .........")
 _FACTOR, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(29)
 BITMAP_BITS = 26  # 8 MB
+# Runs of up to so many words are counted first. Few longer ones are rare if all in them are frequent.
+MARKED_WORDS = 3
 # Grams that a task sums up before it hands them on.
 HELD_GRAMS = 200_000
 # The best phrases of a language are found among those of so many shares.
@@ -43,13 +47,24 @@ def words_and_ends(texts: Iterable[bytes | None]) -> list[bytes]:
     return b" . ".join((text or b"").lower().translate(_TO_SPACES).replace(b".", b" . ") for text in texts).split()
 
 
-def _pairs(words: list[bytes], lang: str) -> tuple[np.ndarray, np.ndarray]:
-    """For each word but the last, the hash of it and its successor, and whether both are in one piece."""
+def _runs(words: list[bytes], lang: str, longest: int, bitmap: np.ndarray,
+          marked: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For two to ``longest`` words, the hash of the run that starts at each word, and whether it may be frequent.
+
+    Such a run lies in one piece, and no run inside it is known to be rare. ``bitmap`` tells
+    that of runs of up to ``marked`` words.
+    """
     hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    inside = hashed != np.uint64(xxhash.xxh3_64_intdigest(END))
-    pairs = (hashed[:-1] * _FACTOR + hashed[1:]) ^ np.uint64(xxhash.xxh3_64_intdigest(lang))
-    pairs *= _FACTOR
-    return pairs ^ (pairs >> _SHIFT), inside[:-1] & inside[1:]
+    possible = hashed != np.uint64(xxhash.xxh3_64_intdigest(END))
+    for size in range(2, longest + 1):
+        hashed = (hashed[:-1] * _FACTOR + hashed[1:]) ^ np.uint64(xxhash.xxh3_64_intdigest(lang))
+        hashed *= _FACTOR
+        hashed ^= hashed >> _SHIFT
+        possible = possible[:-1] & possible[1:]
+        if size <= marked:
+            bits = hashed & np.uint64(64 * len(bitmap) - 1)
+            possible &= (bitmap[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1)) == 1
+        yield hashed, possible
 
 
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
@@ -60,39 +75,38 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
         yield lang, words_and_ends(given)
 
 
-def frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
-    """A bitmap that marks every word pair with at least ``min_count`` occurrences, and maybe others."""
+def _mark_frequent(texts: DataFrame, size: int, min_count: int, bitmap: np.ndarray) -> np.ndarray:
+    """Add all runs of ``size`` words with at least ``min_count`` occurrences, and maybe others, to a bitmap of the shorter ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, words in _by_language(batch):
-                pairs, inside = _pairs(words, lang) if words else (np.empty(0, np.uint64), np.empty(0, bool))
-                found, n = np.unique(pairs[inside], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["pair", "n"])
+                if len(words) >= size:
+                    *_, (runs, possible) = _runs(words, lang, size, bitmap, size - 1)
+                    found, n = np.unique(runs[possible], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["run", "n"])
 
-    frequent = (texts.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-                .where(F.col("n") >= min_count).withColumn("bit", F.shiftrightunsigned("pair", 64 - BITMAP_BITS)))
+    frequent = (texts.mapInArrow(count, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
+                .where(F.col("n") >= min_count).withColumn("bit", F.col("run").bitwiseAND(64 * len(bitmap) - 1)))
     marks = (frequent.groupBy(F.shiftright("bit", 6).alias("at"))
              .agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))").alias("bits")))
-    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
+    found = np.zeros(len(bitmap), np.int64)
     for row in marks.toLocalIterator():  # at most the bitmap itself
-        bitmap[row["at"]] = row["bits"]
-    return bitmap.view(np.uint64)
+        found[row["at"]] = row["bits"]
+    return bitmap | found.view(np.uint64)
 
 
-def weighted_edges(texts: DataFrame, bitmap: np.ndarray, longest: int) -> DataFrame:
-    """``lang``, ``gram`` and ``n``: the longest gram without a rare pair that starts at each word, summed up."""
+def weighted_edges(texts: DataFrame, min_count: int, longest: int) -> DataFrame:
+    """``lang``, ``gram`` and ``n``: the longest gram without a rare run that starts at each word, summed up."""
+    marked = min(longest, MARKED_WORDS)
+    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.uint64)
+    for size in range(2, marked + 1):
+        bitmap = _mark_frequent(texts, size, min_count, bitmap)
 
     def grams(words: list[bytes], lang: str) -> Iterator[bytes]:
-        pairs, inside = _pairs(words, lang)
-        bits = pairs >> np.uint64(64 - BITMAP_BITS)
-        goes_on = inside & ((bitmap[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1)) == 1)
-        length, joined = np.ones(len(words), np.int64), np.ones(len(words), bool)
-        for ahead in range(longest - 1):  # joined: all pairs up to this one go on
-            reach = np.zeros(len(words), bool)
-            reach[:max(0, len(goes_on) - ahead)] = goes_on[ahead:]
-            joined &= reach
-            length += joined
+        length = np.ones(len(words), np.int64)
+        for _, possible in _runs(words, lang, longest, bitmap, marked):
+            length[:len(possible)] += possible
         for at, size in enumerate(length.tolist()):
             if size > 1:
                 yield b" ".join(words[at:at + size])
@@ -174,7 +188,7 @@ def collocations(docs: DataFrame, top: int, min_count: int, longest: int = 4, co
     prepare(docs)
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
                         F.col(text).cast("string").cast("binary").alias("text"))
-    edges = staged(weighted_edges(texts, frequent_pairs(texts, min_count), longest), "phrase-edges")
+    edges = staged(weighted_edges(texts, min_count, longest), "phrase-edges")
     totals = edges.groupBy("lang").agg(F.sum("n").alias("n"))
     frequent = staged(_counts(edges, min_count), "phrases")
 

@@ -63,6 +63,23 @@ def test_a_full_bitmap_changes_no_count(spark, rows, monkeypatch):
     assert sorted(map(tuple, phrases.collocations(docs, 30, 10).drop("passage").collect())) == _plain(rows[:60], 30, 10)
 
 
+def test_edges_end_before_rare_runs(spark):
+    # Every pair is frequent, but of the longer runs only those of "p q r s".
+    texts = [f"{x} b {y}" for x in "acd" for y in "xyz"] * 2 + ["p q r s"] * 6 + ["p q", "", None]
+    docs = spark.createDataFrame([("en", None if t is None else t.encode()) for t in texts], "lang string, text binary")
+    found = {r["gram"]: r["n"] for r in phrases.weighted_edges(docs, min_count=6, longest=4).collect()}
+    assert found == {"a b": 6, "c b": 6, "d b": 6, "b x": 6, "b y": 6, "b z": 6, "x": 6, "y": 6, "z": 6,
+                     "p q r s": 6, "q r s": 6, "r s": 6, "s": 6, "p q": 1, "q": 1}
+
+
+@pytest.mark.parametrize("longest", [2, 3])
+def test_shorter_phrases(spark, rows, longest):
+    docs = spark.createDataFrame(rows[:60], "text string, lang string")
+    found = phrases.collocations(docs, 10_000, 10, longest=longest, contained_percent=101).select("lang", "phrase", "a")
+    longer = phrases.collocations(docs, 10_000, 10, contained_percent=101).select("lang", "phrase", "a")
+    assert sorted(map(tuple, found.collect())) == sorted(r for r in map(tuple, longer.collect()) if len(r[1].split(" ")) <= longest)
+
+
 def test_passages_and_rings(spark):
     edges = {"p q r s": "p q r s t u v", "q r s t": "p q r s t u v", "r s t u": "p q r s t u v", "s t u v": "p q r s t u v",
              "t u v w": "t u v w", "t u v x": "t u v x", "1 2 3 1": None, "2 3 1 2": None, "3 1 2 3": None}
