Take only texts with possible secrets apart, after a quick test

Symptom: op8_secret_scans spent 815 CPU seconds a GB in the JVM, nearly all in one stage of regular expressions, although few texts hold anything to report.
Evidence: The plan's filter collected every match of seven patterns twice for every text, and once more for those that stayed; a text was also split again for each of its matches.
Fix: Each pattern has a simple hint that any match contains. The filter tests the hint, then the pattern, and only the texts left are split, once per pattern whose hint they contain.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 765 -> 303 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 60 -> 18 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 8162 -> 1577 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 6.05 GB, longest task 188 -> 44 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 458 -> 201 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 33 -> 9 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -9,11 +9,16 @@ a URL are no candidates, or ordinary links would confirm each other. Only the ne
 decide, so the join is a running maximum over a document's sorted intervals, not a
 pairing.
 
+Few texts hold any part, and the full patterns are slow. So each pattern has a simple hint
+that is tested first, and only texts with a match are taken apart.
+
 Positions count code points from 0, and ends are exclusive.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +28,10 @@ from creditflow.llm.staging import PLACE, prepare, staged, with_place
 
 
 class Part(NamedTuple):
-    """A kind of interval. ``minimum`` is the least length of the pattern's ``group``."""
+    """A kind of interval. ``minimum`` is the least length of the pattern's ``group``.
+
+    ``hint`` is a quick pattern found in every text that ``pattern`` is found in.
+    """
 
     kind: str
     pattern: str
@@ -31,44 +39,51 @@ class Part(NamedTuple):
     is_partner: bool = False
     group: int = 0
     minimum: int = 1
+    hint: str = ""
 
 
 PARTS = [
     Part("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-         "secret", group=2, minimum=6),
+         "secret", group=2, minimum=6, hint=r"(?i)[psta](?:assw|ecret|oken|pi_?key)"),
     Part("access", r"AKIA[A-Z0-9]{16,}+", "secret", is_partner=True),
-    Part("hex", r"(?<![0-9a-f])[0-9a-f]{24,}+", "secret"),
+    Part("hex", r"(?<![0-9a-f])[0-9a-f]{24,}+", "secret", hint="[0-9a-f]{24}"),
     # Inside a URL only the password before its host and the values of its keys can be secret.
     # The character before is tested first, as looking further back at every place is slow.
     Part("url", r"""(?i)(?<=:)(?<=://[^\s/@:"'<>]{1,64}:)[^\s/@"'<>]{6,}+(?=@)|"""
-                r"(?<==)(?<=[?&](?:key|sig|signature|auth|credential|access_?key)=)[A-Za-z0-9%+/_.-]{16,}+", "secret"),
+                r"(?<==)(?<=[?&](?:key|sig|signature|auth|credential|access_?key)=)[A-Za-z0-9%+/_.-]{16,}+", "secret",
+         hint=r"""[:?&](?://[^\s/@:"'<>]+:|[A-Za-z_]+=)"""),
     # Long words with digits in several places.
-    Part("linked", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_]*+[0-9]++[A-Za-z+/_]++[0-9])[A-Za-z0-9+/_]{16,}+=*+(?![A-Za-z0-9-])", "weak"),
+    Part("linked", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_]*+[0-9]++[A-Za-z+/_]++[0-9])[A-Za-z0-9+/_]{16,}+=*+(?![A-Za-z0-9-])", "weak",
+         hint="[0-9][A-Za-z+/_]++[0-9]"),
     Part("user", r"""(?i)\b(?:user(?:name)?|login|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]+""",
-         "partner", is_partner=True),
+         "partner", is_partner=True, hint="(?i)[ulc](?:ser|ogin|lient)"),
     Part("endpoint", r"""https?://[^\s"'<>]++|(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9.])""",
-         "partner", is_partner=True),
+         "partner", is_partner=True, hint=r"[0-9:](?://|\.[0-9]{1,3}\.[0-9])"),
 ]
 REDACTED = "[SECRET]"
 
 
 def _matches(text: Column, part: Part) -> Column:
     """For each match the length of the text since the last one, its own length and whether it counts."""
-    pattern = F.lit(part.pattern)
-    gaps = F.split(text, part.pattern, -1)
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    decisive = F.regexp_extract_all(text, pattern, F.lit(part.group)) if part.group else found
-    return F.transform(F.arrays_zip(found.alias("found"), decisive.alias("decisive")), lambda m, i: F.struct(
-        F.length(F.get(gaps, i)).alias("gap"), F.length(m["found"]).alias("length"),
-        (F.length(m["decisive"]) >= part.minimum).alias("counts")))
+    # All in one array, since a lambda would split the text again for every match.
+    columns = [F.split(text, part.pattern, -1).alias("gap"),
+               F.regexp_extract_all(text, F.lit(part.pattern), F.lit(0)).alias("found")]
+    if part.group:
+        columns.append(F.regexp_extract_all(text, F.lit(part.pattern), F.lit(part.group)).alias("decisive"))
+    matches = F.filter(F.arrays_zip(*columns), lambda m: m["found"].isNotNull())  # the last gap has no match behind it
+    return F.transform(matches, lambda m: F.struct(
+        F.length(m["gap"]).alias("gap"), F.length(m["found"]).alias("length"),
+        (F.length(m["decisive" if part.group else "found"]) >= part.minimum).alias("counts")))
 
 
 def _intervals(placed: DataFrame, text: str, parts: list[Part]) -> DataFrame:
     """A row per part found: place, order of its kind, start, end."""
     body = F.coalesce(F.col("doc")[text].cast("string"), F.lit(""))
     found = placed.select(*PLACE, body.alias("body"))
-    found = found.select(*PLACE, F.array(*[_matches(F.col("body"), part) for part in parts]).alias("found"))
-    found = staged(found.where(F.exists("found", lambda matches: F.size(matches) > 0)), "secret-parts")
+    hinted = [F.col("body").rlike(part.hint) for part in parts]
+    found = found.where(reduce(or_, [hint & F.col("body").rlike(part.pattern) for hint, part in zip(hinted, parts)]))
+    found = staged(found.select(*PLACE, F.array(*[
+        F.when(hint, _matches(F.col("body"), part)) for hint, part in zip(hinted, parts)]).alias("found")), "secret-parts")
     found = (found.select(*PLACE, F.posexplode("found").alias("kind", "matches"))
              .select(*PLACE, "kind", F.posexplode("matches").alias("number", "m")))
     so_far = Window.partitionBy(*PLACE, "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)

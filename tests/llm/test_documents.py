@@ -306,6 +306,35 @@ def test_secrets_inside_urls(spark):
     assert {r["n"]: r["text"] for r in secret_scan.redact(docs).collect()} == dict(enumerate(texts.values()))
 
 
+def test_hints_miss_no_part(spark):
+    # Made-up pieces of credentials and addresses.
+    pieces = ["password", "PassWd", "Secret", "token", "api_key", "APIKEY", "AKIA", "Q7" * 8, "ab" * 12, "0f" * 12, "https://", "http://", "ann",
+              ":", "@", "?", "&", "sig=", "Access_Key=", "zk39fjq02mxnb81hdy", "user", "UserName", "login", "clientid", "client_id", "=", " ",
+              '"', "'", "10.0.0.1", "255.", "7", ".", "/", "-", "é", "\n", "x"]
+    rng = random.Random(9)
+    texts = spark.createDataFrame([("".join(rng.choices(pieces, k=12)),) for _ in range(20_000)], "text string")
+    for part in secret_scan.PARTS:
+        found = texts.where(F.col("text").rlike(part.pattern))
+        assert found.count() > 20 and found.where(~F.col("text").rlike(part.hint)).count() == 0, part.kind
+
+
+def test_only_texts_with_a_part_are_taken_apart(spark, monkeypatch):
+    plans, staged = {}, secret_scan.staged
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return staged(df, name)
+
+    monkeypatch.setattr(secret_scan, "staged", noted)
+    docs = spark.createDataFrame([(1, "bb a bbb " * 50), (2, "a"), (3, None), (None, "b"), (None, "b")], "n int, text string")
+    parts = [secret_scan.Part("long", "(a?) ?b+", "secret", group=1), secret_scan.Part("other", "c", "secret")]
+    found = secret_scan.find_secrets(docs, ["n"], parts=parts).collect()
+    assert sorted((r["n"] or 0, [(s["start"], s["end"]) for s in r["spans"]]) for r in found) == [
+        (0, []), (0, []), (1, [(at + 3, at + 8) for at in range(0, 450, 9)]), (2, []), (3, [])]
+    filters = [line for line in plans["secret-parts"].splitlines() if re.match("[ :+-]*Filter", line)]
+    assert filters and not [line for line in filters if "regexp_extract_all" in line]
+
+
 def test_rows_split_out_of_a_file_keep_their_texts(spark, tmp_path):
     spark.createDataFrame([("a,b,c",), ("a,d,e",)], "parts string").write.parquet(f"{tmp_path}/parts")
     split = spark.read.parquet(f"{tmp_path}/parts").select(F.explode(F.split("parts", ",")).alias("text")).withColumn("doc_id", F.lit(1))
