@@ -17,12 +17,12 @@ import re
 import struct
 from collections import defaultdict
 from functools import cached_property
-from itertools import chain
 from typing import TYPE_CHECKING, NamedTuple
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,16 +89,21 @@ class WordIds(dict):
         return Tokenizer.from_file(self.path)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [text.split() for text in texts]
+        """The ids of each text. Arrow splits and joins, so only distinct words are looked up one by one."""
+        unchecked = pc.CastOptions(pa.string(), allow_invalid_utf8=True)
+        split = pc.ascii_split_whitespace(pc.cast(pa.array(texts, pa.binary()), options=unchecked))
+        words = split.values.cast(pa.binary()).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
         if len(self) > REMEMBERED_WORDS or self.size > REMEMBERED_BYTES:
             self.clear()
             self.size = 0
-        new = set(chain.from_iterable(split)).difference(self)
+        new = [word for word in distinct if word not in self]
         self.size += sum(map(len, new))
         self.learn(new)
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        ids = pa.array(map(self.__getitem__, distinct), pa.binary()).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
 
-    def learn(self, words: set[bytes]) -> None:
+    def learn(self, words: list[bytes]) -> None:
         """Encode ``words``; those with nothing to normalise but case need only the merges."""
         plain, rest = [], []
         for word in words:

@@ -226,6 +226,23 @@ def test_new_words_need_only_the_merges():
     assert np.frombuffer(ids, "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_repeated_words_are_looked_up_once():
+    class Counted(packing.WordIds):
+        looked_up = 0
+
+        def __getitem__(self, word):
+            self.looked_up += 1
+            return super().__getitem__(word)
+
+    words = Counted(os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json")
+    # Made-up texts with all kinds of white space and bytes that are no UTF-8.
+    texts = [b"", b" ", b"one two\tone\ntwo\x0bone\x0ctwo\r\none " * 50, b" two\x1cone \xff\xfe x\x00y", b"\xc2\xa0one\xc2\x85 \xe3\x80\x80two"]
+    found = words.encode(texts)
+    assert words.looked_up <= 1 + len({word for text in texts for word in text.split()})  # and nothing between two spaces
+    assert found == [b"".join(words[word] for word in text.split()) for text in texts]
+    assert words.encode([]) == []
+
+
 def test_languages_and_spans(spark):
     rng = random.Random(5)
     # Two made-up languages and one in another script.
